@@ -57,14 +57,18 @@ def flags_by_vocabulary(conditions: DataFrame, keywords: Mapping[str, Sequence[s
     return per_patient.select("patient_id", F.inline("flags"))
 
 
-def metric_observations(observations: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:
-    """Readings whose obs_code is one of `codes` (exact match), with the metric name added."""
+def metric_observations(observations: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES,
+                        extra: Sequence[str] = ()) -> DataFrame:
+    """Readings whose obs_code is one of `codes` (exact match), with the metric name added.
+
+    `extra` names further observation columns to keep (such as `unit`).
+    """
     mapping = F.create_map(*[F.lit(x) for kv in codes.items() for x in kv])
     kept = observations.filter(F.col("obs_code").isin(*codes.keys()))
     cols = ["patient_id", "obs_code"]
     out = kept.select(*cols, F.try_element_at(mapping, F.col("obs_code")).alias("metric"),
                       *[c for c in kept.columns if c not in cols])
-    order = ["patient_id", "obs_code", "metric", "value", "effective_date", "source_file", "entry_index"]
+    order = ["patient_id", "obs_code", "metric", "value", "effective_date", "source_file", "entry_index", *extra]
     return out.select(*[c for c in order if c in out.columns])
 
 
@@ -144,3 +148,37 @@ def patient_dataset(patients: DataFrame, conditions: DataFrame, observations: Da
     base = patients.select(*DATASET_PATIENT_COLUMNS)
     dataset = patients_with_metrics(patients_with_flags(base, flags, tuple(keywords)), pivot)
     return with_risk_score(dataset)
+
+
+def feed_and_bundle_candidates(metric_obs: DataFrame, feed_current: DataFrame) -> DataFrame:
+    """Metric candidates from bundles and from current feed readings, with a shared ranking key.
+
+    Among candidates with a value: undated first, later effective_date, a feed
+    reading before a bundle reading, then greater message_id, source_file and
+    entry_index.
+    """
+    bundle = metric_obs.select(
+        "patient_id", "metric", "value", "effective_date", F.lit(False).alias("from_feed"),
+        F.lit(None).cast("bigint").alias("message_id"), "source_file", "entry_index")
+    feed = feed_current.select(
+        "patient_id", "metric", "value", "effective_date", F.lit(True).alias("from_feed"),
+        "message_id", F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("entry_index"))
+    return bundle.unionByName(feed)
+
+
+def patient_dataset_with_feed(patients: DataFrame, conditions: DataFrame, observations: DataFrame,
+                              feed_current_metrics: DataFrame,
+                              keywords: Mapping[str, Sequence[str]] = V.CHRONIC_KEYWORDS,
+                              codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:
+    """The patient dataset with current feed readings competing with bundle readings for each metric.
+
+    `feed_current_metrics` are current feed readings of the scoring codes with
+    their metric (`operators.feed.with_metric`). Feed readings of ids without a
+    Patient row drop out in the left join.
+    """
+    flags = chronic_flags(conditions, keywords)
+    candidates = feed_and_bundle_candidates(metric_observations(observations, codes), feed_current_metrics)
+    pivot = latest_observations_pivot(candidates, tie_breaks=("from_feed", "message_id", "source_file", "entry_index"))
+    base = patients.select(*DATASET_PATIENT_COLUMNS)
+    dataset = patients_with_metrics(patients_with_flags(base, flags, tuple(keywords)), pivot)
+    return with_risk_score(dataset)
