@@ -129,15 +129,19 @@ def flat_resources(entries: DataFrame, as_of: dt.date | Column = V.DEFAULT_AS_OF
     cond = named(only("Condition", condition_columns(r)), S.column_names(S.CONDITIONS)[:5])
     obs = named(only("Observation", observation_columns(r)), ["o_" + n for n in S.column_names(S.OBSERVATIONS)[:6]])
     enc = named(only("Encounter", encounter_columns(r)), ["e_" + n for n in S.column_names(S.ENCOUNTERS)[:4]])
-    return entries.select(table.alias("resource_table"), *_KEY, *pat, *cond, *obs, *enc)
+    modified = [F.col("modified_at")] if "modified_at" in entries.columns else [F.lit(None).cast("timestamp").alias("modified_at")]
+    return entries.select(table.alias("resource_table"), *_KEY, *modified, *pat, *cond, *obs, *enc)
 
 
-def table_from_flat(flat: DataFrame, table: str) -> DataFrame:
-    """Select one resource table, in its declared schema, from `flat_resources` rows."""
+def table_from_flat(flat: DataFrame, table: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Select one resource table, in its declared schema, from `flat_resources` rows.
+
+    `extra` names further staged columns to keep, such as `modified_at`.
+    """
     prefix = {"patients": "p_", "conditions": "", "observations": "o_", "encounters": "e_"}[table]
     schema = S.RESOURCE_TABLE_SCHEMAS[table]
     cols = []
     for field in schema.fields:
         source = field.name if field.name in _KEY else prefix + field.name
         cols.append(F.col(source).cast(field.dataType).alias(field.name))
-    return flat.filter(F.col("resource_table") == F.lit(table)).select(*cols)
+    return flat.filter(F.col("resource_table") == F.lit(table)).select(*cols, *extra)

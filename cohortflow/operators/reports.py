@@ -19,10 +19,20 @@ from cohortflow.functions.bands import age_band, age_group_right_closed
 from cohortflow.functions.numbers import count_true, mean_half_up, pct, pct_half_up
 from cohortflow.functions.scoring import risk_class_rank
 
-_HIGH = F.col("risk_category") == F.lit(V.RISK_HIGH)
-_DIABETES = F.col("diabetes")
-_HYPERTENSION = F.col("hypertension")
-_BOTH = F.col("diabetes") & F.col("hypertension")
+def _high() -> Column:
+    return F.col("risk_category") == F.lit(V.RISK_HIGH)
+
+
+def _diabetes() -> Column:
+    return F.col("diabetes")
+
+
+def _hypertension() -> Column:
+    return F.col("hypertension")
+
+
+def _both() -> Column:
+    return F.col("diabetes") & F.col("hypertension")
 
 
 def _stack(labels: Sequence[str], label_col: str, value_cols: Sequence[Sequence[Column]], names: Sequence[str]) -> Column:
@@ -51,7 +61,7 @@ def age_group_rows(dataset: DataFrame) -> DataFrame:
 def diabetes_by_age_band(dataset: DataFrame) -> DataFrame:
     """Diabetes prevalence per left-closed age band present, sorted by band label."""
     grouped = dataset.groupBy(age_band(F.col("age")).alias("tranche_age")).agg(
-        F.count(F.lit(1)).alias("nb_patients"), count_true(_DIABETES).alias("nb_diabetiques")
+        F.count(F.lit(1)).alias("nb_patients"), count_true(_diabetes()).alias("nb_diabetiques")
     )
     return grouped.select(
         "tranche_age", "nb_patients", "nb_diabetiques",
@@ -62,9 +72,9 @@ def diabetes_by_age_band(dataset: DataFrame) -> DataFrame:
 def _prevalences() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("nb_patients"),
-        count_true(_DIABETES).alias("_d"),
-        count_true(_HYPERTENSION).alias("_h"),
-        count_true(_BOTH).alias("_b"),
+        count_true(_diabetes()).alias("_d"),
+        count_true(_hypertension()).alias("_h"),
+        count_true(_both()).alias("_b"),
     ]
 
 
@@ -112,7 +122,7 @@ def high_risk_by(dataset: DataFrame, key: str, min_rows: int = 10, top: int = 15
     part of the result.
     """
     grouped = dataset.groupBy(key).agg(
-        F.count(F.lit(1)).alias("nb_patients"), count_true(_HIGH).alias("nb_risque_eleve")
+        F.count(F.lit(1)).alias("nb_patients"), count_true(_high()).alias("nb_risque_eleve")
     ).filter(F.col("nb_patients") >= F.lit(min_rows))
     rated = grouped.select(
         key, "nb_patients", "nb_risque_eleve",
@@ -158,7 +168,7 @@ def prevalence_by_age_group(dataset: DataFrame) -> DataFrame:
     aggs = []
     for label in V.AGE_BAND_LABELS:
         aggs.append(F.count_if(group == F.lit(label)).alias(f"n{len(aggs)}"))
-        aggs.append(count_true((group == F.lit(label)) & _DIABETES).alias(f"n{len(aggs)}"))
+        aggs.append(count_true((group == F.lit(label)) & _diabetes()).alias(f"n{len(aggs)}"))
     row = dataset.agg(*aggs)
     values = [[F.col(f"n{2 * i}"), F.col(f"n{2 * i + 1}")] for i in range(len(V.AGE_BAND_LABELS))]
     stacked = row.select(_stack(V.AGE_BAND_LABELS, "age_group", values, ["nb_patients", "nb_diabetiques"]))
@@ -198,7 +208,7 @@ def risk_category_shares(dataset: DataFrame) -> DataFrame:
 
 def high_risk_share(dataset: DataFrame) -> DataFrame:
     """One row: rows in the high class, all rows, and the percent."""
-    row = dataset.agg(count_true(_HIGH).alias("nb_risque_eleve"), F.count(F.lit(1)).alias("nb_patients"))
+    row = dataset.agg(count_true(_high()).alias("nb_risque_eleve"), F.count(F.lit(1)).alias("nb_patients"))
     return row.select("nb_risque_eleve", "nb_patients",
                       pct_half_up(F.col("nb_risque_eleve"), F.col("nb_patients")).alias("part_pct"))
 
@@ -233,8 +243,8 @@ def executive_summary(dataset: DataFrame) -> DataFrame:
     """The executive report's key figures in one row, each rounded half up to one decimal."""
     row = dataset.agg(
         F.count(F.lit(1)).alias("nb_patients"),
-        count_true(_DIABETES).alias("_d"), count_true(_HYPERTENSION).alias("_h"),
-        count_true(_BOTH).alias("_b"), count_true(_HIGH).alias("_r"),
+        count_true(_diabetes()).alias("_d"), count_true(_hypertension()).alias("_h"),
+        count_true(_both()).alias("_b"), count_true(_high()).alias("_r"),
         mean_half_up(F.col("risk_score"), 1).alias("mean_risk_score"),
     )
     n = F.col("nb_patients")
@@ -250,7 +260,7 @@ def executive_summary(dataset: DataFrame) -> DataFrame:
 
 def subgroup_vs_population(dataset: DataFrame, metrics: Sequence[str] = ("age", "bmi", "systolic_bp", "hba1c")) -> DataFrame:
     """Mean of each metric among comorbid rows (diabetes and hypertension) against all rows; unrounded."""
-    both = F.coalesce(_BOTH, F.lit(False))
+    both = F.coalesce(_both(), F.lit(False))
     aggs = []
     for i, m in enumerate(metrics):
         value = F.col(m).cast("double")
@@ -264,7 +274,7 @@ def subgroup_vs_population(dataset: DataFrame, metrics: Sequence[str] = ("age",
 
 def city_risk_gap(dataset: DataFrame, min_rows: int = 10) -> DataFrame:
     """Per city with at least `min_rows` rows: high-risk percent, overall percent and the gap; unrounded."""
-    grouped = dataset.groupBy("city").agg(F.count(F.lit(1)).alias("nb_patients"), count_true(_HIGH).alias("_r"))
+    grouped = dataset.groupBy("city").agg(F.count(F.lit(1)).alias("nb_patients"), count_true(_high()).alias("_r"))
     everyone = Window.partitionBy()
     overall = pct(F.sum("_r").over(everyone), F.sum("nb_patients").over(everyone))
     with_overall = grouped.select("city", "nb_patients", pct(F.col("_r"), F.col("nb_patients")).alias("rate_pct"),
@@ -287,7 +297,7 @@ HIGH_RISK_COLUMNS = ("patient_id", "age", "gender", "city", "bmi", "systolic_bp"
 
 def high_risk_cohort(dataset: DataFrame) -> DataFrame:
     """Rows in the high risk class ('élevé', score 8 or more)."""
-    return dataset.filter(_HIGH).select(*HIGH_RISK_COLUMNS)
+    return dataset.filter(_high()).select(*HIGH_RISK_COLUMNS)
 
 
 def filter_domains(dataset: DataFrame) -> DataFrame:

@@ -149,5 +149,48 @@ FEED_READINGS = T.StructType([
 ])
 
 
+OBSERVATION_MESSAGES = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("sender", T.StringType()),
+    T.StructField("resource", T.StructType([
+        T.StructField("resourceType", T.StringType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("meta", T.StructType([
+            T.StructField("versionId", T.StringType()),
+            T.StructField("lastUpdated", T.StringType()),
+        ])),
+        T.StructField("status", T.StringType()),
+        T.StructField("subject", _REFERENCE),
+        T.StructField("code", T.StructType([
+            T.StructField("coding", T.ArrayType(T.StructType([
+                T.StructField("system", T.StringType()),
+                T.StructField("code", T.StringType()),
+                T.StructField("display", T.StringType()),
+            ]))),
+            T.StructField("text", T.StringType()),
+        ])),
+        T.StructField("valueQuantity", T.StructType([
+            T.StructField("value", T.DoubleType()),
+            T.StructField("unit", T.StringType()),
+        ])),
+        T.StructField("effectiveDateTime", T.StringType()),
+    ])),
+])
+
+FEED_LATEST = T.StructType([
+    T.StructField("patient_id", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("effective_date", T.TimestampType()),
+    T.StructField("message_id", T.LongType()),
+])
+
+PATIENT_MASTER = T.StructType(PATIENTS.fields + [
+    T.StructField("n_versions", T.LongType()),
+    T.StructField("last_modified_at", T.TimestampType()),
+])
+
+
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

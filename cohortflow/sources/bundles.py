@@ -119,7 +119,7 @@ def _restore_non_numeric(json_text: Column) -> Column:
 
 
 def entries(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
-    """Every entry holding a resource, with its position: source_file, entry_index, resource_text, r.
+    """Every entry holding a resource: source_file, modified_at, entry_index, resource_text, r.
 
     `r` is the resource decoded with the shared resource schema; types other
     than the four flattened ones are kept here (resource_type tells them apart)
@@ -128,10 +128,12 @@ def entries(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
     docs = accepted_documents(files, prefix)
     exploded = docs.select(
         F.col("path").alias("source_file"),
+        "modified_at",
         F.posexplode("entries").alias("entry_index", "resource_text"),
     ).filter(F.col("resource_text").isNotNull())
     return exploded.select(
         "source_file",
+        "modified_at",
         F.col("entry_index").cast("bigint").alias("entry_index"),
         "resource_text",
         F.from_json("resource_text", S.RESOURCE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).alias("r"),

@@ -1,0 +1,47 @@
+"""Versioned tables for micro-batch upserts without a transactional table format.
+
+Version N of a table is written under `<root>/v=N`; after the write succeeds a
+one-row commit record is written under `<root>/_commits/v=N`. Readers take the
+highest committed version. A micro-batch that is re-run after a failure
+rewrites the same version number, so its effect is applied exactly once.
+Old versions are left in place for the owner to remove.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """Highest committed version (below `before` when given), or None."""
+        try:
+            commits = self.spark.read.schema("version bigint").json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        if before is not None:
+            commits = commits.filter(F.col("version") < F.lit(before))
+        return commits.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Rows of `version` (default: the latest committed); empty when nothing is committed."""
+        if version is None:
+            version = self.last_committed()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write `df` as `version` (replacing a partial earlier attempt), then commit it."""
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.root}/v={version}")
+        record = self.spark.createDataFrame([(version,)], "version bigint")
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
