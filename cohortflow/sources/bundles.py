@@ -34,6 +34,19 @@ def accepted_file(path: Column, prefix: str = V.LANDING_PREFIX) -> Column:
     return F.coalesce(path.rlike("^\\Q" + prefix + "\\E[^/_.][^/]*\\.json$"), F.lit(False))
 
 
+def spread_for_decoding(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when the scan gives fewer tasks than cores.
+
+    Decoding JSON is CPU-bound and a file table with few row groups would
+    otherwise decode in a handful of tasks. A large input already has many
+    splits and is left alone, so no shuffle of the raw documents happens there.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def decode(files: DataFrame) -> DataFrame:
     """Add `doc` (the decoded top level) and `valid_json` to a file table.
 
@@ -48,10 +61,15 @@ def decode(files: DataFrame) -> DataFrame:
     return decoded.withColumn("valid_json", F.when(object_ok, F.lit(True)).otherwise(other_ok))
 
 
-def _fail_unless_valid(value: Column) -> Column:
-    """`value` for a valid document; fails the job, naming the file, otherwise."""
+def _fail_unless_valid(value: Column, prefix: str) -> Column:
+    """`value` for a valid document; fails the job, naming the file, for an accepted invalid one.
+
+    The acceptance test is repeated inside the guard: the optimizer may
+    evaluate this expression before the row-level acceptance filter.
+    """
     message = F.concat(F.lit("accepted landing file is not valid JSON: "), F.col("path"))
-    return F.when(F.col("valid_json"), value).otherwise(F.raise_error(message))
+    invalid_accepted = ~F.col("valid_json") & accepted_file(F.col("path"), prefix)
+    return F.when(invalid_accepted, F.raise_error(message)).when(F.col("valid_json"), value)
 
 
 def accepted_documents(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
@@ -60,14 +78,15 @@ def accepted_documents(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> Data
     Columns: path, modified_at, bundle_type, entries (array of resource JSON
     text, NULL when the document has no entry list).
     """
-    decoded = decode(files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix)))
+    kept = files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix))
+    decoded = decode(spread_for_decoding(kept))
     doc = F.col("doc")
     is_bundle = doc.getField("resourceType") == F.lit("Bundle")
     return decoded.select(
         "path",
         "modified_at",
         F.when(is_bundle, doc.getField("type")).alias("bundle_type"),
-        _fail_unless_valid(doc.getField("entry").getField("resource")).alias("entries"),
+        _fail_unless_valid(doc.getField("entry").getField("resource"), prefix).alias("entries"),
     )
 
 
@@ -88,7 +107,7 @@ def bundle_validation(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataF
     status/reason: 'ignored'/'name', 'rejected'/'invalid_json', 'rejected'/'not_bundle',
     'rejected'/'no_entry', or 'accepted' with a NULL reason.
     """
-    decoded = decode(files.select("path", "content"))
+    decoded = decode(spread_for_decoding(files.select("path", "content")))
     doc = F.col("doc")
     name_ok = accepted_file(F.col("path"), prefix)
     is_bundle = F.coalesce(doc.getField("resourceType") == F.lit("Bundle"), F.lit(False))

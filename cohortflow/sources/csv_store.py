@@ -19,7 +19,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
 }
@@ -31,8 +30,21 @@ def write_dataset_csv(dataset: DataFrame, path: str) -> None:
     dataset.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# A quoted empty cell ("") is read as this marker and turned back into '', so
+# that it stays distinct from an unquoted empty cell, which is NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load an export with the declared types; a risk class other than the three known ones becomes NULL."""
-    raw = spark.read.schema(S.PATIENT_DATASET).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    raw = (spark.read.schema(S.PATIENT_DATASET).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+           .option("mode", "FAILFAST").csv(path))
+    cols = []
+    for field in S.PATIENT_DATASET.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() == "string":
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    restored = raw.select(*cols)
     known = F.col("risk_category").isin(*V.RISK_CLASSES)
-    return raw.withColumn("risk_category", F.when(known, F.col("risk_category")))
+    return restored.withColumn("risk_category", F.when(known, F.col("risk_category")))
