@@ -166,3 +166,39 @@ def dashboard_panels(dataset: DataFrame, cohorts: DataFrame, cohort_id: int) ->
         F.concat_ws("|", F.col("bin").cast("string"), F.coalesce(F.col("gender"), F.lit("null"))).alias("item"),
         F.col("nb_patients").cast("double").alias("value"))
     return kpi.unionByName(risk).unionByName(city).unionByName(age)
+
+
+def select_cohort(dataset: DataFrame, genders: list[str] | None = None, age_min: int | None = None,
+                  age_max: int | None = None, only_diabetes: bool = False, only_hypertension: bool = False) -> DataFrame:
+    """Ad hoc cohort: the dashboard's filter with explicit arguments, as a plain filter.
+
+    An empty or missing gender list keeps every gender (a NULL gender never
+    matches a list). Open age bounds default to the dataset's youngest and
+    oldest age, so NULL ages are always dropped; a flag filter is skipped when
+    its column is absent.
+    """
+    age = F.col("age")
+    keep = age.isNotNull()
+    if age_min is not None:
+        keep = keep & (age >= F.lit(age_min))
+    if age_max is not None:
+        keep = keep & (age <= F.lit(age_max))
+    if genders:
+        keep = keep & F.col("gender").isin(*genders)
+    if only_diabetes and "diabetes" in dataset.columns:
+        keep = keep & F.coalesce(F.col("diabetes"), F.lit(False))
+    if only_hypertension and "hypertension" in dataset.columns:
+        keep = keep & F.coalesce(F.col("hypertension"), F.lit(False))
+    return dataset.filter(keep)
+
+
+def cohort_summary(members: DataFrame) -> DataFrame:
+    """Headline figures of one ad hoc cohort: size, the two prevalences and the mean score (1 decimal)."""
+    row = members.agg(
+        F.count(F.lit(1)).alias("nb_patients"),
+        count_true(F.col("diabetes")).alias("_d"), count_true(F.col("hypertension")).alias("_h"),
+        mean_half_up(F.col("risk_score"), 1).alias("score_moyen"),
+    )
+    n = F.col("nb_patients")
+    return row.select("nb_patients", pct_half_up(F.col("_d"), n).alias("prevalence_diabete_pct"),
+                      pct_half_up(F.col("_h"), n).alias("prevalence_hta_pct"), "score_moyen")

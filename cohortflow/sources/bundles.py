@@ -8,7 +8,7 @@ per resource with the resource kept as JSON text and as a typed struct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas as S
@@ -25,6 +25,24 @@ JSON_OPTIONS = {
 RESOURCE_TYPES = tuple(V.RESOURCE_TABLES)
 
 
+def read_bundle_directory(spark: SparkSession, directory: str, prefix: str = V.LANDING_PREFIX) -> DataFrame:
+    """A landed-file table (path, modified_at, content) from a folder of `*.json` files, not recursive.
+
+    Each file becomes one row, named `<prefix><file name>` so that the
+    acceptance rule applies unchanged. Files are read whole (a document cannot
+    be split), so at scale file listing and per-file tasks dominate: ingest
+    once and work from the staged tables.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+           .option("recursiveFileLookup", "false").load(directory))
+    name = F.regexp_extract(F.col("path"), "([^/]*)$", 1)
+    return raw.select(
+        F.concat(F.lit(prefix), name).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
+
+
 def accepted_file(path: Column, prefix: str = V.LANDING_PREFIX) -> Column:
     """True for '<prefix><name>' where the name has no '/', ends in '.json' and starts with neither '_' nor '.'.
 

@@ -177,3 +177,16 @@ def test_per_file_counts_match_resource_counts(spark, tmp_out):
     assert (counts[landed("a.json")]["n_patients"], counts[landed("a.json")]["n_conditions"],
             counts[landed("a.json")]["n_other"]) == (1, 1, 1)
     assert counts[landed("b.json")]["n_patients"] == 0
+
+
+def test_reading_a_folder_of_bundle_files(spark, tmp_path):
+    folder = tmp_path / "bundles"
+    folder.mkdir()
+    (folder / "a.json").write_text(bundle(patient("p1", gender="female"), condition("Patient/p1", "Asthma")), encoding="utf-8")
+    (folder / "notes.txt").write_text("not a bundle", encoding="utf-8")
+    (folder / "sub").mkdir()
+    (folder / "sub" / "b.json").write_text(bundle(patient("p2")), encoding="utf-8")
+    files = bundles.read_bundle_directory(spark, str(folder))
+    assert [r["path"] for r in files.collect()] == [landed("a.json")]
+    rows = flatten.fhir_patients(bundles.entries(files)).collect()
+    assert [(r["patient_id"], r["gender"]) for r in rows] == [("p1", "female")]

@@ -148,3 +148,14 @@ def test_csv_load_nulls_unknown_risk_labels(spark, tmp_out):
         f.write(header + "\n" + line + "\n")
     row = csv_store.read_dataset_csv(spark, path).first()
     assert row["deceased"] is True and row["bmi"] is None and row["risk_category"] is None
+
+
+def test_ad_hoc_cohort_filter(spark):
+    ds = dataset(spark, [{"gender": "female", "age": 50, "diabetes": True}, {"gender": "male", "age": 60},
+                         {"gender": None, "age": 40}, {"gender": "female", "age": None}])
+    everyone = cohorts.select_cohort(ds)
+    assert sorted(r["patient_id"] for r in everyone.collect()) == ["p0", "p1", "p2"]
+    women = cohorts.select_cohort(ds, genders=["female"], age_min=45, age_max=55, only_diabetes=True)
+    assert [r["patient_id"] for r in women.collect()] == ["p0"]
+    empty = cohorts.cohort_summary(cohorts.select_cohort(ds, age_min=200)).first()
+    assert (empty["nb_patients"], empty["prevalence_diabete_pct"], empty["score_moyen"]) == (0, None, None)
