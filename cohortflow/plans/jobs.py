@@ -28,6 +28,9 @@ from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles, csv_store, tables, vocabularies
 
+# Largest key set broadcast to pick rows out of a big table; past it, a shuffle join is used.
+BROADCAST_ROW_LIMIT = 2_000_000
+
 _LOCK = threading.Lock()
 _STAGED: dict[tuple[str, str], str] = {}
 _DATASETS: dict[tuple[str, str], str] = {}
@@ -80,8 +83,12 @@ def bundle_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = bundles.bundle_validation(tables.bundle_files(spark, tables_dir))
     checked.write.parquet(f"{out}/checked")
     result = spark.read.parquet(f"{out}/checked")
+    # The rejected and ignored paths are few next to the files: broadcast them (after counting)
+    # to pick the quarantined documents without shuffling the file contents.
+    flagged = result.filter(F.col("status") != F.lit("accepted")).select("path", "status", "reason")
+    small = flagged.count() <= BROADCAST_ROW_LIMIT
     files = tables.bundle_files(spark, tables_dir).select("path", "modified_at", "content")
-    quarantined = result.filter(F.col("status") != F.lit("accepted")).join(files, "path")
+    quarantined = files.join(F.broadcast(flagged) if small else flagged, "path")
     quarantined.write.parquet(f"{out}/quarantine")
     result.groupBy("status").agg(F.count(F.lit(1)).alias("n_files")).write.parquet(f"{out}/status_counts")
     return result
@@ -181,7 +188,14 @@ def metric_unit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conditions, readings and encounters whose patient_id matches no Patient; quarantined, then counted."""
+    """Conditions, readings and encounters whose patient_id matches no Patient; quarantined, then counted.
+
+    Rows are first counted per (table, patient_id), so a hot id (such as the
+    shared '' of subject-less resources) collapses before any shuffle; only
+    the per-id counts are anti-joined with the Patient ids. The orphan rows for
+    the quarantine are then picked with the orphan id set, broadcast when its
+    counted size is small.
+    """
     staged = staged_resources(spark, tables_dir)
     flat = ingest.read_staged(spark, staged)
     known = flat.filter(F.col("resource_table") == F.lit("patients")).select(
@@ -190,12 +204,16 @@ def orphan_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
            .when(F.col("resource_table") == F.lit("observations"), F.col("o_patient_id"))
            .when(F.col("resource_table") == F.lit("encounters"), F.col("e_patient_id")))
     others = flat.filter(F.col("resource_table").isin("conditions", "observations", "encounters")).select(
-        "resource_table", pid.alias("orphan_patient_id"), "source_file", "entry_index")
-    orphans = others.join(known, others["orphan_patient_id"] == known["patient_id"], "left_anti")
+        "resource_table", pid.alias("patient_id"), "source_file", "entry_index")
+    counts = others.groupBy("resource_table", "patient_id").agg(F.count(F.lit(1)).alias("n_rows"))
     out = session.fresh_dir(spark, "orphan_resources")
-    orphans.write.parquet(out)
-    return spark.read.parquet(out).groupBy("resource_table", F.col("orphan_patient_id").alias("patient_id")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    counts.join(known, "patient_id", "left_anti").write.parquet(f"{out}/counts")
+    orphan_counts = spark.read.parquet(f"{out}/counts").select("resource_table", "patient_id", "n_rows")
+    orphan_ids = orphan_counts.select("resource_table", "patient_id")
+    small = orphan_ids.count() <= BROADCAST_ROW_LIMIT
+    quarantine = others.join(F.broadcast(orphan_ids) if small else orphan_ids, ["resource_table", "patient_id"], "left_semi")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return orphan_counts
 
 
 # ---------------------------------------------------------------- dataset and scoring

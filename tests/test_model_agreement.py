@@ -93,3 +93,15 @@ def test_feed_current_and_latest_match_model(spark, folder):
                          message_id=r["message_id"]))
     got = feed.feed_latest(feed.current_readings(readings)).collect()
     assert_same_rows(got, want, ["patient_id", "metric", "value", "effective_date", "message_id"])
+
+
+def test_orphan_counts_match_model(spark, folder, model):
+    from cohortflow.plans import jobs
+    known = {p["patient_id"] for p in model["patients"]}
+    want = {}
+    for table in ("conditions", "observations", "encounters"):
+        for row in model[table]:
+            if row["patient_id"] not in known:
+                want[(table, row["patient_id"])] = want.get((table, row["patient_id"]), 0) + 1
+    got = {(r["resource_table"], r["patient_id"]): r["n_rows"] for r in jobs.orphan_resources(spark, folder).collect()}
+    assert got == want
