@@ -21,6 +21,8 @@ from cohortflow.operators import feed
 from cohortflow.streaming.versions import VersionedTable
 
 KEY_BUCKETS = 64
+# Largest set of recomputed keys broadcast per micro-batch; past it, a shuffle join is used.
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,44 +106,52 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
 
     log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
     batch = log.filter(F.col("batch_id") == F.lit(batch_id))
-    prev_version = table.last_committed(before=batch_id)
-    prev = table.read(prev_version)
+    prev = table.read(table.last_committed(before=batch_id))
     keys = ["patient_id", "metric"]
-    touched = batch.select(*keys).distinct()
-
     usable = ~F.col("tombstone") & F.coalesce(F.col("status") != F.lit(feed.ENTERED_IN_ERROR), F.lit(True))
-    prev_best = prev.select(*keys, F.col("resource_id").alias("best_rid"), F.col("value").alias("best_value"))
-    recompute = (batch.filter(F.col("change")).join(prev_best, keys)
-                 .filter((F.col("resource_id") == F.col("best_rid")) | F.col("best_value").isNull())
-                 .select(*keys).distinct())
-
-    # Incremental keys: previous best against this batch's usable readings.
-    new_rows = batch.filter(usable).select(*keys, "value", "effective_date", "message_id", "resource_id")
-    candidates = new_rows.unionByName(prev.join(touched, keys, "left_semi").select(
-        *keys, "value", "effective_date", "message_id", "resource_id"))
     has_value = F.col("value").isNotNull()
     best_struct = F.struct("value", "effective_date", "message_id", "resource_id")
-    incremental = (candidates.join(recompute, keys, "left_anti").groupBy(*keys)
-                   .agg(F.max_by(best_struct, F.when(has_value, _rank())).alias("b")))
 
-    # Recomputed keys: every version in their log buckets, latest per resource, then the best.
-    buckets_needed = [r["kb"] for r in recompute.select(_key_bucket(buckets).alias("kb")).distinct().collect()]
-    if buckets_needed:
-        history = log.filter(F.col("kb").isin(buckets_needed)).join(recompute, keys, "left_semi")
+    # One row per touched key before any join, so a hot key collapses in the partial aggregate.
+    new_best = batch.groupBy(*keys).agg(
+        F.max_by(best_struct, F.when(usable & has_value, _rank())).alias("b"),
+        F.max(F.when(usable, F.lit(1))).alias("exists"),
+    )
+    prev_rows = prev.select(*keys, best_struct.alias("b"), F.lit(1).alias("exists"))
+    prev_touched = prev_rows.join(new_best.select(*keys), keys, "left_semi")
+
+    # Keys whose previous best reading was changed, moved or withdrawn (or had no value) are recomputed.
+    changed_pairs = batch.filter(F.col("change")).select(*keys, "resource_id").distinct()
+    recompute = (changed_pairs.join(prev.select(*keys, F.col("resource_id").alias("best_rid"),
+                                                F.col("value").alias("best_value")), keys)
+                 .filter((F.col("resource_id") == F.col("best_rid")) | F.col("best_value").isNull())
+                 .select(*keys).distinct())
+    n_recompute = recompute.count()
+    recompute_side = F.broadcast(recompute) if n_recompute <= BROADCAST_KEY_LIMIT else recompute
+
+    b = F.col("b")
+    rank_of_b = F.when(b.getField("value").isNotNull(),
+                       F.struct(b.getField("effective_date").isNull(), b.getField("effective_date"),
+                                b.getField("message_id")))
+    incremental = (new_best.unionByName(prev_touched).join(recompute_side, keys, "left_anti")
+                   .groupBy(*keys).agg(F.max_by("b", rank_of_b).alias("b"), F.max("exists").alias("exists"))
+                   .filter(F.col("exists") == F.lit(1)))
+
+    if n_recompute:
+        bucket_rows = recompute.select(_key_bucket(buckets).alias("kb")).distinct().collect()
+        history = log.filter(F.col("kb").isin([r["kb"] for r in bucket_rows])).join(recompute_side, keys, "left_semi")
         latest_versions = history.groupBy(*keys, "resource_id").agg(
             F.max_by(F.struct("value", "effective_date", "message_id", "status", "tombstone"), "message_id").alias("v"))
         live = latest_versions.select(*keys, "resource_id", "v.*").filter(usable)
         recomputed = live.groupBy(*keys).agg(F.max_by(best_struct, F.when(has_value, _rank())).alias("b"))
     else:
-        recomputed = incremental.limit(0)
+        recomputed = incremental.select(*keys, "b").limit(0)
 
     def flat(df: DataFrame) -> DataFrame:
-        b = F.col("b")
-        return df.select(*keys, F.when(b.getField("value").isNotNull(), b).alias("b")).select(
-            *keys, F.col("b.value").alias("value"), F.col("b.effective_date").alias("effective_date"),
-            F.col("b.message_id").alias("message_id"), F.col("b.resource_id").alias("resource_id"))
+        return df.select(*keys, F.col("b.value").alias("value"), F.col("b.effective_date").alias("effective_date"),
+                         F.col("b.message_id").alias("message_id"), F.col("b.resource_id").alias("resource_id"))
 
-    untouched = prev.join(touched, keys, "left_anti")
+    untouched = prev.join(new_best.select(*keys), keys, "left_anti")
     table.write(untouched.unionByName(flat(incremental)).unionByName(flat(recomputed)), batch_id)
 
 
