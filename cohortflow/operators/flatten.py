@@ -31,7 +31,8 @@ def age_at(birth_date: Column, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> Col
 
 def patient_columns(r: Column, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> list[Column]:
     """Patient fields of a decoded resource, in the patients table order."""
-    name = fhir.first(r.getField("name"))
+    names = F.from_json(r.getField("name"), S.HUMAN_NAMES, {"mode": "PERMISSIVE"})
+    name = fhir.first(names)
     full_name = F.trim(F.concat_ws(" ", F.array_join(name.getField("given"), " "), name.getField("family")))
     address = fhir.first(r.getField("address"))
     birth_date = fhir.parse_date(r.getField("birthDate"))

@@ -25,7 +25,6 @@ def _entries_schema() -> T.StructType:
         T.StructField("source_file", T.StringType()),
         T.StructField("modified_at", T.TimestampType()),
         T.StructField("entry_index", T.LongType()),
-        T.StructField("resource_text", T.StringType()),
         T.StructField("r", S.RESOURCE),
     ])
 

@@ -26,6 +26,14 @@ BUNDLE_DOCUMENT = T.StructType([
     T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
+# Top level only, for listing and validation: entry bodies are skipped, not re-encoded.
+SCAN_DOCUMENT = T.StructType([
+    T.StructField("resourceType", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("entry", T.ArrayType(T.StructType([T.StructField("fullUrl", T.StringType())]))),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
+
 _CODING = T.ArrayType(T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("display", T.StringType()),
@@ -38,11 +46,9 @@ _REFERENCE = T.StructType([T.StructField("reference", T.StringType())])
 RESOURCE = T.StructType([
     T.StructField("resourceType", T.StringType()),
     T.StructField("id", T.StringType()),
-    # Patient
-    T.StructField("name", T.ArrayType(T.StructType([
-        T.StructField("given", T.ArrayType(T.StringType())),
-        T.StructField("family", T.StringType()),
-    ]))),
+    # Patient. `name` is kept as JSON text: other resource types use the same
+    # key for a plain string, which would otherwise fail the whole document.
+    T.StructField("name", T.StringType()),
     T.StructField("gender", T.StringType()),
     T.StructField("birthDate", T.StringType()),
     T.StructField("address", T.ArrayType(T.StructType([
@@ -70,6 +76,18 @@ RESOURCE = T.StructType([
     ])),
 ])
 
+# A document decoded straight into typed resources (the common, single-pass case).
+TYPED_DOCUMENT = T.StructType([
+    T.StructField("entry", T.ArrayType(T.StructType([T.StructField("resource", RESOURCE)]))),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
+
+# A Patient's `name` text decoded as a list of HumanName.
+HUMAN_NAMES = T.ArrayType(T.StructType([
+    T.StructField("given", T.ArrayType(T.StringType())),
+    T.StructField("family", T.StringType()),
+]))
+
 # ---------------------------------------------------------------- resource tables
 
 _ENTRY_KEY = [T.StructField("source_file", T.StringType()), T.StructField("entry_index", T.LongType())]

@@ -72,7 +72,7 @@ def decode(files: DataFrame) -> DataFrame:
     it is some other well-formed JSON value (an array, a string...). The second,
     costlier test only runs for documents the first one rejects.
     """
-    doc = F.from_json(F.col("content"), S.BUNDLE_DOCUMENT, JSON_OPTIONS)
+    doc = F.from_json(F.col("content"), S.SCAN_DOCUMENT, JSON_OPTIONS)
     decoded = files.withColumn("doc", doc)
     object_ok = F.col("doc").isNotNull() & F.col("doc").getField(S.CORRUPT_FIELD).isNull()
     other_ok = F.try_parse_json(F.col("content")).isNotNull()
@@ -90,32 +90,25 @@ def _fail_unless_valid(value: Column, prefix: str) -> Column:
     return F.when(invalid_accepted, F.raise_error(message)).when(F.col("valid_json"), value)
 
 
-def accepted_documents(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
-    """Accepted files, decoded; the job fails if one of them is not valid JSON.
+def _accepted(files: DataFrame, prefix: str) -> DataFrame:
+    kept = files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix))
+    return spread_for_decoding(kept)
+
+
+def bundle_scan(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
+    """One row per accepted file: path, modified_at, bundle_type, entry_count (0 without entries).
 
-    Columns: path, modified_at, bundle_type, entries (array of resource JSON
-    text, NULL when the document has no entry list).
+    The job fails if an accepted file is not valid JSON.
     """
-    kept = files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix))
-    decoded = decode(spread_for_decoding(kept))
+    decoded = decode(_accepted(files, prefix))
     doc = F.col("doc")
     is_bundle = doc.getField("resourceType") == F.lit("Bundle")
+    count = F.coalesce(F.size(doc.getField("entry")), F.lit(0)).cast("bigint")
     return decoded.select(
         "path",
         "modified_at",
         F.when(is_bundle, doc.getField("type")).alias("bundle_type"),
-        _fail_unless_valid(doc.getField("entry").getField("resource"), prefix).alias("entries"),
-    )
-
-
-def bundle_scan(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
-    """One row per accepted file: path, modified_at, bundle_type, entry_count (0 without entries)."""
-    docs = accepted_documents(files, prefix)
-    return docs.select(
-        "path",
-        "modified_at",
-        "bundle_type",
-        F.coalesce(F.size("entries"), F.lit(0)).cast("bigint").alias("entry_count"),
+        _fail_unless_valid(count, prefix).alias("entry_count"),
     )
 
 
@@ -155,38 +148,73 @@ def _restore_non_numeric(json_text: Column) -> Column:
     return F.regexp_replace(json_text, ':"(NaN|-?Infinity)"', ":$1")
 
 
+def _typed_resources(typed: Column, prefix: str) -> Column:
+    """Array of typed resources of a document, decoding it once in the common case.
+
+    `typed` is the document decoded straight into typed resources (computed
+    once, in its own column). Only when that failed (a field of another shape
+    somewhere, or broken JSON) is the document decoded again with each
+    resource kept as text, and each resource decoded on its own, so one odd
+    resource cannot spoil its neighbours. A document that is not valid JSON at
+    all fails the job when its file is accepted.
+    """
+    typed_ok = typed.isNotNull() & typed.getField(S.CORRUPT_FIELD).isNull()
+    loose = F.from_json(F.col("content"), S.BUNDLE_DOCUMENT, JSON_OPTIONS)
+    loose_ok = loose.isNotNull() & loose.getField(S.CORRUPT_FIELD).isNull()
+    per_resource = F.transform(
+        loose.getField("entry").getField("resource"),
+        lambda text: F.from_json(text, S.RESOURCE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}),
+    )
+    valid_other = F.try_parse_json(F.col("content")).isNotNull()
+    message = F.concat(F.lit("accepted landing file is not valid JSON: "), F.col("path"))
+    broken = ~valid_other & accepted_file(F.col("path"), prefix)
+    return (
+        F.when(typed_ok, typed.getField("entry").getField("resource"))
+        .when(loose_ok, per_resource)
+        .when(broken, F.raise_error(message))
+    )
+
+
 def entries(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
-    """Every entry holding a resource: source_file, modified_at, entry_index, resource_text, r.
+    """Every entry holding a resource: source_file, modified_at, entry_index, r (the typed resource).
 
-    `r` is the resource decoded with the shared resource schema; types other
-    than the four flattened ones are kept here (resource_type tells them apart)
-    so that per-file counts can report them.
+    Types other than the four flattened ones are kept here (`r.resourceType`
+    tells them apart) so that per-file counts can report them.
     """
-    docs = accepted_documents(files, prefix)
+    typed = F.from_json(F.col("content"), S.TYPED_DOCUMENT, JSON_OPTIONS)
+    decoded = _accepted(files, prefix).select("path", "modified_at", "content", typed.alias("typed"))
+    docs = decoded.select("path", "modified_at", _typed_resources(F.col("typed"), prefix).alias("resources"))
+    # The outer form keeps the optimizer from inferring a size filter on the
+    # decoded array, which would decode every document a second time.
     exploded = docs.select(
         F.col("path").alias("source_file"),
         "modified_at",
-        F.posexplode("entries").alias("entry_index", "resource_text"),
-    ).filter(F.col("resource_text").isNotNull())
-    return exploded.select(
-        "source_file",
-        "modified_at",
-        F.col("entry_index").cast("bigint").alias("entry_index"),
-        "resource_text",
-        F.from_json("resource_text", S.RESOURCE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}).alias("r"),
-    )
+        F.posexplode_outer("resources").alias("entry_index", "r"),
+    ).filter(F.col("r").isNotNull())
+    return exploded.select("source_file", "modified_at", F.col("entry_index").cast("bigint").alias("entry_index"), "r")
 
 
 def resources_by_type(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
     """One row per Patient, Condition, Observation or Encounter entry of the accepted files.
 
-    Columns: source_file, entry_index, resource_type, resource_id, resource_json.
+    Columns: source_file, entry_index, resource_type, resource_id, resource_json
+    (the resource as JSON text). The job fails if an accepted file is not valid JSON.
     """
-    rows = entries(files, prefix)
-    return rows.filter(F.col("r.resourceType").isin(*RESOURCE_TYPES)).select(
+    decoded = F.from_json(F.col("content"), S.BUNDLE_DOCUMENT, JSON_OPTIONS)
+    valid = (decoded.isNotNull() & decoded.getField(S.CORRUPT_FIELD).isNull()) | F.try_parse_json(F.col("content")).isNotNull()
+    docs = _accepted(files, prefix).select("path", decoded.alias("doc"), valid.alias("valid_json"))
+    texts = docs.select(
+        F.col("path").alias("source_file"),
+        F.posexplode_outer(_fail_unless_valid(F.col("doc").getField("entry").getField("resource"), prefix)).alias(
+            "entry_index", "resource_text"),
+    ).filter(F.col("resource_text").isNotNull())
+    head = F.from_json("resource_text", "resourceType string, id string", {"allowNonNumericNumbers": "true"})
+    return texts.select("source_file", "entry_index", "resource_text", head.alias("h")).filter(
+        F.col("h.resourceType").isin(*RESOURCE_TYPES)
+    ).select(
         "source_file",
-        "entry_index",
-        F.col("r.resourceType").alias("resource_type"),
-        F.col("r.id").alias("resource_id"),
+        F.col("entry_index").cast("bigint").alias("entry_index"),
+        F.col("h.resourceType").alias("resource_type"),
+        F.col("h.id").alias("resource_id"),
         _restore_non_numeric(F.col("resource_text")).alias("resource_json"),
     )
