@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import vocabulary as V
+from cohortflow.session import shared_dir
 from cohortflow.functions.numbers import count_true, mean_half_up, pct_half_up
 from cohortflow.operators import profiles
 
@@ -152,6 +153,7 @@ def dashboard_panels(dataset: DataFrame, cohorts: DataFrame, cohort_id: int) ->
     """All data panels of one cohort as (panel, item, value) rows: kpi, risk, city and age."""
     one = cohorts.filter(F.col("cohort_id") == F.lit(cohort_id))
     # Four panels read the members: materialise them once in the checkpoint folder.
+    shared_dir(dataset.sparkSession)
     members = cohort_members(dataset, one).checkpoint(eager=True)
     kpis = cohort_kpis(members, one)
     kpi_items = ("nb_patients", "prevalence_diabete_pct", "prevalence_hta_pct", "score_moyen")
