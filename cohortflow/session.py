@@ -2,8 +2,9 @@
 
 Jobs that stage tables or keep streaming progress write under the folder the
 cluster names in `spark.checkpoint.dir`, which must be shared storage on a
-cluster. Only when that setting is absent (a local run or a test) is a fresh
-local folder made and registered as the checkpoint folder.
+cluster. Only when that setting is absent in a local-mode session (a local run or a
+test) is a fresh local folder made and registered as the checkpoint folder;
+on a cluster the missing setting is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root of this package's working data: `<spark.checkpoint.dir>/cohortflow`."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="cohortflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
