@@ -21,7 +21,7 @@ def age_band(age: Column) -> Column:
 
 
 def age_group_right_closed(age: Column) -> Column:
-    """Right-closed notebook group: '18-29' for 18 < age <= 30, '30-44' for 30 < age <= 45, ...,
+    """Right-closed age group: '18-29' for 18 < age <= 30, '30-44' for 30 < age <= 45, ...,
     '75+' for 75 < age <= 120, else NULL (18 and under, over 120, NULL)."""
     expr = F.when(F.lit(False), F.lit(None).cast("string"))
     for (low, high), label in zip(V.AGE_GROUP_BOUNDS, V.AGE_BAND_LABELS):

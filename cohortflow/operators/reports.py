@@ -52,7 +52,7 @@ def age_band_rows(dataset: DataFrame) -> DataFrame:
 
 
 def age_group_rows(dataset: DataFrame) -> DataFrame:
-    """patient_id, age, age_group (right-closed notebook group, or NULL) per dataset row."""
+    """patient_id, age, age_group (right-closed age group, or NULL) per dataset row."""
     return dataset.select("patient_id", "age", age_group_right_closed(F.col("age")).alias("age_group"))
 
 
@@ -148,7 +148,7 @@ def clinical_means_by_risk(dataset: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- notebook figures
+# ---------------------------------------------------------------- population figures
 
 def overall_prevalence(dataset: DataFrame) -> DataFrame:
     """One row: rows and the percents with diabetes, with hypertension, and with both."""

@@ -55,7 +55,7 @@ RISK_HIGH_FROM = 8
 AGE_BAND_LABELS: tuple[str, ...] = ("18-29", "30-44", "45-59", "60-74", "75+")
 # Left-closed report banding: upper edges of the first four bands.
 AGE_BAND_EDGES: tuple[int, ...] = (30, 45, 60, 75)
-# Right-closed notebook banding: (lower exclusive, upper inclusive) per label, edges 18, 30, 45, 60, 75, 120.
+# Right-closed banding: (lower exclusive, upper inclusive) per label, edges 18, 30, 45, 60, 75, 120.
 # An age on an edge falls in the lower band, so 30 is '18-29' and 75 is '60-74' despite the labels.
 AGE_GROUP_BOUNDS: tuple[tuple[int, int], ...] = ((18, 30), (30, 45), (45, 60), (60, 75), (75, 120))
 
