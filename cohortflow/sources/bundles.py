@@ -122,8 +122,9 @@ def bundle_validation(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataF
     doc = F.col("doc")
     name_ok = accepted_file(F.col("path"), prefix)
     is_bundle = F.coalesce(doc.getField("resourceType") == F.lit("Bundle"), F.lit(False))
-    n_entries = F.size(doc.getField("entry"))
-    n_entries = F.when(doc.getField("entry").isNotNull(), n_entries).cast("bigint")
+    # A broken document has no entry list, whatever a partial decode recovered.
+    has_list = F.col("valid_json") & doc.getField("entry").isNotNull()
+    n_entries = F.when(has_list, F.size(doc.getField("entry"))).cast("bigint")
     status_reason = (
         F.when(~name_ok, F.struct(F.lit("ignored").alias("s"), F.lit("name").alias("r")))
         .when(~F.col("valid_json"), F.struct(F.lit("rejected").alias("s"), F.lit("invalid_json").alias("r")))

@@ -190,3 +190,10 @@ def test_reading_a_folder_of_bundle_files(spark, tmp_path):
     assert [r["path"] for r in files.collect()] == [landed("a.json")]
     rows = flatten.fhir_patients(bundles.entries(files)).collect()
     assert [(r["patient_id"], r["gender"]) for r in rows] == [("p1", "female")]
+
+
+def test_broken_file_has_no_entry_count_even_when_entries_were_read(spark):
+    whole = bundle(patient("p1"), patient("p2"))
+    docs = {landed("late_cut.json"): whole[:-1]}  # made-up upload cut just before its last brace
+    row = bundles.bundle_validation(files_df(spark, docs)).first()
+    assert (row["valid_json"], row["reason"], row["n_entries"]) == (False, "invalid_json", None)
