@@ -1,26 +1,76 @@
 """Descriptive profiles and age histograms of the patient dataset.
 
-Statistics are computed in one global aggregate (partial aggregates merged in
-one small final step, no row shuffle) and unnested into one row per column.
-Quartiles are exact and linearly interpolated (`percentile`), which suits
-readings with few distinct values; `approx=True` switches to
-`percentile_approx` for continuous data.
+Counts, means, deviations and extremes are one global aggregate (partial
+aggregates merged in one small final step, no row shuffle), unnested into one
+row per column. Quartiles are exact and linearly interpolated, found by a
+distributed selection (`exact_quantiles`) so that no task ever holds all the
+distinct values of a column; `approx=True` switches to `percentile_approx`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.session import shared_dir
+
 NUMERIC_STATS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 CLINICAL_METRICS = ("bmi", "systolic_bp", "diastolic_bp", "hba1c", "glucose")
 
 
-def _quartiles(value: Column, approx: bool) -> Column:
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    return F.percentile_approx(value, qs, 100_000) if approx else F.percentile(value, qs)
+QUARTILES = (0.25, 0.5, 0.75)
+# Largest number of keys whose selection boundaries are broadcast.
+BROADCAST_KEY_LIMIT = 100_000
+SELECTION_BUCKETS = 128
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float] = QUARTILES,
+                    buckets: int = SELECTION_BUCKETS) -> DataFrame:
+    """Exact linearly interpolated quantiles of `value` per `key`, one column `q<i>` per probability.
+
+    For n sorted values x[0..n-1] and probability p, with h = (n - 1) p, the
+    quantile is x[floor h] + (h - floor h) (x[ceil h] - x[floor h]). The values
+    are first counted per distinct value (a hot value collapses map-side), the
+    distinct values of each key are split into `buckets` ranges by approximate
+    boundaries, and cumulative counts per bucket (a few rows per key) place
+    every distinct value on its rank interval with a window over its own bucket
+    only. Only the values at the wanted ranks leave that step.
+    """
+    # The distinct-value counts are read three times below: materialise them once in the checkpoint folder.
+    shared_dir(long.sparkSession)
+    counted = (long.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+               .checkpoint(eager=True))
+    cuts = [k / buckets for k in range(1, buckets)]
+    per_key = counted.groupBy(key).agg(
+        F.sum("c").alias("n"), F.percentile_approx(value, cuts, 10 * buckets).alias("edges"))
+    positions = [(F.col("n") - F.lit(1)) * F.lit(p) for p in probs]
+    targets = F.array_distinct(F.array(*[x for h in positions for x in (F.floor(h), F.ceil(h))]))
+    per_key = per_key.select(key, "n", "edges", targets.cast("array<bigint>").alias("targets"))
+    # One row per key, broadcast when the counted number of keys is small.
+    small = per_key.count() <= BROADCAST_KEY_LIMIT
+    placed = counted.join(F.broadcast(per_key) if small else per_key, key).withColumn(
+        "bucket", F.size(F.filter("edges", lambda e: e < F.col(value))))
+    sizes = placed.groupBy(key, "bucket").agg(F.sum("c").alias("bucket_rows"))
+    by_key = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    starts = sizes.select(key, "bucket", (F.sum("bucket_rows").over(by_key) - F.col("bucket_rows")).alias("start"))
+    in_bucket = Window.partitionBy(key, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(starts, [key, "bucket"]).select(
+        key, value, "targets",
+        (F.col("start") + F.sum("c").over(in_bucket) - F.col("c")).alias("first_rank"),
+        (F.col("start") + F.sum("c").over(in_bucket) - F.lit(1)).alias("last_rank"),
+    )
+    hits = ranked.select(key, value, F.explode(F.filter(
+        "targets", lambda t: (t >= F.col("first_rank")) & (t <= F.col("last_rank")))).alias("rank"))
+    at_rank = hits.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("rank", value))).alias("at"))
+    out = per_key.select(key, "n").join(at_rank, key, "left")
+    cols = []
+    for i, h in enumerate(positions):
+        lo_v = F.element_at("at", F.floor(h).cast("bigint"))
+        hi_v = F.element_at("at", F.ceil(h).cast("bigint"))
+        cols.append((lo_v + (h - F.floor(h)) * (hi_v - lo_v)).alias(f"q{i}"))
+    return out.select(key, *cols)
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str], approx: bool = False) -> DataFrame:
@@ -30,18 +80,26 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], approx: bool = False)
         value = F.col(c).cast("double")
         aggs += [
             F.count(value).alias(f"count{i}"), F.avg(value).alias(f"mean{i}"),
-            F.stddev_samp(value).alias(f"std{i}"), F.min(value).alias(f"min{i}"),
-            _quartiles(value, approx).alias(f"q{i}"), F.max(value).alias(f"max{i}"),
+            F.stddev_samp(value).alias(f"std{i}"), F.min(value).alias(f"min{i}"), F.max(value).alias(f"max{i}"),
         ]
+        if approx:
+            aggs.append(F.percentile_approx(value, list(QUARTILES), 100_000).alias(f"q{i}"))
     row = df.agg(*aggs)
     args: list[Column] = [F.lit(len(columns))]
     for i, c in enumerate(columns):
-        q = F.col(f"q{i}")
         args += [F.lit(c), F.col(f"count{i}"), F.col(f"mean{i}"), F.col(f"std{i}"), F.col(f"min{i}"),
-                 q.getItem(0).cast("double"), q.getItem(1).cast("double"), q.getItem(2).cast("double"),
                  F.col(f"max{i}")]
-    stacked = row.select(F.stack(*args).alias("column_name", *NUMERIC_STATS))
-    return stacked.withColumn("count", F.col("count").cast("bigint"))
+        args += [F.col(f"q{i}").getItem(k).cast("double") for k in range(3)] if approx else []
+    names = ["column_name", "count", "mean", "std", "min", "max"] + (["q25", "q50", "q75"] if approx else [])
+    stacked = row.select(F.stack(*args).alias(*names)).withColumn("count", F.col("count").cast("bigint"))
+    if not approx:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+        ])).alias("kv")).select("kv.*")
+        quartiles = exact_quantiles(long, "column_name", "value").select(
+            "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+        stacked = stacked.join(quartiles, "column_name", "left")
+    return stacked.select("column_name", *NUMERIC_STATS)
 
 
 def clinical_summary(dataset: DataFrame, approx: bool = False) -> DataFrame:

@@ -225,3 +225,22 @@ def test_vocabulary_jobs(spark, folder, model_tables):
     assert_same_rows(jobs.flags_by_vocabulary(spark, folder).collect(),
                      [dict(patient_id=p, flag=f, flagged=v) for (p, f), v in flags.items()],
                      ["patient_id", "flag", "flagged"])
+
+
+def test_clinical_summary_matches_python(ds, model_rows):
+    import statistics
+    got = {r["column_name"]: r for r in profiles.clinical_summary(ds).collect()}
+    assert set(got) == {"bmi", "systolic_bp", "diastolic_bp", "hba1c", "glucose"}
+    for column, row in got.items():
+        xs = sorted(r[column] for r in model_rows if r[column] is not None)
+        assert row["count"] == len(xs)
+        if not xs:
+            continue
+        assert (row["min"], row["max"]) == (xs[0], xs[-1])
+        assert row["mean"] == pytest.approx(statistics.fmean(xs))
+        if len(xs) > 1:
+            assert row["std"] == pytest.approx(statistics.stdev(xs))
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            h = (len(xs) - 1) * p
+            lo, hi = math.floor(h), math.ceil(h)
+            assert q == pytest.approx(xs[lo] + (h - lo) * (xs[hi] - xs[lo]))
