@@ -116,3 +116,42 @@ def feed_distinct_patients_approx(readings: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct("patient_id", rsd).alias("approx_patients"),
     )
     return agg.select("sender", "month", "nb_messages", F.col("approx_patients").cast("bigint"))
+
+
+LATE_AFTER_DAYS = 5
+
+
+def feed_quality_by_sender(messages: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per sender: how much of its feed is replayed, corrected, withdrawn, empty, undated or late.
+
+    n_messages counts delivered rows; n_replays the rows beyond the first of
+    each message_id; n_without_resource the rows with no Observation;
+    n_corrections and n_entered_in_error distinct messages with status
+    'amended' or 'entered-in-error'; n_undated distinct messages whose time is
+    missing or unreadable; n_late distinct messages received more than
+    `late_after_days` days after their time. Replays are removed by one
+    aggregate per message_id before the per-sender counts.
+    """
+    late_seconds = late_after_days * 86_400
+    rows = messages.select(
+        "message_id", "sender", "received_at",
+        F.col("resource").isNull().alias("empty"),
+        F.col("resource.status").alias("status"),
+        fhir.parse_instant(F.col("resource.effectiveDateTime")).alias("effective_date"),
+    )
+    per_message = rows.groupBy("sender", "message_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("empty").alias("empty"), F.first("status").alias("status"),
+        F.first("effective_date").alias("effective_date"), F.first("received_at").alias("received_at"),
+    )
+    lag = F.unix_timestamp("received_at") - F.unix_timestamp("effective_date")
+    return per_message.groupBy("sender").agg(
+        F.sum("copies").alias("n_messages"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_replays"),
+        F.count_if(F.col("empty")).alias("n_without_resource"),
+        F.count_if(F.col("status") == F.lit("amended")).alias("n_corrections"),
+        F.count_if(F.col("status") == F.lit(ENTERED_IN_ERROR)).alias("n_entered_in_error"),
+        F.count_if(~F.col("empty") & F.col("effective_date").isNull()).alias("n_undated"),
+        F.count_if(lag > F.lit(late_seconds)).alias("n_late"),
+    ).select("sender", *[F.col(c).cast("bigint") for c in (
+        "n_messages", "n_replays", "n_without_resource", "n_corrections", "n_entered_in_error", "n_undated", "n_late")])

@@ -378,3 +378,8 @@ def patient_dataset_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     out = session.fresh_dir(spark, "patient_dataset_with_feed")
     built.write.parquet(out)
     return spark.read.schema(S.PATIENT_DATASET).parquet(out)
+
+
+def feed_quality_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.use_utc(spark)
+    return feed.feed_quality_by_sender(tables.observation_messages(spark, tables_dir))

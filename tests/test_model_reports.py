@@ -244,3 +244,33 @@ def test_clinical_summary_matches_python(ds, model_rows):
             h = (len(xs) - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
             assert q == pytest.approx(xs[lo] + (h - lo) * (xs[hi] - xs[lo]))
+
+
+def test_feed_quality_matches_python(spark, folder):
+    msgs = M.read_rows(os.path.join(folder, "observation_messages.parquet"))
+    first = {}
+    rows = Counter()
+    for m in msgs:
+        rows[m["sender"]] += 1
+        first.setdefault(m["message_id"], m)
+    want = defaultdict(lambda: Counter())
+    for m in first.values():
+        w = want[m["sender"]]
+        r = m["resource"]
+        if r is None:
+            w["n_without_resource"] += 1
+            continue
+        w["n_corrections"] += r["status"] == "amended"
+        w["n_entered_in_error"] += r["status"] == "entered-in-error"
+        t = M.parse_instant(r["effectiveDateTime"])
+        w["n_undated"] += t is None
+        received = m["received_at"].astimezone(M.dt.timezone.utc).replace(tzinfo=None)
+        w["n_late"] += t is not None and (received.replace(microsecond=0) - t.replace(microsecond=0)).total_seconds() > 5 * 86400
+    got = {r["sender"]: r for r in feed.feed_quality_by_sender(tables.observation_messages(spark, folder)).collect()}
+    assert set(got) == set(rows)
+    for sender, row in got.items():
+        w = want[sender]
+        distinct = sum(1 for m in first.values() if m["sender"] == sender)
+        assert (row["n_messages"], row["n_replays"]) == (rows[sender], rows[sender] - distinct)
+        for name in ("n_without_resource", "n_corrections", "n_entered_in_error", "n_undated", "n_late"):
+            assert row[name] == w[name], (sender, name)
