@@ -54,3 +54,11 @@ def test_metric_trends_equal_sql(spark, folder):
     got = feed.metric_trends_monthly(feed.current_readings(readings))
     assert got.columns == cols
     assert_same_rows(got.collect(), want, cols)
+
+
+def test_feed_quality_equals_sql(spark, folder):
+    from cohortflow.operators.feed_sql import FEED_QUALITY_BY_SENDER_SQL
+    want, cols = _duck(FEED_QUALITY_BY_SENDER_SQL, {"observation_messages": os.path.join(folder, "observation_messages.parquet")})
+    got = feed.feed_quality_by_sender(tables.observation_messages(spark, folder))
+    assert got.columns == cols
+    assert_same_rows(got.collect(), want, cols)
