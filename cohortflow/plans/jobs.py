@@ -7,7 +7,9 @@ fresh folders under the shared working root (see `cohortflow.session`).
 Decoding the landed JSON is the costly step, so within one Spark application
 the accepted bundles of a given input folder are decoded and staged once, and
 the patient dataset is written once; later reports read those tables. The
-flagship `patient_dataset` job always runs the whole build.
+flagship `patient_dataset` job always runs the whole build. Input folders are
+treated as immutable for the life of the application; to pick up new files,
+run the build again or use the incremental jobs in `cohortflow.streaming`.
 """
 
 from __future__ import annotations
