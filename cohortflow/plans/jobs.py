@@ -221,11 +221,20 @@ def orphan_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dataset and scoring
 
 def patient_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship build: ingest, write the dataset table and its CSV export, return the dataset."""
+    """Flagship build: ingest, write the dataset table and its CSV export, return the dataset.
+
+    The tables it writes become the staged resources and dataset that later
+    reports of the same input folder read, unless those already exist.
+    """
     session.use_utc(spark)
     out = session.fresh_dir(spark, "patient_dataset_job")
     files = tables.bundle_files(spark, tables_dir)
-    return ingest.build_patient_dataset(spark, files, out, csv_path=f"{out}/export_csv")
+    built = ingest.build_patient_dataset(spark, files, out, csv_path=f"{out}/export_csv")
+    key = _key(spark, tables_dir)
+    with _LOCK:
+        _STAGED.setdefault(key, f"{out}/resources")
+        _DATASETS.setdefault(key, f"{out}/patient_dataset")
+    return built
 
 
 def risk_points(spark: SparkSession, tables_dir: str) -> DataFrame:
