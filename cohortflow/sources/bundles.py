@@ -1,9 +1,10 @@
 """Landed FHIR bundle documents: file acceptance, decoding, validation and unnesting.
 
 The input is a file table (path, modified_at, content) with one row per landed
-file. Only files named like a bundle in the landing folder are ingested; each is
-decoded once with a declared schema, and its entries are unnested into one row
-per resource with the resource kept as JSON text and as a typed struct.
+file. Only files named like a bundle in the landing folder are ingested. For
+listing and validation only the top level is decoded; for ingestion each
+document is decoded once straight into typed resources, which are unnested
+into one row per entry. `resources_by_type` keeps each resource as JSON text.
 """
 
 from __future__ import annotations
