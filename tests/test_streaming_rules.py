@@ -63,3 +63,35 @@ def test_feed_ingest_drops_replays_across_restarts(spark, tmp_path):
     readings = feed_stream.read_feed_readings(spark, out)
     assert sorted(r["message_id"] for r in readings.collect()) == list(range(1, 12))
     assert spark.read.parquet(out + "/quarantine").count() == len(BATCHES)
+
+
+def test_upsert_survives_a_failure_between_write_and_commit(spark, tmp_path, monkeypatch):
+    from cohortflow.streaming import versions
+
+    landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    original = versions.VersionedTable.write
+    state = {"failed": False}
+
+    def write_then_fail_once(self, df, version):
+        if version == 1 and not state["failed"]:
+            df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+            state["failed"] = True
+            raise RuntimeError("made-up crash before the commit record")
+        return original(self, df, version)
+
+    monkeypatch.setattr(versions.VersionedTable, "write", write_then_fail_once)
+    for i, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{landing}/b{i}")
+        for _ in range(2):
+            query = feed_stream.start_latest_metrics_upsert(feed_stream.message_stream(spark, landing + "/*"), root, cp)
+            try:
+                query.awaitTermination()
+            except Exception:
+                continue
+            if query.exception() is None:
+                break
+    assert state["failed"]
+    got = feed_stream.read_latest_metrics(spark, root).collect()
+    every = spark.createDataFrame([m for rows in BATCHES for m in rows], S.OBSERVATION_MESSAGES)
+    want = feed.feed_latest(feed.current_readings(feed.feed_readings(every))).collect()
+    assert_same_rows(got, want, S.column_names(S.FEED_LATEST))
