@@ -95,3 +95,53 @@ def test_upsert_survives_a_failure_between_write_and_commit(spark, tmp_path, mon
     every = spark.createDataFrame([m for rows in BATCHES for m in rows], S.OBSERVATION_MESSAGES)
     want = feed.feed_latest(feed.current_readings(feed.feed_readings(every))).collect()
     assert_same_rows(got, want, S.column_names(S.FEED_LATEST))
+
+
+def test_incremental_dataset_follows_new_files_and_recovers(spark, tmp_path, monkeypatch):
+    from builders import bundle, condition, landed, observation, patient
+    from cohortflow.plans import ingest
+    from cohortflow.streaming import bundle_stream, versions
+
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    arrivals = [
+        [(landed("a.json"), t, bundle(patient("a", birthDate="1960-01-01"), observation("Patient/a", "39156-5", 24.0, "kg", "2024-01-01"))),
+         (landed("b.json"), t, bundle(patient("b", birthDate="1990-01-01")))],
+        [(landed("a_20250601.json"), t, bundle(patient("a", birthDate="1960-01-01"),
+                                                observation("Patient/a", "39156-5", 36.0, "kg", "2025-05-01"),
+                                                condition("Patient/a", "Essential hypertension"))),
+         (landed("x.json.part"), t, "{\"resourceType\": \"Bun")],  # made-up truncated upload, not accepted
+        [(landed("b (1).json"), t, bundle(patient("b", birthDate="1990-01-01"))),
+         (landed("orphan.json"), t, bundle(condition("Patient/nobody", "Type 2 diabetes mellitus")))],
+    ]
+    landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    original = versions.VersionedTable.write
+    state = {"failed": False}
+
+    def fail_once(self, df, version):
+        if version == 2 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("made-up crash before the dataset version is written")
+        return original(self, df, version)
+
+    monkeypatch.setattr(versions.VersionedTable, "write", fail_once)
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, S.BUNDLE_FILES).write.parquet(f"{landing}/b{i}")
+        for _ in range(2):
+            query = bundle_stream.start_bundle_ingest(bundle_stream.landed_file_stream(spark, landing + "/*"), root, cp,
+                                                      after_batch=bundle_stream.dataset_upsert_hook())
+            try:
+                query.awaitTermination()
+            except Exception:
+                continue
+            if query.exception() is None:
+                break
+    assert state["failed"]
+    got = bundle_stream.read_stream_dataset(spark, root).collect()
+    every = spark.createDataFrame([r for rows in arrivals for r in rows], S.BUNDLE_FILES)
+    staged = str(tmp_path / "full")
+    ingest.write_resource_tables(every, staged)
+    want = ingest.dataset_from_staged(spark, staged).collect()
+    assert_same_rows(got, want, S.column_names(S.PATIENT_DATASET))
+    rows_a = [r for r in got if r["patient_id"] == "a"]
+    assert len(rows_a) == 2 and all(r["bmi"] == 36.0 and r["hypertension"] for r in rows_a)
+    assert len([r for r in got if r["patient_id"] == "b"]) == 2
