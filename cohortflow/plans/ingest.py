@@ -104,7 +104,7 @@ def dataset_from_staged(spark: SparkSession, staged_dir: str, as_of: dt.date = V
 
 def build_patient_dataset(spark: SparkSession, files: DataFrame, out_dir: str,
                           as_of: dt.date = V.DEFAULT_AS_OF, csv_path: str | None = None,
-                          prefix: str = V.LANDING_PREFIX) -> DataFrame:
+                          prefix: str = V.LANDING_PREFIX, single_csv: bool = False) -> DataFrame:
     """Flagship job: landed bundles -> resource tables -> patient dataset table (+ CSV export).
 
     Writes `<out_dir>/resources` and `<out_dir>/patient_dataset`, and the CSV
@@ -119,5 +119,5 @@ def build_patient_dataset(spark: SparkSession, files: DataFrame, out_dir: str,
     dataset_from_staged(spark, staged_dir, as_of).write.mode("overwrite").parquet(dataset_dir)
     dataset = spark.read.schema(S.PATIENT_DATASET).parquet(dataset_dir)
     if csv_path is not None:
-        csv_store.write_dataset_csv(dataset, csv_path)
+        csv_store.write_dataset_csv(dataset, csv_path, single_file=single_csv)
     return dataset

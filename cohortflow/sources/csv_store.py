@@ -24,10 +24,18 @@ _CSV_OPTIONS = {
 }
 
 
-def write_dataset_csv(dataset: DataFrame, path: str) -> None:
-    """Write the dataset as CSV with a header, replacing any earlier export at `path`."""
+def write_dataset_csv(dataset: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the dataset as CSV with a header, replacing any earlier export at `path`.
+
+    By default each task writes its own part file. `single_file=True` writes
+    one part file for consumers that need a single CSV; it sends every row
+    through one task, so keep it for small exports.
+    """
     cols = S.column_names(S.PATIENT_DATASET)
-    dataset.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out = dataset.select(*cols)
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 # A quoted empty cell ("") is read as this marker and turned back into '', so

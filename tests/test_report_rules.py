@@ -159,3 +159,11 @@ def test_ad_hoc_cohort_filter(spark):
     assert [r["patient_id"] for r in women.collect()] == ["p0"]
     empty = cohorts.cohort_summary(cohorts.select_cohort(ds, age_min=200)).first()
     assert (empty["nb_patients"], empty["prevalence_diabete_pct"], empty["score_moyen"]) == (0, None, None)
+
+
+def test_single_file_export(spark, tmp_out):
+    import glob
+    ds = dataset(spark, [{"city": "A"}, {"city": "B"}, {"city": None}]).repartition(3)
+    csv_store.write_dataset_csv(ds, tmp_out + "/one", single_file=True)
+    assert len(glob.glob(tmp_out + "/one/part-*.csv")) == 1
+    assert csv_store.read_dataset_csv(spark, tmp_out + "/one").count() == 3
