@@ -16,7 +16,8 @@ from cohortflow import vocabulary as V
 from cohortflow.operators.scoring import with_risk_score
 
 
-def _label_matches(label: Column, keywords: Sequence[str]) -> Column:
+def label_matches(label: Column, keywords: Sequence[str]) -> Column:
+    """True when the lower-cased label contains one of the lower-cased keywords; NULL for a NULL label."""
     lowered = F.lower(label)
     match = F.lit(False)
     for keyword in keywords:
@@ -32,7 +33,7 @@ def chronic_flags(conditions: DataFrame, keywords: Mapping[str, Sequence[str]] =
     code, onset and clinical status play no part.
     """
     aggs = [
-        F.coalesce(F.bool_or(_label_matches(F.col("condition_label"), words)), F.lit(False)).alias(flag)
+        F.coalesce(F.bool_or(label_matches(F.col("condition_label"), words)), F.lit(False)).alias(flag)
         for flag, words in keywords.items()
     ]
     return conditions.groupBy("patient_id").agg(*aggs)
@@ -48,7 +49,7 @@ def flags_by_vocabulary(conditions: DataFrame, keywords: Mapping[str, Sequence[s
     pairs = [
         F.struct(
             F.lit(flag).alias("flag"),
-            F.coalesce(F.bool_or(_label_matches(F.col("condition_label"), keywords[flag])), F.lit(False)).alias("flagged"),
+            F.coalesce(F.bool_or(label_matches(F.col("condition_label"), keywords[flag])), F.lit(False)).alias("flagged"),
         )
         for flag in flag_list
     ]

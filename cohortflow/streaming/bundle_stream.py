@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
 from cohortflow.operators import features, flatten
+from cohortflow.operators.scoring import with_risk_score
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles
 from cohortflow.streaming.versions import VersionedTable
@@ -99,36 +100,97 @@ def _ids_filter(df: DataFrame, column: str, ids: DataFrame, n_ids: int, how: str
     return df.join(right, df[column].eqNullSafe(right["tid"]), how).drop("tid")
 
 
+_RANK = T.StructType([
+    T.StructField("undated", T.BooleanType()),
+    T.StructField("at", T.TimestampType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("entry_index", T.LongType()),
+])
+_BEST = T.StructType([T.StructField("value", T.DoubleType()), T.StructField("rank", _RANK)])
+FEATURES = T.StructType(
+    [T.StructField("patient_id", T.StringType()), T.StructField("diabetes", T.BooleanType()),
+     T.StructField("hypertension", T.BooleanType())]
+    + [T.StructField(m, _BEST) for m in V.METRIC_COLUMNS]
+)
+
+
+def _merge_features(rows: DataFrame) -> DataFrame:
+    """Reduce feature rows to one per patient: flags OR-ed, each metric the best-ranked reading with a value.
+
+    Both reductions only grow as files arrive, so merging the previous
+    per-patient features with a batch's rows gives the features of all files.
+    """
+    best = [F.max_by(F.col(m), F.col(m).getField("rank")).alias(m) for m in V.METRIC_COLUMNS]
+    flags = [F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS]
+    return rows.groupBy("patient_id").agg(*flags, *best)
+
+
+def _batch_features(conditions: DataFrame, observations: DataFrame) -> DataFrame:
+    """Feature rows of one batch's conditions and readings (not yet reduced)."""
+    nothing = {m: F.lit(None).cast(_BEST) for m in V.METRIC_COLUMNS}
+    flag_rows = conditions.select(
+        "patient_id",
+        *[features.label_matches(F.col("condition_label"), words).alias(f) for f, words in V.CHRONIC_KEYWORDS.items()],
+        *[c.alias(m) for m, c in nothing.items()],
+    )
+    readings = features.metric_observations(observations)
+    rank = F.when(
+        F.col("value").isNotNull() & ~F.isnan("value"),
+        F.struct(F.col("effective_date").isNull().alias("undated"), F.col("effective_date").alias("at"),
+                 "source_file", "entry_index"),
+    )
+    reading = F.struct(F.col("value"), rank.alias("rank"))
+    metric_rows = readings.select(
+        "patient_id",
+        *[F.lit(None).cast("boolean").alias(f) for f in V.CHRONIC_KEYWORDS],
+        *[F.when(F.col("metric") == F.lit(m), reading).cast(_BEST).alias(m) for m in V.METRIC_COLUMNS],
+    )
+    return flag_rows.unionByName(metric_rows)
+
+
 def dataset_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
     """After each batch, rebuild the dataset rows of every patient id the batch touched.
 
-    A re-export or copy adds a Patient row; new conditions or readings change
-    that patient's flags, metrics and score on all their rows. Other rows are
-    carried over from the previous committed version.
+    Per-patient features (flags and the best reading of each metric, with its
+    ranking key) are kept as their own versioned table and merged with the
+    batch's new conditions and readings; the touched patients' dataset rows
+    are the previous ones plus the batch's new Patient rows, re-scored with the
+    merged features. A batch therefore reads the previous feature and dataset
+    versions and its own staged rows, never the whole staged history. A
+    re-export or copy adds a Patient row; new conditions or readings change
+    that patient's flags, metrics and score on all their rows.
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
-        table = VersionedTable(spark, f"{root}/dataset", S.PATIENT_DATASET)
-        staged = read_stream_staged(spark, root, as_of)
-        new = staged.filter(F.col("batch_id") == F.lit(batch_id))
-        pid = (F.when(F.col("resource_table") == F.lit("patients"), F.col("p_patient_id"))
-               .when(F.col("resource_table") == F.lit("conditions"), F.col("patient_id"))
-               .when(F.col("resource_table") == F.lit("observations"), F.col("o_patient_id")))
-        touched = new.filter(F.col("resource_table").isin("patients", "conditions", "observations")).select(
-            pid.alias("tid")).distinct()
+        dataset_table = VersionedTable(spark, f"{root}/dataset", S.PATIENT_DATASET)
+        feature_table = VersionedTable(spark, f"{root}/features", FEATURES)
+        new = read_stream_staged(spark, root, as_of).filter(F.col("batch_id") == F.lit(batch_id))
+        patients = flatten.table_from_flat(new, "patients").select(*features.DATASET_PATIENT_COLUMNS)
+        batch_rows = _batch_features(flatten.table_from_flat(new, "conditions"),
+                                     flatten.table_from_flat(new, "observations"))
+        touched = batch_rows.select(F.col("patient_id").alias("tid")).unionByName(
+            patients.select(F.col("patient_id").alias("tid"))).distinct()
         n = touched.count()
-        prev = table.read(table.last_committed(before=batch_id))
+        prev_features = feature_table.read(feature_table.last_committed(before=batch_id))
+        prev_dataset = dataset_table.read(dataset_table.last_committed(before=batch_id))
         if n == 0:
-            result = prev
+            feature_table.write(prev_features, batch_id)
+            dataset_table.write(prev_dataset, batch_id)
         else:
-            patients = _ids_filter(flatten.table_from_flat(staged, "patients"), "patient_id", touched, n, "left_semi")
-            conditions = _ids_filter(flatten.table_from_flat(staged, "conditions"), "patient_id", touched, n, "left_semi")
-            observations = _ids_filter(flatten.table_from_flat(staged, "observations"), "patient_id", touched, n,
-                                       "left_semi")
-            rebuilt = features.patient_dataset(patients, conditions, observations)
-            kept = _ids_filter(prev, "patient_id", touched, n, "left_anti")
-            result = kept.unionByName(rebuilt)
-        table.write(result, batch_id)
-        if table.read(batch_id).isEmpty():
+            merged = _merge_features(batch_rows.unionByName(
+                _ids_filter(prev_features, "patient_id", touched, n, "left_semi")))
+            feature_table.write(_ids_filter(prev_features, "patient_id", touched, n, "left_anti").unionByName(merged),
+                                batch_id)
+            rows = _ids_filter(prev_dataset, "patient_id", touched, n, "left_semi").select(
+                *features.DATASET_PATIENT_COLUMNS).unionByName(patients)
+            scored = rows.join(merged, "patient_id", "left").select(
+                *features.DATASET_PATIENT_COLUMNS,
+                *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS],
+                *[F.col(m).getField("value").alias(m) for m in V.METRIC_COLUMNS],
+            )
+            rebuilt = with_risk_score(scored)
+            kept = _ids_filter(prev_dataset, "patient_id", touched, n, "left_anti")
+            dataset_table.write(kept.unionByName(rebuilt), batch_id)
+        if dataset_table.read(batch_id).isEmpty():
             raise ValueError("no Patient resource found in the files ingested so far")
     return hook
 
