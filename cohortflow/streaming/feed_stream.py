@@ -36,15 +36,23 @@ def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 # ---------------------------------------------------------------- flat readings table
 
 def start_feed_ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True) -> list[StreamingQuery]:
+                      available_now: bool = True, replay_horizon: str | None = None) -> list[StreamingQuery]:
     """Start the ingestion streams: flat replay-free readings, and a quarantine of messages without a resource.
 
     Replays are dropped by message_id with streaming state kept in the
-    checkpoint, so a copy arriving after a restart is still dropped. The file
-    sinks commit each micro-batch exactly once. Readings land in
-    `<out_dir>/readings`, quarantined messages in `<out_dir>/quarantine`.
+    checkpoint, so a copy arriving after a restart is still dropped. By default
+    that state keeps every message id ever seen (exact for any replay delay).
+    When replays are known to arrive within a bounded time of the original,
+    `replay_horizon` (such as "7 days") bounds the state with a watermark on
+    `received_at`. The file sinks commit each micro-batch exactly once.
+    Readings land in `<out_dir>/readings`, quarantined messages in
+    `<out_dir>/quarantine`.
     """
-    readings = feed.feed_readings(messages).dropDuplicates(["message_id"])
+    flat = feed.feed_readings(messages)
+    if replay_horizon is None:
+        readings = flat.dropDuplicates(["message_id"])
+    else:
+        readings = flat.withWatermark("received_at", replay_horizon).dropDuplicatesWithinWatermark(["message_id"])
     quarantine = messages.filter(F.col("resource").isNull())
 
     def start(df: DataFrame, name: str) -> StreamingQuery:

@@ -145,3 +145,14 @@ def test_incremental_dataset_follows_new_files_and_recovers(spark, tmp_path, mon
     rows_a = [r for r in got if r["patient_id"] == "a"]
     assert len(rows_a) == 2 and all(r["bmi"] == 36.0 and r["hypertension"] for r in rows_a)
     assert len([r for r in got if r["patient_id"] == "b"]) == 2
+
+
+def test_feed_ingest_with_a_replay_horizon(spark, tmp_path):
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, rows in enumerate(BATCHES[:3]):
+        spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{landing}/b{i}")
+        for q in feed_stream.start_feed_ingest(feed_stream.message_stream(spark, landing + "/*"), out, cp,
+                                               replay_horizon="30 days"):
+            q.awaitTermination()
+    ids = sorted(r["message_id"] for r in feed_stream.read_feed_readings(spark, out).collect())
+    assert ids == list(range(1, 12))
