@@ -10,7 +10,7 @@ import pytest
 from helpers import assert_same_rows
 from cohortflow.operators import feed, reports
 from cohortflow.operators.feed_sql import METRIC_TRENDS_MONTHLY_SQL
-from cohortflow.operators.reports_sql import REPORT_SQL
+from cohortflow.operators.reports_sql import COHORT_SQL, REPORT_SQL
 from cohortflow.plans import ingest
 from cohortflow.sources import tables
 
@@ -37,17 +37,47 @@ def _duck(sql: str, views: dict[str, str]):
     return [dict(zip(cols, row)) for row in cur.fetchall()], cols
 
 
+ORDERED = {"diabetes_by_age_band", "risk_distribution", "high_risk_cities", "high_risk_states", "gender_counts",
+           "risk_category_shares", "prevalence_by_age_group", "top_cities", "dataset_preview"}
+
+
+def _report_job(name):
+    from cohortflow.operators import scoring
+    special = {"risk_points": scoring.risk_points, "age_band": reports.age_band_rows,
+               "age_band_right_closed": reports.age_group_rows}
+    return special.get(name) or getattr(reports, name)
+
+
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_reports_equal_sql(spark, written_dataset, name):
     want, cols = _duck(REPORT_SQL[name], {"patient_dataset": written_dataset + "/*.parquet"})
-    got = getattr(reports, name)(spark.read.parquet(written_dataset))
+    got = _report_job(name)(spark.read.parquet(written_dataset))
     assert got.columns == cols
     rows = got.collect()
     assert_same_rows(rows, want, cols)
-    if name in ("diabetes_by_age_band", "risk_distribution", "high_risk_cities"):
+    if name in ORDERED:
         assert [tuple(r[c] for c in cols[:2]) for r in rows] == [tuple(w[c] for c in cols[:2]) for w in want]
 
 
+@pytest.mark.parametrize("name", sorted(COHORT_SQL))
+def test_cohort_panels_equal_sql(spark, folder, written_dataset, name):
+    from cohortflow.operators import cohorts
+    views = {"patient_dataset": written_dataset + "/*.parquet",
+             "cohort_definitions": os.path.join(folder, "cohort_definitions.parquet")}
+    want, cols = _duck(COHORT_SQL[name], views)
+    ds = spark.read.parquet(written_dataset)
+    defs = tables.cohort_definitions(spark, folder)
+    members = cohorts.cohort_members(ds, defs)
+    job = {"cohort_filter": lambda: cohorts.cohort_filter(ds, defs),
+           "cohort_kpis": lambda: cohorts.cohort_kpis(members, defs),
+           "cohort_risk_shares": lambda: cohorts.cohort_risk_shares(members, defs),
+           "cohort_top_cities": lambda: cohorts.cohort_top_cities(members),
+           "bmi_systolic_points": lambda: cohorts.bmi_systolic_points(members)}[name]
+    got = job()
+    assert got.columns == cols
+    assert_same_rows(got.collect(), want, cols)
+
+
 def test_metric_trends_equal_sql(spark, folder):
     want, cols = _duck(METRIC_TRENDS_MONTHLY_SQL, {"observation_messages": os.path.join(folder, "observation_messages.parquet")})
     readings = feed.feed_readings(tables.observation_messages(spark, folder))
@@ -62,3 +92,11 @@ def test_feed_quality_equals_sql(spark, folder):
     got = feed.feed_quality_by_sender(tables.observation_messages(spark, folder))
     assert got.columns == cols
     assert_same_rows(got.collect(), want, cols)
+
+
+def test_dataset_equals_sql(spark, folder, written_dataset):
+    from cohortflow.operators.dataset_sql import PATIENT_DATASET_SQL
+    from cohortflow import schemas as S
+    want, cols = _duck(PATIENT_DATASET_SQL, {"bundle_files": os.path.join(folder, "bundle_files.parquet")})
+    assert cols == S.column_names(S.PATIENT_DATASET)
+    assert_same_rows(spark.read.parquet(written_dataset).collect(), want, cols)
