@@ -33,7 +33,7 @@ accepted AS (
   SELECT source_file, entry_index, json_extract(e, '$.resource') AS r FROM entries
   WHERE json_type(e, '$.resource') = 'OBJECT'
 ), patient_rows AS (
-  SELECT json_extract_string(r, '$.id') AS patient_id,
+  SELECT source_file, entry_index, json_extract_string(r, '$.id') AS patient_id,
          coalesce(trim(concat_ws(' ',
            CASE WHEN json_type(r, '$.name[0].given') = 'ARRAY'
                 THEN array_to_string(list_filter(json_extract_string(r, '$.name[0].given[*]'), lambda x: x IS NOT NULL), ' ')
@@ -48,13 +48,19 @@ accepted AS (
            AS deceased
   FROM resources WHERE json_extract_string(r, '$.resourceType') = 'Patient'
 ), patients AS (
-  SELECT patient_id, full_name, gender, {_DATE} AS birth_date, city, state, deceased FROM patient_rows
+  SELECT source_file, entry_index, patient_id, full_name, gender, {_DATE} AS birth_date, city, state, deceased,
+         CAST(floor(date_diff('day', {_DATE}, DATE '2026-08-18') / 365.0) AS BIGINT) AS age
+  FROM patient_rows
 ), conditions AS (
-  SELECT {_SUBJECT} AS patient_id, {_LABEL} AS condition_label
+  SELECT source_file, entry_index, {_SUBJECT} AS patient_id, {_LABEL} AS condition_label
   FROM resources WHERE json_extract_string(r, '$.resourceType') = 'Condition'
+), encounters AS (
+  SELECT source_file, entry_index, {_SUBJECT} AS patient_id
+  FROM resources WHERE json_extract_string(r, '$.resourceType') = 'Encounter'
 ), observations AS (
   SELECT {_SUBJECT} AS patient_id, source_file, entry_index,
          json_extract_string(r, '$.code.coding[0].code') AS obs_code,
+         json_extract_string(r, '$.valueQuantity.unit') AS unit,
          CASE WHEN json_type(r, '$.valueQuantity.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
               THEN CAST(json_extract(r, '$.valueQuantity.value') AS DOUBLE) END AS raw_value,
          {_utc_time("json_extract_string(r, '$.effectiveDateTime')")} AS effective_date
@@ -65,15 +71,16 @@ accepted AS (
          coalesce(bool_or(contains(lower(condition_label), 'hypertension')), false) AS hypertension
   FROM conditions GROUP BY patient_id
 ), readings AS (
-  SELECT patient_id, source_file, entry_index, effective_date,
+  SELECT patient_id, source_file, entry_index, effective_date, unit,
          CASE obs_code WHEN '39156-5' THEN 'bmi' WHEN '8480-6' THEN 'systolic_bp' WHEN '8462-4' THEN 'diastolic_bp'
                        WHEN '4548-4' THEN 'hba1c' WHEN '2339-0' THEN 'glucose' END AS metric,
          CASE WHEN isnan(raw_value) THEN NULL ELSE raw_value END AS value
   FROM observations WHERE obs_code IN ('39156-5', '8480-6', '8462-4', '4548-4', '2339-0')
 ), latest AS (
-  SELECT patient_id, metric, value FROM readings WHERE value IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY patient_id, metric
-    ORDER BY effective_date IS NULL DESC, effective_date DESC, source_file DESC, entry_index DESC) = 1
+  SELECT patient_id, metric,
+         first(value ORDER BY effective_date IS NULL DESC, effective_date DESC, source_file DESC, entry_index DESC)
+           FILTER (WHERE value IS NOT NULL) AS value
+  FROM readings GROUP BY patient_id, metric
 ), metric_pivot AS (
   SELECT patient_id,
          max(value) FILTER (WHERE metric = 'bmi') AS bmi,
@@ -83,8 +90,7 @@ accepted AS (
          max(value) FILTER (WHERE metric = 'systolic_bp') AS systolic_bp
   FROM latest GROUP BY patient_id
 ), joined AS (
-  SELECT p.patient_id, p.full_name, p.gender, p.birth_date, p.city, p.state, p.deceased,
-         CAST(floor(date_diff('day', p.birth_date, DATE '2026-08-18') / 365.0) AS BIGINT) AS age,
+  SELECT p.patient_id, p.full_name, p.gender, p.birth_date, p.city, p.state, p.deceased, p.age,
          coalesce(f.diabetes, false) AS diabetes, coalesce(f.hypertension, false) AS hypertension,
          m.bmi, m.diastolic_bp, m.glucose, m.hba1c, m.systolic_bp
   FROM patients p
@@ -115,3 +121,98 @@ def over_bundles(report_sql: str) -> str:
     if body[:5].upper() == "WITH ":
         return f"WITH {PATIENT_DATASET_CTE},\n{body[5:]}"
     return f"WITH {PATIENT_DATASET_CTE}\n{body}"
+
+
+def _over(sql: str) -> str:
+    return f"WITH {PATIENT_DATASET_CTE}\n{sql.strip()}"
+
+
+FHIR_PATIENTS_SQL = _over("""
+SELECT patient_id, full_name, gender, birth_date, city, state, deceased, age, source_file, entry_index FROM patients
+""")
+
+PATIENT_AGE_SQL = _over("SELECT source_file, entry_index, patient_id, birth_date, age FROM patients")
+
+CHRONIC_FLAGS_SQL = _over("SELECT patient_id, diabetes, hypertension FROM flags")
+
+LATEST_OBSERVATIONS_SQL = _over("SELECT patient_id, metric, value FROM latest")
+
+LATEST_OBSERVATIONS_PIVOT_SQL = _over("""
+SELECT patient_id, bmi, diastolic_bp, glucose, hba1c, systolic_bp FROM metric_pivot
+""")
+
+PATIENTS_WITH_FLAGS_SQL = _over("""
+SELECT p.source_file, p.entry_index, p.patient_id,
+       coalesce(f.diabetes, false) AS diabetes, coalesce(f.hypertension, false) AS hypertension
+FROM patients p LEFT JOIN flags f ON f.patient_id = p.patient_id
+""")
+
+PATIENTS_WITH_METRICS_SQL = _over("""
+SELECT p.source_file, p.entry_index, p.patient_id, m.bmi, m.diastolic_bp, m.glucose, m.hba1c, m.systolic_bp
+FROM patients p LEFT JOIN metric_pivot m ON m.patient_id = p.patient_id
+""")
+
+RESOURCE_COUNTS_SQL = _over("""
+SELECT t.resource_table, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM (VALUES (1, 'patients'), (2, 'conditions'), (3, 'observations'), (4, 'encounters')) AS t(ord, resource_table)
+LEFT JOIN (
+  SELECT CASE json_extract_string(r, '$.resourceType') WHEN 'Patient' THEN 'patients' WHEN 'Condition' THEN 'conditions'
+              WHEN 'Observation' THEN 'observations' WHEN 'Encounter' THEN 'encounters' END AS resource_table,
+         COUNT(*) AS n
+  FROM resources GROUP BY 1
+) c ON c.resource_table = t.resource_table
+ORDER BY t.ord
+""")
+
+BUNDLE_INGEST_SQL = _over(r"""
+SELECT f.path,
+       CAST(count(CASE WHEN rt = 'Patient' THEN 1 END) AS BIGINT) AS n_patients,
+       CAST(count(CASE WHEN rt = 'Condition' THEN 1 END) AS BIGINT) AS n_conditions,
+       CAST(count(CASE WHEN rt = 'Observation' THEN 1 END) AS BIGINT) AS n_observations,
+       CAST(count(CASE WHEN rt = 'Encounter' THEN 1 END) AS BIGINT) AS n_encounters,
+       CAST(count(CASE WHEN x.source_file IS NOT NULL
+                        AND (rt IS NULL OR rt NOT IN ('Patient', 'Condition', 'Observation', 'Encounter')) THEN 1 END)
+            AS BIGINT) AS n_other
+FROM (SELECT path FROM bundle_files WHERE regexp_full_match(path, 'landing/bundles/[^/_.][^/]*\.json')) f
+LEFT JOIN (SELECT source_file, json_extract_string(r, '$.resourceType') AS rt FROM resources) x ON x.source_file = f.path
+GROUP BY f.path
+""")
+
+ORPHAN_RESOURCES_SQL = _over("""
+SELECT resource_table, patient_id, COUNT(*) AS n_rows FROM (
+  SELECT 'conditions' AS resource_table, patient_id FROM conditions
+  UNION ALL SELECT 'observations', patient_id FROM observations
+  UNION ALL SELECT 'encounters', patient_id FROM encounters
+) o
+WHERE NOT EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = o.patient_id)
+GROUP BY resource_table, patient_id
+""")
+
+METRIC_UNIT_AUDIT_SQL = _over("""
+SELECT metric, unit, COUNT(*) AS n_readings, COUNT(value) AS n_with_value, min(value) AS min_value,
+       max(value) AS max_value
+FROM readings GROUP BY metric, unit
+""")
+
+FLAGS_BY_VOCABULARY_SQL = f"""WITH {PATIENT_DATASET_CTE},
+vocabulary AS (SELECT DISTINCT flag, lower(keyword) AS kw FROM flag_keywords)
+SELECT c.patient_id, v.flag,
+       coalesce(bool_or(c.condition_label IS NOT NULL AND contains(lower(c.condition_label), v.kw)), false) AS flagged
+FROM conditions c CROSS JOIN vocabulary v
+GROUP BY c.patient_id, v.flag
+"""
+
+LATEST_BY_METRIC_VOCABULARY_SQL = _over("""
+SELECT o.patient_id, c.metric,
+       first(o.value ORDER BY o.effective_date IS NULL DESC, o.effective_date DESC, o.source_file DESC, o.entry_index DESC)
+         FILTER (WHERE o.value IS NOT NULL) AS value
+FROM (SELECT *, CASE WHEN isnan(raw_value) THEN NULL ELSE raw_value END AS value FROM observations) o
+JOIN metric_codes c ON c.obs_code = o.obs_code
+GROUP BY o.patient_id, c.metric
+""")
+
+PSEUDONYMIZED_EXPORT_SQL = _over("""
+SELECT sha256('cohort-export-v1' || patient_id) AS pseudo_id, gender, city, state, deceased, age, diabetes,
+       hypertension, bmi, diastolic_bp, glucose, hba1c, systolic_bp, risk_score, risk_category
+FROM patient_dataset
+""")

@@ -100,3 +100,19 @@ def test_dataset_equals_sql(spark, folder, written_dataset):
     want, cols = _duck(PATIENT_DATASET_SQL, {"bundle_files": os.path.join(folder, "bundle_files.parquet")})
     assert cols == S.column_names(S.PATIENT_DATASET)
     assert_same_rows(spark.read.parquet(written_dataset).collect(), want, cols)
+
+
+BUILD_JOBS = ["fhir_patients", "patient_age", "chronic_flags", "latest_observations", "latest_observations_pivot",
+              "patients_with_flags", "patients_with_metrics", "resource_counts", "bundle_ingest", "orphan_resources",
+              "metric_unit_audit", "flags_by_vocabulary", "latest_by_metric_vocabulary", "pseudonymized_export"]
+
+
+@pytest.mark.parametrize("name", BUILD_JOBS)
+def test_build_jobs_equal_sql(spark, folder, name):
+    from cohortflow.operators import dataset_sql
+    from cohortflow.plans import jobs
+    views = {t: os.path.join(folder, f"{t}.parquet") for t in ("bundle_files", "flag_keywords", "metric_codes")}
+    want, cols = _duck(getattr(dataset_sql, name.upper() + "_SQL"), views)
+    got = getattr(jobs, name)(spark, folder)
+    assert got.columns == cols
+    assert_same_rows(got.collect(), want, cols)
