@@ -21,7 +21,8 @@ _LABEL = """CASE WHEN json_extract_string(r, '$.code.coding[0].display') IS NULL
               THEN json_extract_string(r, '$.code.text')
               ELSE json_extract_string(r, '$.code.coding[0].display') END"""
 
-PATIENT_DATASET_CTE = rf"""
+# Accepted files, entries, the flat resource rows, flags and the latest reading per metric.
+_BASE_CTES = rf"""
 accepted AS (
   SELECT path, json_extract(content, '$.entry[*]') AS arr
   FROM bundle_files
@@ -81,15 +82,23 @@ accepted AS (
          first(value ORDER BY effective_date IS NULL DESC, effective_date DESC, source_file DESC, entry_index DESC)
            FILTER (WHERE value IS NOT NULL) AS value
   FROM readings GROUP BY patient_id, metric
-), metric_pivot AS (
+)"""
+
+def _metric_pivot(source: str) -> str:
+    """One column per metric from (patient_id, metric, value) rows of `source`."""
+    return f"""metric_pivot AS (
   SELECT patient_id,
          max(value) FILTER (WHERE metric = 'bmi') AS bmi,
          max(value) FILTER (WHERE metric = 'diastolic_bp') AS diastolic_bp,
          max(value) FILTER (WHERE metric = 'glucose') AS glucose,
          max(value) FILTER (WHERE metric = 'hba1c') AS hba1c,
          max(value) FILTER (WHERE metric = 'systolic_bp') AS systolic_bp
-  FROM latest GROUP BY patient_id
-), joined AS (
+  FROM {source} GROUP BY patient_id
+)"""
+
+
+# Patients joined to flags and the metric pivot, scored: the `patient_dataset` CTE.
+_FINAL_CTES = rf"""joined AS (
   SELECT p.patient_id, p.full_name, p.gender, p.birth_date, p.city, p.state, p.deceased, p.age,
          coalesce(f.diabetes, false) AS diabetes, coalesce(f.hypertension, false) AS hypertension,
          m.bmi, m.diastolic_bp, m.glucose, m.hba1c, m.systolic_bp
@@ -112,6 +121,8 @@ accepted AS (
   FROM scored
 )"""
 
+PATIENT_DATASET_CTE = f"{_BASE_CTES},\n{_metric_pivot('latest')},\n{_FINAL_CTES}"
+
 PATIENT_DATASET_SQL = f"WITH {PATIENT_DATASET_CTE}\nSELECT * FROM patient_dataset"
 
 
@@ -216,3 +227,58 @@ SELECT sha256('cohort-export-v1' || patient_id) AS pseudo_id, gender, city, stat
        hypertension, bmi, diastolic_bp, glucose, hba1c, systolic_bp, risk_score, risk_category
 FROM patient_dataset
 """)
+
+BUNDLE_VALIDATION_SQL = r"""
+WITH checked AS (
+  SELECT path,
+         coalesce(regexp_full_match(path, 'landing/bundles/[^/_.][^/]*\.json'), false) AS name_ok,
+         coalesce(json_valid(content), false) AS valid_json,
+         content
+  FROM bundle_files
+), shaped AS (
+  SELECT *,
+         valid_json AND json_type(content) = 'OBJECT' AND json_extract_string(content, '$.resourceType') = 'Bundle' AS is_bundle,
+         CASE WHEN valid_json AND json_type(content) = 'OBJECT' AND json_type(content, '$.entry') = 'ARRAY'
+              THEN CAST(json_array_length(content, '$.entry') AS BIGINT) END AS n_entries
+  FROM checked
+)
+SELECT path, name_ok, valid_json,
+       CASE WHEN NOT name_ok THEN 'ignored' WHEN NOT valid_json OR NOT is_bundle OR coalesce(n_entries, 0) = 0
+            THEN 'rejected' ELSE 'accepted' END AS status,
+       CASE WHEN NOT name_ok THEN 'name' WHEN NOT valid_json THEN 'invalid_json' WHEN NOT is_bundle THEN 'not_bundle'
+            WHEN coalesce(n_entries, 0) = 0 THEN 'no_entry' END AS reason,
+       n_entries
+FROM shaped
+"""
+
+PATIENT_DATASET_WITH_FEED_SQL = f"""WITH {_BASE_CTES},
+feed AS (
+  SELECT DISTINCT message_id, resource.id AS resource_id, resource.status AS status,
+         replace(replace(coalesce(resource.subject.reference, ''), 'urn:uuid:', ''), 'Patient/', '') AS patient_id,
+         resource.code.coding[1].code AS obs_code,
+         CASE WHEN isnan(resource.valueQuantity.value) THEN NULL ELSE resource.valueQuantity.value END AS value,
+         {_utc_time("resource.effectiveDateTime")} AS effective_date
+  FROM observation_messages WHERE resource IS NOT NULL
+), feed_current AS (
+  SELECT * FROM feed WHERE resource_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY message_id DESC) = 1
+), candidates AS (
+  SELECT patient_id, metric, value, effective_date, false AS from_feed, NULL::BIGINT AS message_id, source_file, entry_index
+  FROM readings
+  UNION ALL
+  SELECT patient_id,
+         CASE obs_code WHEN '39156-5' THEN 'bmi' WHEN '8480-6' THEN 'systolic_bp' WHEN '8462-4' THEN 'diastolic_bp'
+                       WHEN '4548-4' THEN 'hba1c' WHEN '2339-0' THEN 'glucose' END,
+         value, effective_date, true, message_id, NULL, NULL
+  FROM feed_current
+  WHERE coalesce(status, '') <> 'entered-in-error' AND obs_code IN ('39156-5', '8480-6', '8462-4', '4548-4', '2339-0')
+), best AS (
+  SELECT patient_id, metric,
+         first(value ORDER BY effective_date IS NULL DESC, effective_date DESC, from_feed DESC, message_id DESC NULLS LAST,
+                              source_file DESC NULLS LAST, entry_index DESC NULLS LAST) FILTER (WHERE value IS NOT NULL) AS value
+  FROM candidates GROUP BY patient_id, metric
+),
+{_metric_pivot("best")},
+{_FINAL_CTES}
+SELECT * FROM patient_dataset
+"""

@@ -272,3 +272,92 @@ COHORT_SQL = {
     "cohort_top_cities": COHORT_TOP_CITIES_SQL,
     "bmi_systolic_points": BMI_SYSTOLIC_POINTS_SQL,
 }
+
+
+def _histogram(source: str, group: str, extra_keys: str) -> str:
+    """Twenty equal bins per `group` (or overall) over non-NULL ages of `source`, counted per `extra_keys`."""
+    by = f"{group}, " if group else ""
+    join = f"USING ({group})" if group else "ON true"
+    keys = f"{extra_keys}, " if extra_keys else ""
+    return f"""
+bounds AS (
+  SELECT {by}CAST(CASE WHEN min(age) = max(age) THEN min(age) - 0.5 ELSE min(age) END AS DOUBLE) AS lo,
+         CAST(CASE WHEN min(age) = max(age) THEN max(age) + 0.5 ELSE max(age) END AS DOUBLE) AS hi
+  FROM {source} WHERE age IS NOT NULL {"GROUP BY " + group if group else "HAVING COUNT(age) > 0"}
+), guessed AS (
+  SELECT s.*, b.lo, b.hi, (b.hi - b.lo) / 20 AS w,
+         CAST(floor((s.age - b.lo) / ((b.hi - b.lo) / 20)) AS BIGINT) + 1 AS g
+  FROM {source} s JOIN bounds b {join} WHERE s.age IS NOT NULL
+), binned AS (
+  SELECT *, least(greatest(CASE WHEN age < lo + (g - 1) * w THEN g - 1 WHEN age >= lo + g * w THEN g + 1 ELSE g END,
+                           1), 20) AS bin
+  FROM guessed
+), counted AS (
+  SELECT {by}{keys}bin, lo, hi, COUNT(*) AS nb_patients FROM binned GROUP BY {by}{keys}bin, lo, hi
+)"""
+
+
+AGE_HISTOGRAM_SQL = f"""
+WITH {_histogram("patient_dataset", "", "")}
+SELECT CAST(k.bin AS BIGINT) AS bin, b.lo + (k.bin - 1) * ((b.hi - b.lo) / 20) AS bin_start,
+       b.lo + k.bin * ((b.hi - b.lo) / 20) AS bin_end, CAST(coalesce(c.nb_patients, 0) AS BIGINT) AS nb_patients
+FROM bounds b CROSS JOIN range(1, 21) AS k(bin) LEFT JOIN counted c ON c.bin = k.bin
+ORDER BY k.bin
+"""
+
+AGE_HISTOGRAM_BY_GENDER_SQL = f"""
+WITH {_histogram("patient_dataset", "", "gender")}
+SELECT CAST(bin AS BIGINT) AS bin, gender, lo + (bin - 1) * ((hi - lo) / 20) AS bin_start,
+       lo + bin * ((hi - lo) / 20) AS bin_end, nb_patients
+FROM counted
+"""
+
+CITY_RISK_GAP_SQL = """
+WITH grouped AS (
+  SELECT city, COUNT(*) AS nb_patients, SUM(CASE WHEN risk_category = 'élevé' THEN 1 ELSE 0 END) AS r
+  FROM patient_dataset GROUP BY city
+), overall AS (
+  SELECT CAST(SUM(r) AS DOUBLE) * 100.0 / CAST(SUM(nb_patients) AS DOUBLE) AS overall_pct FROM grouped
+)
+SELECT city, nb_patients, CAST(r AS DOUBLE) * 100.0 / CAST(nb_patients AS DOUBLE) AS rate_pct, overall_pct,
+       CAST(r AS DOUBLE) * 100.0 / CAST(nb_patients AS DOUBLE) - overall_pct AS gap_points
+FROM grouped CROSS JOIN overall WHERE nb_patients >= 10
+"""
+
+REPORT_SQL.update({
+    "age_histogram": AGE_HISTOGRAM_SQL,
+    "age_histogram_by_gender": AGE_HISTOGRAM_BY_GENDER_SQL,
+    "city_risk_gap": CITY_RISK_GAP_SQL,
+})
+
+COHORT_AGE_HISTOGRAMS_SQL = f"""
+WITH {_MEMBERS}, {_histogram("members", "cohort_id", "gender").strip()}
+SELECT cohort_id, CAST(bin AS BIGINT) AS bin, gender, lo + (bin - 1) * ((hi - lo) / 20) AS bin_start,
+       lo + bin * ((hi - lo) / 20) AS bin_end, nb_patients
+FROM counted
+"""
+
+DASHBOARD_PANELS_SQL = f"""
+WITH {_MEMBERS.replace("JOIN cohort_definitions c", "JOIN (SELECT * FROM cohort_definitions WHERE cohort_id = (SELECT min(cohort_id) FROM cohort_definitions)) c")},
+{_histogram("members", "cohort_id", "gender").strip()},
+kpi AS (
+  SELECT COUNT(*) AS n, SUM(CASE WHEN diabetes THEN 1 ELSE 0 END) AS d, SUM(CASE WHEN hypertension THEN 1 ELSE 0 END) AS h,
+         {_mean("risk_score", 1)} AS s
+  FROM members
+)
+SELECT 'kpi' AS panel, 'nb_patients' AS item, CAST(n AS DOUBLE) AS value FROM kpi
+UNION ALL SELECT 'kpi', 'prevalence_diabete_pct', {_pct("d", "n")} FROM kpi
+UNION ALL SELECT 'kpi', 'prevalence_hta_pct', {_pct("h", "n")} FROM kpi
+UNION ALL SELECT 'kpi', 'score_moyen', s FROM kpi
+UNION ALL SELECT 'risk', k.c, CAST(COUNT(m.cohort_id) AS DOUBLE)
+  FROM (VALUES ('faible'), ('modéré'), ('élevé')) AS k(c) LEFT JOIN members m ON m.risk_category = k.c GROUP BY k.c
+UNION ALL SELECT 'city', city, CAST(nb AS DOUBLE) FROM (
+  SELECT city, COUNT(*) AS nb, row_number() OVER (ORDER BY COUNT(*) DESC, city ASC) AS rk
+  FROM members WHERE city IS NOT NULL GROUP BY city) WHERE rk <= 10
+UNION ALL SELECT 'age', CAST(bin AS VARCHAR) || '|' || coalesce(gender, 'null'), CAST(nb_patients AS DOUBLE) FROM counted
+"""
+
+COHORT_SQL.update({
+    "cohort_age_histograms": COHORT_AGE_HISTOGRAMS_SQL,
+    "dashboard_panels": DASHBOARD_PANELS_SQL,
+})

@@ -43,8 +43,10 @@ ORDERED = {"diabetes_by_age_band", "risk_distribution", "high_risk_cities", "hig
 
 def _report_job(name):
     from cohortflow.operators import scoring
+    from cohortflow.operators import profiles
     special = {"risk_points": scoring.risk_points, "age_band": reports.age_band_rows,
-               "age_band_right_closed": reports.age_group_rows}
+               "age_band_right_closed": reports.age_group_rows, "age_histogram": profiles.age_histogram,
+               "age_histogram_by_gender": profiles.age_histogram_by_gender}
     return special.get(name) or getattr(reports, name)
 
 
@@ -72,7 +74,10 @@ def test_cohort_panels_equal_sql(spark, folder, written_dataset, name):
            "cohort_kpis": lambda: cohorts.cohort_kpis(members, defs),
            "cohort_risk_shares": lambda: cohorts.cohort_risk_shares(members, defs),
            "cohort_top_cities": lambda: cohorts.cohort_top_cities(members),
-           "bmi_systolic_points": lambda: cohorts.bmi_systolic_points(members)}[name]
+           "bmi_systolic_points": lambda: cohorts.bmi_systolic_points(members),
+           "cohort_age_histograms": lambda: cohorts.cohort_age_histograms(members, defs),
+           "dashboard_panels": lambda: cohorts.dashboard_panels(
+               ds, defs, defs.agg({"cohort_id": "min"}).first()[0])}[name]
     got = job()
     assert got.columns == cols
     assert_same_rows(got.collect(), want, cols)
@@ -104,14 +109,16 @@ def test_dataset_equals_sql(spark, folder, written_dataset):
 
 BUILD_JOBS = ["fhir_patients", "patient_age", "chronic_flags", "latest_observations", "latest_observations_pivot",
               "patients_with_flags", "patients_with_metrics", "resource_counts", "bundle_ingest", "orphan_resources",
-              "metric_unit_audit", "flags_by_vocabulary", "latest_by_metric_vocabulary", "pseudonymized_export"]
+              "metric_unit_audit", "flags_by_vocabulary", "latest_by_metric_vocabulary", "pseudonymized_export",
+              "bundle_validation", "patient_dataset_with_feed"]
 
 
 @pytest.mark.parametrize("name", BUILD_JOBS)
 def test_build_jobs_equal_sql(spark, folder, name):
     from cohortflow.operators import dataset_sql
     from cohortflow.plans import jobs
-    views = {t: os.path.join(folder, f"{t}.parquet") for t in ("bundle_files", "flag_keywords", "metric_codes")}
+    views = {t: os.path.join(folder, f"{t}.parquet")
+             for t in ("bundle_files", "flag_keywords", "metric_codes", "observation_messages")}
     want, cols = _duck(getattr(dataset_sql, name.upper() + "_SQL"), views)
     got = getattr(jobs, name)(spark, folder)
     assert got.columns == cols
