@@ -27,7 +27,7 @@ from cohortflow.operators import features, flatten
 from cohortflow.operators.scoring import with_risk_score
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles
-from cohortflow.streaming.versions import VersionedTable
+from cohortflow.streaming.versions import BucketedTable
 
 BatchHook = Callable[[SparkSession, int, str], None]
 BROADCAST_ID_LIMIT = 5_000_000
@@ -161,8 +161,8 @@ def dataset_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
     that patient's flags, metrics and score on all their rows.
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
-        dataset_table = VersionedTable(spark, f"{root}/dataset", S.PATIENT_DATASET)
-        feature_table = VersionedTable(spark, f"{root}/features", FEATURES)
+        dataset_table = BucketedTable(spark, f"{root}/dataset", S.PATIENT_DATASET, ["patient_id"])
+        feature_table = BucketedTable(spark, f"{root}/features", FEATURES, ["patient_id"])
         new = read_stream_staged(spark, root, as_of).filter(F.col("batch_id") == F.lit(batch_id))
         patients = flatten.table_from_flat(new, "patients").select(*features.DATASET_PATIENT_COLUMNS)
         batch_rows = _batch_features(flatten.table_from_flat(new, "conditions"),
@@ -170,33 +170,31 @@ def dataset_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
         touched = batch_rows.select(F.col("patient_id").alias("tid")).unionByName(
             patients.select(F.col("patient_id").alias("tid"))).distinct()
         n = touched.count()
-        prev_features = feature_table.read(feature_table.last_committed(before=batch_id))
-        prev_dataset = dataset_table.read(dataset_table.last_committed(before=batch_id))
-        if n == 0:
-            feature_table.write(prev_features, batch_id)
-            dataset_table.write(prev_dataset, batch_id)
-        else:
-            merged = _merge_features(batch_rows.unionByName(
-                _ids_filter(prev_features, "patient_id", touched, n, "left_semi")))
-            feature_table.write(_ids_filter(prev_features, "patient_id", touched, n, "left_anti").unionByName(merged),
-                                batch_id)
-            rows = _ids_filter(prev_dataset, "patient_id", touched, n, "left_semi").select(
-                *features.DATASET_PATIENT_COLUMNS).unionByName(patients)
-            scored = rows.join(merged, "patient_id", "left").select(
-                *features.DATASET_PATIENT_COLUMNS,
-                *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS],
-                *[F.col(m).getField("value").alias(m) for m in V.METRIC_COLUMNS],
-            )
-            rebuilt = with_risk_score(scored)
-            kept = _ids_filter(prev_dataset, "patient_id", touched, n, "left_anti")
-            dataset_table.write(kept.unionByName(rebuilt), batch_id)
+        buckets = [r["b"] for r in touched.select(dataset_table.bucket_of(F.col("tid")).alias("b")).distinct().collect()]
+        prev_f_version = feature_table.last_committed(before=batch_id)
+        prev_d_version = dataset_table.last_committed(before=batch_id)
+        prev_features = feature_table.read(prev_f_version, buckets)
+        prev_dataset = dataset_table.read(prev_d_version, buckets)
+        merged = _merge_features(batch_rows.unionByName(
+            _ids_filter(prev_features, "patient_id", touched, n, "left_semi")))
+        feature_table.write(_ids_filter(prev_features, "patient_id", touched, n, "left_anti").unionByName(merged),
+                            batch_id, buckets, prev_f_version)
+        rows = _ids_filter(prev_dataset, "patient_id", touched, n, "left_semi").select(
+            *features.DATASET_PATIENT_COLUMNS).unionByName(patients)
+        scored = rows.join(merged, "patient_id", "left").select(
+            *features.DATASET_PATIENT_COLUMNS,
+            *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS],
+            *[F.col(m).getField("value").alias(m) for m in V.METRIC_COLUMNS],
+        )
+        kept = _ids_filter(prev_dataset, "patient_id", touched, n, "left_anti")
+        dataset_table.write(kept.unionByName(with_risk_score(scored)), batch_id, buckets, prev_d_version)
         if dataset_table.read(batch_id).isEmpty():
             raise ValueError("no Patient resource found in the files ingested so far")
     return hook
 
 
 def read_stream_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/dataset", S.PATIENT_DATASET).read()
+    return BucketedTable(spark, f"{root}/dataset", S.PATIENT_DATASET, ["patient_id"]).read()
 
 
 # ---------------------------------------------------------------- patient master, latest export wins
@@ -209,15 +207,17 @@ def master_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
     gives the same table.
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
-        table = VersionedTable(spark, f"{root}/master", S.PATIENT_MASTER)
+        table = BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"])
         staged = read_stream_staged(spark, root, as_of).filter(F.col("batch_id") == F.lit(batch_id))
         patients = flatten.table_from_flat(staged, "patients", extra=("modified_at",)).withColumnRenamed(
             "modified_at", "last_modified_at")
         valid = F.col("patient_id").isNotNull() & (F.col("patient_id") != F.lit(""))
         fresh = patients.filter(valid).select(*S.column_names(S.PATIENTS), F.lit(1).cast("bigint").alias("n_versions"),
                                               "last_modified_at")
-        prev = table.read(table.last_committed(before=batch_id))
-        table.write(merge_master(prev.unionByName(fresh)), batch_id)
+        buckets = [r["b"] for r in fresh.select(table.bucket_of().alias("b")).distinct().collect()]
+        previous = table.last_committed(before=batch_id)
+        prev = table.read(previous, buckets)
+        table.write(merge_master(prev.unionByName(fresh)), batch_id, buckets, previous)
     return hook
 
 
@@ -233,4 +233,4 @@ def merge_master(rows: DataFrame) -> DataFrame:
 
 
 def read_stream_master(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/master", S.PATIENT_MASTER).read()
+    return BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"]).read()

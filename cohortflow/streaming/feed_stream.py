@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
 from cohortflow.operators import feed
-from cohortflow.streaming.versions import VersionedTable
+from cohortflow.streaming.versions import BucketedTable
 
 KEY_BUCKETS = 64
 # Largest set of recomputed keys broadcast per micro-batch; past it, a shuffle join is used.
@@ -94,7 +94,7 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
     best and the new readings) unless the previous best itself was changed or
     withdrawn, in which case the key is recomputed from its log bucket.
     """
-    table = VersionedTable(spark, f"{root}/latest", _LATEST_SCHEMA)
+    table = BucketedTable(spark, f"{root}/latest", _LATEST_SCHEMA, ["patient_id", "metric"], buckets)
     log_dir = f"{root}/log"
     cur = changed.select("resource_id", "cur.*", "keys", "first_msg").withColumn(
         "change", F.col("first_msg") < F.col("message_id"))
@@ -114,7 +114,10 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
 
     log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
     batch = log.filter(F.col("batch_id") == F.lit(batch_id))
-    prev = table.read(table.last_committed(before=batch_id))
+    # Only the key buckets this batch touches are read and rewritten; the log uses the same buckets.
+    touched_buckets = [r["kb"] for r in batch.select("kb").distinct().collect()]
+    previous = table.last_committed(before=batch_id)
+    prev = table.read(previous, touched_buckets)
     keys = ["patient_id", "metric"]
     usable = ~F.col("tombstone") & F.coalesce(F.col("status") != F.lit(feed.ENTERED_IN_ERROR), F.lit(True))
     has_value = F.col("value").isNotNull()
@@ -160,7 +163,8 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
                          F.col("b.message_id").alias("message_id"), F.col("b.resource_id").alias("resource_id"))
 
     untouched = prev.join(new_best.select(*keys), keys, "left_anti")
-    table.write(untouched.unionByName(flat(incremental)).unionByName(flat(recomputed)), batch_id)
+    table.write(untouched.unionByName(flat(incremental)).unionByName(flat(recomputed)), batch_id,
+                touched_buckets, previous)
 
 
 def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir: str,
@@ -190,7 +194,7 @@ def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir:
     return writer.start()
 
 
-def read_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+def read_latest_metrics(spark: SparkSession, root: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """The latest committed per-(patient_id, metric) table."""
-    table = VersionedTable(spark, f"{root}/latest", _LATEST_SCHEMA)
+    table = BucketedTable(spark, f"{root}/latest", _LATEST_SCHEMA, ["patient_id", "metric"], buckets)
     return table.read().select(*S.column_names(S.FEED_LATEST))

@@ -1,47 +1,96 @@
-"""Versioned tables for micro-batch upserts without a transactional table format.
+"""Keyed tables for micro-batch upserts without a transactional table format.
 
-Version N of a table is written under `<root>/v=N`; after the write succeeds a
-one-row commit record is written under `<root>/_commits/v=N`. Readers take the
-highest committed version. A micro-batch that is re-run after a failure
-rewrites the same version number, so its effect is applied exactly once.
-Old versions are left in place for the owner to remove.
+A table is split into hash buckets of its key. Each micro-batch rewrites only
+the buckets it touches as version N, records in a small manifest which
+version holds every bucket, and then writes a commit record. Readers take the
+highest committed manifest. A micro-batch re-run after a failure rewrites the
+same version number, so its effect is applied exactly once. Old versions are
+left in place for the owner to remove.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+def _last_commit(spark: SparkSession, root: str, before: int | None) -> int | None:
+    try:
+        commits = spark.read.schema("version bigint").json(f"{root}/_commits")
+    except AnalysisException:
+        return None
+    if before is not None:
+        commits = commits.filter(F.col("version") < F.lit(before))
+    return commits.agg(F.max("version")).first()[0]
+
+
+def _write_commit(spark: SparkSession, root: str, version: int) -> None:
+    record = spark.createDataFrame([(version,)], "version bigint")
+    record.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/v={version}")
+
+
+class BucketedTable:
+    """A keyed table split into hash buckets, where a micro-batch rewrites only the buckets it touches.
+
+    Bucket b of version N lives under `<root>/v=N/kb=b`. A manifest written
+    with each version (`<root>/_manifests/v=N`, one row per non-empty bucket:
+    bucket and the version that last wrote it) says where every bucket's
+    current rows are; a commit record then makes version N visible. Readers
+    take the highest committed manifest. Re-running a micro-batch rewrites the
+    same version's buckets and manifest, so its effect is applied once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+
+    def bucket_of(self, *cols: Column) -> Column:
+        """Bucket number of key columns (default: the table's keys)."""
+        parts = cols or [F.col(k) for k in self.keys]
+        return F.pmod(F.xxhash64(*parts), F.lit(self.buckets)).cast("int")
 
     def last_committed(self, before: int | None = None) -> int | None:
         """Highest committed version (below `before` when given), or None."""
-        try:
-            commits = self.spark.read.schema("version bigint").json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-        if before is not None:
-            commits = commits.filter(F.col("version") < F.lit(before))
-        return commits.agg(F.max("version")).first()[0]
+        return _last_commit(self.spark, self.root, before)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Rows of `version` (default: the latest committed); empty when nothing is committed."""
+    def _manifest(self, version: int | None) -> dict[int, int]:
         if version is None:
-            version = self.last_committed()
+            return {}
+        rows = self.spark.read.schema("bucket int, version bigint").json(f"{self.root}/_manifests/v={version}").collect()
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of `version` (default: latest committed), optionally only of some buckets."""
         if version is None:
+            version = self.last_committed()
+        manifest = self._manifest(version)
+        wanted = manifest if buckets is None else {b: v for b, v in manifest.items() if b in set(buckets)}
+        if not wanted:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write `df` as `version` (replacing a partial earlier attempt), then commit it."""
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/v={version}")
-        record = self.spark.createDataFrame([(version,)], "version bigint")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
+        paths = [f"{self.root}/v={v}/kb={b}" for b, v in sorted(wanted.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, rows: DataFrame, version: int, touched: list[int], previous: int | None) -> None:
+        """Make `rows` the whole content of the `touched` buckets in `version`; other buckets carry over."""
+        out = f"{self.root}/v={version}"
+        data = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            "kb", self.bucket_of())
+        data.write.mode("overwrite").partitionBy("kb").parquet(out)
+        written = set()
+        try:
+            for path in self.spark.read.parquet(out).inputFiles():
+                part = [p for p in path.split("/") if p.startswith("kb=")]
+                if part:
+                    written.add(int(part[-1][3:]))
+        except AnalysisException:
+            written = set()
+        manifest = {b: v for b, v in self._manifest(previous).items() if b not in set(touched)}
+        manifest.update({b: version for b in written})
+        records = self.spark.createDataFrame([(b, v) for b, v in sorted(manifest.items())], "bucket int, version bigint")
+        records.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifests/v={version}")
+        _write_commit(self.spark, self.root, version)

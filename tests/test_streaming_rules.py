@@ -69,17 +69,17 @@ def test_upsert_survives_a_failure_between_write_and_commit(spark, tmp_path, mon
     from cohortflow.streaming import versions
 
     landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
-    original = versions.VersionedTable.write
+    original = versions.BucketedTable.write
     state = {"failed": False}
 
-    def write_then_fail_once(self, df, version):
+    def write_then_fail_once(self, rows, version, touched, previous):
         if version == 1 and not state["failed"]:
-            df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+            rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
             state["failed"] = True
-            raise RuntimeError("made-up crash before the commit record")
-        return original(self, df, version)
+            raise RuntimeError("made-up crash before the manifest and commit record")
+        return original(self, rows, version, touched, previous)
 
-    monkeypatch.setattr(versions.VersionedTable, "write", write_then_fail_once)
+    monkeypatch.setattr(versions.BucketedTable, "write", write_then_fail_once)
     for i, rows in enumerate(BATCHES):
         spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{landing}/b{i}")
         for _ in range(2):
@@ -114,16 +114,17 @@ def test_incremental_dataset_follows_new_files_and_recovers(spark, tmp_path, mon
          (landed("orphan.json"), t, bundle(condition("Patient/nobody", "Type 2 diabetes mellitus")))],
     ]
     landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
-    original = versions.VersionedTable.write
+    original = versions.BucketedTable.write
     state = {"failed": False}
 
-    def fail_once(self, df, version):
+    def fail_once(self, rows, version, touched, previous):
         if version == 2 and not state["failed"]:
+            original(self, rows, version, touched, previous)
             state["failed"] = True
-            raise RuntimeError("made-up crash before the dataset version is written")
-        return original(self, df, version)
+            raise RuntimeError("made-up crash after a version is written, before the batch completes")
+        return original(self, rows, version, touched, previous)
 
-    monkeypatch.setattr(versions.VersionedTable, "write", fail_once)
+    monkeypatch.setattr(versions.BucketedTable, "write", fail_once)
     for i, rows in enumerate(arrivals):
         spark.createDataFrame(rows, S.BUNDLE_FILES).write.parquet(f"{landing}/b{i}")
         for _ in range(2):
