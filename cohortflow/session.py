@@ -22,17 +22,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Root of this package's working data: `<spark.checkpoint.dir>/cohortflow`."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Root of this package's working data: `<checkpoint folder>/cohortflow`.
+
+    The checkpoint folder is `spark.checkpoint.dir`, or the folder already
+    registered with the SparkContext. In local mode without either, a fresh
+    local folder is made once per application and registered (the setting
+    itself cannot change once the session runs).
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="cohortflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/") + "/" + _APP_SUBDIR
 
 
