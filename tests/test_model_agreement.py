@@ -105,3 +105,72 @@ def test_orphan_counts_match_model(spark, folder, model):
                 want[(table, row["patient_id"])] = want.get((table, row["patient_id"]), 0) + 1
     got = {(r["resource_table"], r["patient_id"]): r["n_rows"] for r in jobs.orphan_resources(spark, folder).collect()}
     assert got == want
+
+
+def _no_nan(value):
+    """JSON value with NaN replaced by None, so that equal documents compare equal."""
+    if isinstance(value, float) and value != value:
+        return None
+    if isinstance(value, dict):
+        return {k: _no_nan(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [_no_nan(v) for v in value]
+    return value
+
+
+def test_resources_by_type_match_model(spark, folder):
+    import json
+    files = M.read_rows(os.path.join(folder, "bundle_files.parquet"))
+    want = {(s, i): r for s, i, r in M.entries(files) if r.get("resourceType") in M.TYPES}
+    got = bundles.resources_by_type(tables.bundle_files(spark, folder)).collect()
+    assert len(got) == len(want)
+    for row in got:
+        resource = want[(row["source_file"], row["entry_index"])]
+        assert row["resource_type"] == resource["resourceType"]
+        assert row["resource_id"] == resource.get("id")
+        assert _no_nan(json.loads(row["resource_json"])) == _no_nan(resource)
+
+
+def test_metric_observations_match_model(spark, staged, model):
+    obs = ingest.read_resource_table(spark, staged, "observations")
+    cols = ["patient_id", "obs_code", "metric", "value", "effective_date", "source_file", "entry_index"]
+    assert_same_rows(features.metric_observations(obs).collect(), M.metric_readings(model["observations"]), cols)
+
+
+def test_bundle_scan_matches_python(spark, folder):
+    import json
+    want = {}
+    for f in M.read_rows(os.path.join(folder, "bundle_files.parquet")):
+        if not M.ACCEPTED.match(f["path"]):
+            continue
+        doc = json.loads(f["content"])
+        is_bundle = isinstance(doc, dict) and doc.get("resourceType") == "Bundle"
+        entry = doc.get("entry") if isinstance(doc, dict) else None
+        want[f["path"]] = (doc.get("type") if is_bundle else None, len(entry) if isinstance(entry, list) else 0)
+    got = {r["path"]: (r["bundle_type"], r["entry_count"]) for r in bundles.bundle_scan(tables.bundle_files(spark, folder)).collect()}
+    assert got == want
+
+
+def test_high_risk_profile_matches_python(spark, staged, model):
+    import math
+    import statistics
+    from collections import Counter
+    from cohortflow.operators import profiles, reports
+    rows = [r for r in M.patient_dataset(model) if r["risk_category"] == "élevé"]
+    got = {r["column_name"]: r for r in profiles.high_risk_profile(
+        reports.high_risk_cohort(ingest.dataset_from_staged(spark, staged))).collect()}
+    for column in ("age", "bmi", "systolic_bp", "hba1c"):
+        xs = sorted(float(r[column]) for r in rows if r[column] is not None)
+        row = got[column]
+        assert row["count"] == len(xs) and row["top"] is None
+        if xs:
+            h = (len(xs) - 1) * 0.5
+            median = xs[math.floor(h)] + (h - math.floor(h)) * (xs[math.ceil(h)] - xs[math.floor(h)])
+            assert row["mean"] == pytest.approx(statistics.fmean(xs)) and row["q50"] == pytest.approx(median)
+    for column in ("gender", "city"):
+        counts = Counter(r[column] for r in rows if r[column] is not None)
+        row = got[column]
+        assert (row["count"], row["unique"]) == (sum(counts.values()), len(counts))
+        if counts:
+            top = min(counts, key=lambda v: (-counts[v], v))
+            assert (row["top"], row["freq"]) == (top, counts[top])
