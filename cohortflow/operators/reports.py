@@ -4,7 +4,8 @@ Every report counts dataset rows (a repeated Patient counts each time). Rates
 are exact half-up percents (17 of 80 is 21.3). Reports over a fixed list of
 labels (risk classes, age groups) are one global aggregate of conditional
 counts unnested with `stack`, so empty labels appear without any join and no
-row is shuffled.
+row is shuffled. Shares of the whole dataset take its totals as numbers from
+one global aggregate, never from a window over all groups.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def _stack(labels: Sequence[str], label_col: str, value_cols: Sequence[Sequence[
     return F.stack(*args).alias(label_col, *names)
 
 
+def _dataset_totals(dataset: DataFrame) -> tuple[int, int]:
+    """All rows and high-risk rows of the dataset, as two numbers from one global aggregate."""
+    row = dataset.agg(F.count(F.lit(1)).alias("n"), count_true(_high()).alias("h")).first()
+    return int(row["n"]), int(row["h"])
+
+
 # ---------------------------------------------------------------- row-level bandings
 
 def age_band_rows(dataset: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def risk_distribution(dataset: DataFrame) -> DataFrame:
         mean_half_up(F.col("age"), 1).alias("age_moyen"),
         mean_half_up(F.col("bmi"), 1).alias("imc_moyen"),
     )
-    total = F.sum("nb_patients").over(Window.partitionBy())
+    total = F.lit(_dataset_totals(dataset)[0])
     return grouped.select(
         "risk_category", "nb_patients",
         pct_half_up(F.col("nb_patients"), total).alias("part_pct"),
@@ -182,11 +189,10 @@ def prevalence_by_age_group(dataset: DataFrame) -> DataFrame:
 
 def gender_counts(dataset: DataFrame) -> DataFrame:
     """Rows per non-NULL gender, largest first, with the size of the whole dataset on each row."""
-    grouped = dataset.groupBy("gender").agg(F.count(F.lit(1)).alias("nb_patients"))
-    total = F.sum("nb_patients").over(Window.partitionBy())
+    total = F.lit(_dataset_totals(dataset)[0]).cast("bigint")
+    grouped = dataset.filter(F.col("gender").isNotNull()).groupBy("gender").agg(F.count(F.lit(1)).alias("nb_patients"))
     return (
-        grouped.select("gender", "nb_patients", total.cast("bigint").alias("cohort_size"))
-        .filter(F.col("gender").isNotNull())
+        grouped.select("gender", "nb_patients", total.alias("cohort_size"))
         .orderBy(F.col("nb_patients").desc(), F.col("gender").asc())
     )
 
@@ -216,7 +222,7 @@ def high_risk_share(dataset: DataFrame) -> DataFrame:
 def risk_score_distribution(dataset: DataFrame) -> DataFrame:
     """Rows per risk_score value present, with their percent of all rows."""
     grouped = dataset.groupBy("risk_score").agg(F.count(F.lit(1)).alias("nb_patients"))
-    total = F.sum("nb_patients").over(Window.partitionBy())
+    total = F.lit(_dataset_totals(dataset)[0])
     return grouped.select("risk_score", "nb_patients",
                           pct_half_up(F.col("nb_patients"), total).alias("part_pct")).orderBy("risk_score")
 
@@ -274,9 +280,9 @@ def subgroup_vs_population(dataset: DataFrame, metrics: Sequence[str] = ("age",
 
 def city_risk_gap(dataset: DataFrame, min_rows: int = 10) -> DataFrame:
     """Per city with at least `min_rows` rows: high-risk percent, overall percent and the gap; unrounded."""
+    n, high = _dataset_totals(dataset)
     grouped = dataset.groupBy("city").agg(F.count(F.lit(1)).alias("nb_patients"), count_true(_high()).alias("_r"))
-    everyone = Window.partitionBy()
-    overall = pct(F.sum("_r").over(everyone), F.sum("nb_patients").over(everyone))
+    overall = pct(F.lit(high), F.lit(n))
     with_overall = grouped.select("city", "nb_patients", pct(F.col("_r"), F.col("nb_patients")).alias("rate_pct"),
                                   overall.alias("overall_pct"))
     return with_overall.filter(F.col("nb_patients") >= F.lit(min_rows)).withColumn(
