@@ -98,6 +98,7 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
     log_dir = f"{root}/log"
     cur = changed.select("resource_id", "cur.*", "keys", "first_msg").withColumn(
         "change", F.col("first_msg") < F.col("message_id"))
+    _upsert_current(spark, cur, batch_id, root)
     current = cur.filter(F.col("metric").isNotNull()).select(
         "patient_id", "metric", "resource_id", "message_id", "value", "effective_date", "status",
         F.lit(False).alias("tombstone"), "change")
@@ -167,6 +168,25 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
                 touched_buckets, previous)
 
 
+def _upsert_current(spark: SparkSession, cur: DataFrame, batch_id: int, root: str) -> None:
+    """Upsert the current version of every resource touched by the batch into the table keyed by resource id.
+
+    The streaming state already holds each resource's greatest message_id, so
+    a touched resource's row is simply replaced.
+    """
+    table = BucketedTable(spark, f"{root}/current", S.FEED_READINGS, ["resource_id"])
+    rows = cur.select(*S.column_names(S.FEED_READINGS))
+    touched = [r["b"] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
+    previous = table.last_committed(before=batch_id)
+    kept = table.read(previous, touched).join(rows.select("resource_id"), "resource_id", "left_anti")
+    table.write(kept.unionByName(rows), batch_id, touched, previous)
+
+
+def read_feed_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every observation resource, as kept by the latest-metric stream."""
+    return BucketedTable(spark, f"{root}/current", S.FEED_READINGS, ["resource_id"]).read()
+
+
 def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir: str,
                                 codes: Mapping[str, str] = V.METRIC_CODES, buckets: int = KEY_BUCKETS,
                                 available_now: bool = True) -> StreamingQuery:
@@ -175,15 +195,17 @@ def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir:
     Versions of a reading are resolved with a streaming aggregate keyed by
     resource id (state kept in the checkpoint): only resources touched by a
     micro-batch are emitted, with their current version and the keys they were
-    ever filed under. The per-key table is then upserted by `_upsert_latest`.
+    ever filed under. Those versions are upserted into the current-version
+    table keyed by resource id (`read_feed_current`), and the per-key table is
+    upserted by `_upsert_latest`.
     """
     spark = messages.sparkSession
     readings = feed.feed_readings(messages).filter(F.col("resource_id").isNotNull())
     mapping = F.create_map(*[F.lit(x) for kv in codes.items() for x in kv])
     keyed = readings.withColumn("metric", F.try_element_at(mapping, F.col("obs_code")))
+    reading_cols = [c for c in S.column_names(S.FEED_READINGS) if c != "resource_id"]
     per_resource = keyed.groupBy("resource_id").agg(
-        F.max_by(F.struct("message_id", "patient_id", "metric", "value", "effective_date", "status"),
-                 "message_id").alias("cur"),
+        F.max_by(F.struct(*reading_cols, "metric"), "message_id").alias("cur"),
         F.collect_set(F.struct("patient_id", "metric")).alias("keys"),
         F.min("message_id").alias("first_msg"),
     )

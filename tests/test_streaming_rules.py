@@ -51,6 +51,8 @@ def test_latest_metrics_stream_handles_corrections_and_restarts(spark, tmp_path)
     assert_same_rows(got, want, S.column_names(S.FEED_LATEST))
     values = {(r["patient_id"], r["metric"]): r["value"] for r in got}
     assert values == {("p", "bmi"): 25.0, ("p", "hba1c"): 6.1, ("q", "systolic_bp"): 133.0}
+    current = feed_stream.read_feed_current(spark, root).collect()
+    assert_same_rows(current, feed.current_versions(feed.feed_readings(every)).collect(), S.column_names(S.FEED_READINGS))
 
 
 def test_feed_ingest_drops_replays_across_restarts(spark, tmp_path):
