@@ -274,3 +274,16 @@ def test_feed_quality_matches_python(spark, folder):
         assert (row["n_messages"], row["n_replays"]) == (rows[sender], rows[sender] - distinct)
         for name in ("n_without_resource", "n_corrections", "n_entered_in_error", "n_undated", "n_late"):
             assert row[name] == w[name], (sender, name)
+
+
+def test_approximate_profile_option(ds, model_rows):
+    got = {r["column_name"]: r for r in profiles.clinical_summary(ds, approx=True).collect()}
+    for column, row in got.items():
+        xs = sorted(r[column] for r in model_rows if r[column] is not None)
+        assert row["count"] == len(xs)
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            if not xs:
+                assert q is None
+                continue
+            ranks = [i + 1 for i, x in enumerate(xs) if x == q]
+            assert ranks and min(abs(k - p * len(xs)) for k in ranks) <= 0.01 * len(xs) + 1
