@@ -20,7 +20,7 @@ from cohortflow.llm.text import WHITESPACE, strip, whole_text
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Statistic: least interquartile spread taken for a group.
-RULES = {"symbols_per_char": 0.02, "duplicate_line_share": 0.1, "repeated_word_share": 0.08, "mean_word_chars": 1.0}
+RULES = {"symbols_per_char": 0.02, "duplicate_lines_per_word": 0.03, "repeated_word_share": 0.15, "mean_word_chars": 1.0}
 FENCE = 3.0
 ACCURACY = 1000
 GROUP = ("lang", "source")
@@ -66,7 +66,7 @@ def _statistics(measured: DataFrame) -> dict:
     words = F.greatest(F.col("n_words"), F.lit(1))
     return {
         "symbols_per_char": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "duplicate_line_share": F.col("n_dup_lines") / words,
+        "duplicate_lines_per_word": F.col("n_dup_lines") / words,
         "repeated_word_share": F.col("n_repeat_words") / words,
         "mean_word_chars": F.col("word_chars") / words,
     }

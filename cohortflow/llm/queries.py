@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import session
-from cohortflow.llm import fingerprints, license_scan, line_dedup, packing, pieces, quality_model, quality_rules, toxicity
+from cohortflow.llm import fingerprints, license_scan, line_dedup, near_duplicates, packing, pieces, quality_model, quality_rules, toxicity
 from cohortflow.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     decoded = pieces.decode(encoded.withColumn("kept_ids", F.col("ids")), model)
     return decoded.select("doc_id", F.size("kept_ids").cast("long").alias("n_ids"), F.col("kept_ids").alias("ids"),
                           "text_sha256", (F.sha2("text", 256) == F.col("text_sha256")).alias("exact"))
+
+
+def near_duplicates_joined(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near duplicates of each document, and how many documents it is linked with."""
+    return near_duplicates.near_duplicate_classes(_table(spark, base_dir, "documents")).drop("version")

@@ -24,7 +24,7 @@ from cohortflow.llm.labels import held_out, training_sample
 
 BITS = 20
 TRAINING_ROWS = 20_000
-ALPHA, BETA, L1, L2, EPOCHS = 0.1, 1.0, 1.0, 1.0, 3
+ALPHA, BETA, L1, L2, EPOCHS = 1.0, 1.0, 3.0, 0.0, 3
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
