@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_powers = _inverse_powers = np.ones(1, np.uint64)
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -30,6 +31,27 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """The first n powers of the base's inverse, modulo 2^64."""
+    global _inverse_powers
+    if len(_inverse_powers) < n:
+        steps = np.full(max(n, 2 * len(_inverse_powers)), _INVERSE)
+        steps[0] = 1
+        _inverse_powers = np.cumprod(steps)
+    return _inverse_powers[:n]
+
+
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of all prefixes; `span_hashes` compares any two spans with them."""
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * powers(len(data) + 1)[:-1], out=prefix[1:])
+    return prefix
+
+
+def span_hashes(prefix: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return (prefix[stops] - prefix[starts]) * inverse_powers(len(prefix))[starts]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of a 64-bit hash over all bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -67,17 +89,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, blank_separated: bool = F
     begins[firsts] = inside[firsts]  # a word never runs over from the text before
     starts = np.flatnonzero(begins)
     stops = np.flatnonzero(inside[:-1] & (~inside[1:] | begins[1:])) + 1
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    power = powers(len(data) + 1)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * power[:-1], out=prefix[1:])
-    # a difference of prefix hashes, lifted to one common power, depends on the word alone
-    lifted = (prefix[stops] - prefix[starts]) * power[len(data) - starts]
-    lifted *= _inverse_power(len(data))
-    return mix(lifted), np.searchsorted(starts, offsets)
-
-
-def _inverse_power(n: int) -> np.uint64:
-    return np.uint64(pow(int(_BASE), -int(n), 1 << 64))
+    return mix(span_hashes(prefix_hashes(_LOWER[data]), starts, stops)), np.searchsorted(starts, offsets)
 
 
 def text_of_word(counts: np.ndarray) -> np.ndarray:

@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from cohortflow.llm.arrays import mix, powers
+from cohortflow.llm.arrays import inverse_powers, mix, powers
 
 _MARK, _LITERAL_MARK = 0x2581, 0x110000
 _BYTE_COST = -25.0
 _SLICE_CHARS = 4_000_000
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def _characters(text: str) -> np.ndarray:
@@ -76,7 +75,7 @@ class Pieces:
         power = powers(length + 1)
         prefix = np.zeros((n, length + 1), np.uint64)
         np.cumsum(_values(words) * power[:length], axis=1, out=prefix[:, 1:])
-        inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(length, _INVERSE)]))
+        inverse = inverse_powers(length + 1)
         best = np.full((n, length + 1), -np.inf)
         best[:, 0] = 0
         size, piece = np.zeros((n, length + 1), np.int64), np.zeros((n, length + 1), np.int32)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import session
-from cohortflow.llm import fingerprints, license_scan, line_dedup, near_duplicates, packing, pieces, quality_model, quality_rules, toxicity
+from cohortflow.llm import fingerprints, license_scan, line_dedup, near_duplicates, packing, pieces, quality_model, quality_rules, suffixes, toxicity
 from cohortflow.sources.tables import read_table
 
 
@@ -73,3 +73,11 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_joined(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near duplicates of each document, and how many documents it is linked with."""
     return near_duplicates.near_duplicate_classes(_table(spark, base_dir, "documents")).drop("version")
+
+
+def recurring_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document after passages of 400 bytes and more that occur elsewhere are removed."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    cut = suffixes.remove_recurring(docs)
+    return cut.select("doc_id", (F.octet_length("kept").cast("long") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

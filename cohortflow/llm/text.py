@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -28,3 +28,8 @@ def strip(text: Column) -> Column:
 def hash128(*columns: Column) -> Column:
     """Two independent 64-bit hashes, so that equality holds over trillions of rows."""
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"))
+
+
+def like_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """`changed` with the columns of `docs` only, and `n_chars`, where there is one, counted anew."""
+    return changed.select(*[F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
