@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.groups import split_by_keys
 from cohortflow.llm.text import WHITESPACE, strip, whole_text
 
 MIN_WORDS = 50
@@ -107,5 +108,8 @@ def rejected_or_kept(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only."""
-    measured = measure(docs)
-    return judge(measured, group_limits(measured)).where("kept").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    judged = rejected_or_kept(docs.select("doc_id", "text", *GROUP).withColumn("_row", row))
+    rejected = judged.where(~F.col("kept")).select("_row").distinct().checkpoint()
+    maybe, good = split_by_keys(docs, row, rejected)
+    return good.unionAll(maybe.join(rejected, row == F.col("_row"), "left_anti"))
