@@ -16,8 +16,8 @@ def pct_half_up(part: Column, whole: Column, decimals: int = 1) -> Column:
     scale = 10 ** decimals
     k = part.cast("bigint")
     n = whole.cast("bigint")
-    scaled = (k * F.lit(200 * scale) + n).cast("decimal(38,0)") / (n * F.lit(2)).cast("decimal(38,0)")
-    return F.when(n > 0, (F.floor(scaled) / F.lit(scale)).cast("double"))
+    scaled = F.call_function("div", k * F.lit(200 * scale) + n, F.greatest(n, F.lit(1)) * F.lit(2))
+    return F.when(n > 0, (scaled / F.lit(scale)).cast("double"))
 
 
 def pct(part: Column, whole: Column) -> Column:
@@ -28,10 +28,15 @@ def pct(part: Column, whole: Column) -> Column:
 def mean_half_up(value: Column, decimals: int = 1) -> Column:
     """Aggregate: mean of non-NULL values rounded half up to `decimals`; NULL when none.
 
-    The mean is taken over decimals (values rounded to six places first), so a
-    mean that is exactly half-way rounds up instead of drifting under it.
+    The mean is taken over decimals of 14 places, so a mean that is exactly
+    half-way rounds up instead of drifting under it. A group with an infinite
+    value or one of 1e20 and more, which such decimals can't hold, gets the
+    rounded mean of its doubles. NaN counts as missing.
     """
-    return F.round(F.avg(value.cast("decimal(24,6)")), decimals).cast("double")
+    number = F.when(~F.isnan(value.cast("double")), value)
+    fits = F.abs(number) < F.lit(1e20)
+    exact = F.round(F.avg(F.when(fits, number).cast("decimal(38,14)")), decimals).cast("double")
+    return F.when(F.count_if(~fits) == 0, exact).otherwise(F.round(F.avg(number.cast("double")), decimals))
 
 
 def count_true(condition: Column) -> Column:

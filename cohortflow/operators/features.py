@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import vocabulary as V
 from cohortflow.operators.scoring import with_risk_score
+from cohortflow.sources.vocabularies import distinct_codes, distinct_keywords
 
 
 def label_matches(label: Column, keywords: Sequence[str]) -> Column:
@@ -39,23 +40,32 @@ def chronic_flags(conditions: DataFrame, keywords: Mapping[str, Sequence[str]] =
     return conditions.groupBy("patient_id").agg(*aggs)
 
 
-def flags_by_vocabulary(conditions: DataFrame, keywords: Mapping[str, Sequence[str]]) -> DataFrame:
+def flags_by_vocabulary(conditions: DataFrame, flag_keywords: DataFrame) -> DataFrame:
     """One row per (distinct patient_id of the conditions, flag): whether the patient is flagged.
 
-    Same matching rule as `chronic_flags`, for any vocabulary; all flags are
-    evaluated in one aggregate and then unnested, so there is no join.
+    Same matching rule as `chronic_flags`, for a (flag, keyword) table of any size. Every distinct label is cut
+    into substrings of the lengths that keywords have, and these are joined with the keywords.
     """
-    flag_list = sorted(keywords)
-    pairs = [
-        F.struct(
-            F.lit(flag).alias("flag"),
-            F.coalesce(F.bool_or(label_matches(F.col("condition_label"), keywords[flag])), F.lit(False)).alias("flagged"),
-        )
-        for flag in flag_list
-    ]
-    empty = F.array().cast("array<struct<flag:string,flagged:boolean>>")
-    per_patient = conditions.groupBy("patient_id").agg((F.array(*pairs) if pairs else empty).alias("flags"))
-    return per_patient.select("patient_id", F.inline("flags"))
+    keywords = distinct_keywords(flag_keywords)
+    vocabulary = flag_keywords.select("flag").dropna().agg(F.sort_array(F.collect_set("flag")).alias("flags"))
+    lengths = keywords.agg(F.collect_set(F.char_length("keyword")).alias("lengths"))
+    own = conditions.select("patient_id", F.lower("condition_label").alias("label")).distinct()
+    label, size = F.col("label"), F.char_length("label")
+    parts = F.flatten(F.transform("lengths", lambda n: F.when(n == 0, F.array(F.lit(""))).when(
+        n <= size, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.substring(label, i, n))).otherwise(
+        F.array().cast("array<string>"))))
+    labels = own.select("label").where("label is not null").distinct().crossJoin(F.broadcast(lengths))  # one row of lengths
+    hits = labels.select("label", F.explode(F.array_distinct(parts)).alias("keyword")).join(keywords, "keyword").select("label", "flag").distinct()
+    flagged = own.join(hits, "label").select("patient_id", "flag").distinct().withColumn("_hit", F.lit(True))
+    wanted = own.select("patient_id").distinct().crossJoin(F.broadcast(vocabulary)).select("patient_id", F.explode("flags").alias("flag"))
+    same = wanted["patient_id"].eqNullSafe(flagged["patient_id"]) & (wanted["flag"] == flagged["flag"])
+    return wanted.join(flagged, same, "left").select(wanted["patient_id"], wanted["flag"], F.coalesce("_hit", F.lit(False)).alias("flagged"))
+
+
+def metric_observations_by_table(observations: DataFrame, metric_codes: DataFrame) -> DataFrame:
+    """Readings whose obs_code is in a (obs_code, metric) table of any size, with the metric name added."""
+    return observations.join(distinct_codes(metric_codes), "obs_code").select(
+        "patient_id", "obs_code", "metric", "value", "effective_date", "source_file", "entry_index")
 
 
 def metric_observations(observations: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES,

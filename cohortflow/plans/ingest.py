@@ -81,6 +81,12 @@ def ingest_bundles(spark: SparkSession, files: DataFrame, out_dir: str,
     return per_file_counts(files, read_staged(spark, out_dir, as_of), prefix)
 
 
+def write_declared_tables(spark: SparkSession, staged_dir: str, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> None:
+    """The four resource tables as `<out_dir>/<table>`, each in its declared schema, empty ones included."""
+    for table in ("patients", "conditions", "observations", "encounters"):
+        read_resource_table(spark, staged_dir, table, as_of).write.parquet(f"{out_dir}/{table}")
+
+
 def resource_counts(spark: SparkSession, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
     """Exactly four rows: each resource table and its row count, zeros included."""
     staged = read_staged(spark, out_dir, as_of).filter(F.col("resource_table") != F.lit("other"))

@@ -7,16 +7,16 @@ fresh folders under the shared working root (see `cohortflow.session`).
 Decoding the landed JSON is the costly step, so within one Spark application
 the accepted bundles of a given input folder are decoded and staged once, and
 the patient dataset is written once; later reports read those tables. The
-flagship `patient_dataset` job always runs the whole build. Input folders are
-treated as immutable for the life of the application; to pick up new files,
-run the build again or use the incremental jobs in `cohortflow.streaming`.
+flagship `patient_dataset` job always runs the whole build, and later reports
+read its tables. When files were added, changed or removed since, the next
+report builds again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,30 +28,41 @@ from cohortflow.operators import cohorts as C
 from cohortflow.operators import features, feed, flatten, profiles, reports
 from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
-from cohortflow.sources import bundles, csv_store, tables, vocabularies
-
-# Largest key set broadcast to pick rows out of a big table; past it, a shuffle join is used.
-BROADCAST_ROW_LIMIT = 2_000_000
+from cohortflow.sources import bundles, csv_store, tables
 
 _LOCK = threading.Lock()
-_STAGED: dict[tuple[str, str], str] = {}
-_DATASETS: dict[tuple[str, str], str] = {}
+_KEY_LOCKS: dict[tuple, threading.Lock] = {}
+_STAGED: dict[tuple, str] = {}
+_DATASETS: dict[tuple, str] = {}
+
 
+def _key(spark: SparkSession, tables_dir: str) -> tuple:
+    """The application, the input folder, and what its bundle files are now: names, sizes and times."""
+    files = tables.bundle_files(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), *state
 
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(tables_dir)
+
+def _once(made: dict[tuple, str], key: tuple, build: Callable[[], str]) -> str:
+    """The folder for `key`, built on first use; other keys are not held up meanwhile."""
+    with _LOCK:
+        lock = _KEY_LOCKS.setdefault((id(made), *key), threading.Lock())
+    with lock:
+        if key not in made:
+            made[key] = build()
+        return made[key]
 
 
 def staged_resources(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the staged resource tables for this input folder, decoding the bundles on first use."""
+    """Folder of the staged resource tables for this input, decoding the bundles when they are new or changed."""
     session.use_utc(spark)
-    key = _key(spark, tables_dir)
-    with _LOCK:
-        if key not in _STAGED:
-            out = session.fresh_dir(spark, "staged_resources")
-            ingest.write_resource_tables(tables.bundle_files(spark, tables_dir), out)
-            _STAGED[key] = out
-        return _STAGED[key]
+
+    def build() -> str:
+        out = session.fresh_dir(spark, "staged_resources")
+        ingest.write_resource_tables(tables.bundle_files(spark, tables_dir), out)
+        return out
+
+    return _once(_STAGED, _key(spark, tables_dir), build)
 
 
 def _resource(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -60,15 +71,14 @@ def _resource(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 def dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The patient dataset table for this input folder, built and written on first use."""
-    staged = staged_resources(spark, tables_dir)
-    key = _key(spark, tables_dir)
-    with _LOCK:
-        if key not in _DATASETS:
-            out = session.fresh_dir(spark, "patient_dataset")
-            ingest.dataset_from_staged(spark, staged).write.parquet(out)
-            _DATASETS[key] = out
-        path = _DATASETS[key]
-    return spark.read.schema(S.PATIENT_DATASET).parquet(path)
+    session.use_utc(spark)
+
+    def build() -> str:
+        out = session.fresh_dir(spark, "patient_dataset")
+        ingest.dataset_from_staged(spark, staged_resources(spark, tables_dir)).write.parquet(out)
+        return out
+
+    return spark.read.schema(S.PATIENT_DATASET).parquet(_once(_DATASETS, _key(spark, tables_dir), build))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -85,12 +95,9 @@ def bundle_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = bundles.bundle_validation(tables.bundle_files(spark, tables_dir))
     checked.write.parquet(f"{out}/checked")
     result = spark.read.parquet(f"{out}/checked")
-    # The rejected and ignored paths are few next to the files: broadcast them (after counting)
-    # to pick the quarantined documents without shuffling the file contents.
     flagged = result.filter(F.col("status") != F.lit("accepted")).select("path", "status", "reason")
-    small = flagged.count() <= BROADCAST_ROW_LIMIT
     files = tables.bundle_files(spark, tables_dir).select("path", "modified_at", "content")
-    quarantined = files.join(F.broadcast(flagged) if small else flagged, "path")
+    quarantined = files.join(flagged, "path")
     quarantined.write.parquet(f"{out}/quarantine")
     result.groupBy("status").agg(F.count(F.lit(1)).alias("n_files")).write.parquet(f"{out}/status_counts")
     return result
@@ -126,7 +133,9 @@ def bundle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole ingestion: write the four resource tables into a fresh folder, return per-file counts."""
     session.use_utc(spark)
     out = session.fresh_dir(spark, "bundle_ingest")
-    return ingest.ingest_bundles(spark, tables.bundle_files(spark, tables_dir), out)
+    counts = ingest.ingest_bundles(spark, tables.bundle_files(spark, tables_dir), f"{out}/staged")
+    ingest.write_declared_tables(spark, f"{out}/staged", out)
+    return counts
 
 
 def resource_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,13 +177,11 @@ def patients_with_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flags_by_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keywords = vocabularies.keywords_from_table(tables.flag_keywords(spark, tables_dir))
-    return features.flags_by_vocabulary(_resource(spark, tables_dir, "conditions"), keywords)
+    return features.flags_by_vocabulary(_resource(spark, tables_dir, "conditions"), tables.flag_keywords(spark, tables_dir))
 
 
 def latest_by_metric_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    codes = vocabularies.codes_from_table(tables.metric_codes(spark, tables_dir))
-    readings = features.metric_observations(_resource(spark, tables_dir, "observations"), codes)
+    readings = features.metric_observations_by_table(_resource(spark, tables_dir, "observations"), tables.metric_codes(spark, tables_dir))
     return features.latest_observations(readings)
 
 
@@ -195,8 +202,7 @@ def orphan_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are first counted per (table, patient_id), so a hot id (such as the
     shared '' of subject-less resources) collapses before any shuffle; only
     the per-id counts are anti-joined with the Patient ids. The orphan rows for
-    the quarantine are then picked with the orphan id set, broadcast when its
-    counted size is small.
+    the quarantine are then picked with the orphan id set.
     """
     staged = staged_resources(spark, tables_dir)
     flat = ingest.read_staged(spark, staged)
@@ -212,8 +218,7 @@ def orphan_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts.join(known, "patient_id", "left_anti").write.parquet(f"{out}/counts")
     orphan_counts = spark.read.parquet(f"{out}/counts").select("resource_table", "patient_id", "n_rows")
     orphan_ids = orphan_counts.select("resource_table", "patient_id")
-    small = orphan_ids.count() <= BROADCAST_ROW_LIMIT
-    quarantine = others.join(F.broadcast(orphan_ids) if small else orphan_ids, ["resource_table", "patient_id"], "left_semi")
+    quarantine = others.join(orphan_ids, ["resource_table", "patient_id"], "left_semi")
     quarantine.write.parquet(f"{out}/quarantine")
     return orphan_counts
 
@@ -224,16 +229,14 @@ def patient_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship build: ingest, write the dataset table and its CSV export, return the dataset.
 
     The tables it writes become the staged resources and dataset that later
-    reports of the same input folder read, unless those already exist.
+    reports of the same input read.
     """
     session.use_utc(spark)
     out = session.fresh_dir(spark, "patient_dataset_job")
+    key = _key(spark, tables_dir)  # before the build, so that files landing meanwhile make the next report build again
     files = tables.bundle_files(spark, tables_dir)
-    built = ingest.build_patient_dataset(spark, files, out, csv_path=f"{out}/export_csv")
-    key = _key(spark, tables_dir)
-    with _LOCK:
-        _STAGED.setdefault(key, f"{out}/resources")
-        _DATASETS.setdefault(key, f"{out}/patient_dataset")
+    built = ingest.build_patient_dataset(spark, files, out, csv_path=session.export_dir(spark, "patient_dataset_csv", tables_dir))
+    _STAGED[key], _DATASETS[key] = f"{out}/resources", f"{out}/patient_dataset"
     return built
 
 
@@ -242,7 +245,7 @@ def risk_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = session.fresh_dir(spark, "dataset_csv")
+    out = session.export_dir(spark, "dataset_csv", tables_dir)
     csv_store.write_dataset_csv(dataset(spark, tables_dir), out)
     return csv_store.read_dataset_csv(spark, out)
 

@@ -9,6 +9,7 @@ on a cluster the missing setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,6 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/") + "/" + _APP_SUBDIR
 
 
+def export_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder of one application's export from one input folder; a later export replaces the earlier one."""
+    key = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/exports/{spark.sparkContext.applicationId}/{purpose}-{key}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

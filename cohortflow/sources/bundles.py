@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
@@ -50,20 +51,33 @@ def accepted_file(path: Column, prefix: str = V.LANDING_PREFIX) -> Column:
     The suffix test is case-sensitive, so '.JSON', '.txt', '.json.part' and
     anything under a subfolder such as 'archive/' are not ingested.
     """
-    return F.coalesce(path.rlike("^\\Q" + prefix + "\\E[^/_.][^/]*\\.json$"), F.lit(False))
+    return F.coalesce(path.rlike("^\\Q" + prefix + "\\E[^/_.][^/]*\\.json\\z"), F.lit(False))
 
 
-def spread_for_decoding(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster when the scan gives fewer tasks than cores.
+def decode_whole(content: Column, schema: T.StructType | T.StringType) -> Column:
+    """The content decoded as the only element of a list, to be read with `whole_value` and `is_whole`.
 
-    Decoding JSON is CPU-bound and a file table with few row groups would
-    otherwise decode in a handful of tasks. A large input already has many
-    splits and is left alone, so no shuffle of the raw documents happens there.
+    A JSON reader stops after the first value; inside a list, anything that follows it is an error or a second element.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([f for f in schema if f.name != S.CORRUPT_FIELD])
+    listed = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField(S.CORRUPT_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"values":['), content, F.lit("\n]}")), listed, JSON_OPTIONS)
+
+
+def is_whole(decoded: Column) -> Column:
+    """True when the content was exactly one value of the schema's shape."""
+    one = decoded.getField(S.CORRUPT_FIELD).isNull() & (F.size(decoded.getField("values")) == 1)
+    return F.coalesce(one, F.lit(False))
+
+
+def whole_value(decoded: Column) -> Column:
+    return F.get(decoded.getField("values"), 0)
+
+
+def is_json(content: Column) -> Column:
+    """True when the content is one JSON value of any kind and nothing else."""
+    return is_whole(decode_whole(content, T.StringType()))
 
 
 def decode(files: DataFrame) -> DataFrame:
@@ -73,11 +87,9 @@ def decode(files: DataFrame) -> DataFrame:
     it is some other well-formed JSON value (an array, a string...). The second,
     costlier test only runs for documents the first one rejects.
     """
-    doc = F.from_json(F.col("content"), S.SCAN_DOCUMENT, JSON_OPTIONS)
-    decoded = files.withColumn("doc", doc)
-    object_ok = F.col("doc").isNotNull() & F.col("doc").getField(S.CORRUPT_FIELD).isNull()
-    other_ok = F.try_parse_json(F.col("content")).isNotNull()
-    return decoded.withColumn("valid_json", F.when(object_ok, F.lit(True)).otherwise(other_ok))
+    decoded = files.withColumn("_decoded", decode_whole(F.col("content"), S.SCAN_DOCUMENT))
+    valid = F.when(is_whole(F.col("_decoded")), F.lit(True)).otherwise(is_json(F.col("content")))
+    return decoded.withColumns({"doc": whole_value(F.col("_decoded")), "valid_json": valid}).drop("_decoded")
 
 
 def _fail_unless_valid(value: Column, prefix: str) -> Column:
@@ -92,8 +104,7 @@ def _fail_unless_valid(value: Column, prefix: str) -> Column:
 
 
 def _accepted(files: DataFrame, prefix: str) -> DataFrame:
-    kept = files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix))
-    return spread_for_decoding(kept)
+    return files.select("path", "modified_at", "content").filter(accepted_file(F.col("path"), prefix))
 
 
 def bundle_scan(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
@@ -119,7 +130,7 @@ def bundle_validation(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataF
     status/reason: 'ignored'/'name', 'rejected'/'invalid_json', 'rejected'/'not_bundle',
     'rejected'/'no_entry', or 'accepted' with a NULL reason.
     """
-    decoded = decode(spread_for_decoding(files.select("path", "content")))
+    decoded = decode(files.select("path", "content"))
     doc = F.col("doc")
     name_ok = accepted_file(F.col("path"), prefix)
     is_bundle = F.coalesce(doc.getField("resourceType") == F.lit("Bundle"), F.lit(False))
@@ -145,9 +156,23 @@ def bundle_validation(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataF
     )
 
 
+# A private-use character that marks a number written as NaN or Infinity while its text is re-encoded.
+_NUMBER_MARK = "\ue000"
+
+
+def _mark_non_numeric(content: Column) -> Column:
+    """NaN and Infinity outside of strings, which re-encoding would turn into strings, as marked strings.
+
+    Only documents that hold such a word are taken apart, into strings, words and what lies between.
+    """
+    parts = F.regexp_extract_all(content, F.lit(r'"(?:[^"\\]|\\.)*+"|-?(?:NaN|Infinity)|[^"NI-]+|.'), F.lit(0))
+    marked = F.transform(parts, lambda p: F.when(
+        p.isin("NaN", "Infinity", "-Infinity"), F.concat(F.lit('"' + _NUMBER_MARK), p, F.lit('"'))).otherwise(p))
+    return F.when(content.rlike("NaN|Infinity"), F.array_join(marked, "")).otherwise(content)
+
+
 def _restore_non_numeric(json_text: Column) -> Column:
-    """Re-encoding writes NaN and Infinity values as strings; put them back as JSON numbers."""
-    return F.regexp_replace(json_text, ':"(NaN|-?Infinity)"', ":$1")
+    return F.regexp_replace(json_text, f'"{_NUMBER_MARK}(NaN|-?Infinity)"', "$1")
 
 
 def _typed_resources(typed: Column, prefix: str) -> Column:
@@ -160,19 +185,16 @@ def _typed_resources(typed: Column, prefix: str) -> Column:
     resource cannot spoil its neighbours. A document that is not valid JSON at
     all fails the job when its file is accepted.
     """
-    typed_ok = typed.isNotNull() & typed.getField(S.CORRUPT_FIELD).isNull()
-    loose = F.from_json(F.col("content"), S.BUNDLE_DOCUMENT, JSON_OPTIONS)
-    loose_ok = loose.isNotNull() & loose.getField(S.CORRUPT_FIELD).isNull()
+    loose = decode_whole(F.col("content"), S.BUNDLE_DOCUMENT)
     per_resource = F.transform(
-        loose.getField("entry").getField("resource"),
+        whole_value(loose).getField("entry").getField("resource"),
         lambda text: F.from_json(text, S.RESOURCE, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}),
     )
-    valid_other = F.try_parse_json(F.col("content")).isNotNull()
     message = F.concat(F.lit("accepted landing file is not valid JSON: "), F.col("path"))
-    broken = ~valid_other & accepted_file(F.col("path"), prefix)
+    broken = ~is_json(F.col("content")) & accepted_file(F.col("path"), prefix)
     return (
-        F.when(typed_ok, typed.getField("entry").getField("resource"))
-        .when(loose_ok, per_resource)
+        F.when(is_whole(typed), whole_value(typed).getField("entry").getField("resource"))
+        .when(is_whole(loose), per_resource)
         .when(broken, F.raise_error(message))
     )
 
@@ -183,7 +205,7 @@ def entries(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataFrame:
     Types other than the four flattened ones are kept here (`r.resourceType`
     tells them apart) so that per-file counts can report them.
     """
-    typed = F.from_json(F.col("content"), S.TYPED_DOCUMENT, JSON_OPTIONS)
+    typed = decode_whole(F.col("content"), S.TYPED_DOCUMENT)
     decoded = _accepted(files, prefix).select("path", "modified_at", "content", typed.alias("typed"))
     docs = decoded.select("path", "modified_at", _typed_resources(F.col("typed"), prefix).alias("resources"))
     # The outer form keeps the optimizer from inferring a size filter on the
@@ -202,9 +224,10 @@ def resources_by_type(files: DataFrame, prefix: str = V.LANDING_PREFIX) -> DataF
     Columns: source_file, entry_index, resource_type, resource_id, resource_json
     (the resource as JSON text). The job fails if an accepted file is not valid JSON.
     """
-    decoded = F.from_json(F.col("content"), S.BUNDLE_DOCUMENT, JSON_OPTIONS)
-    valid = (decoded.isNotNull() & decoded.getField(S.CORRUPT_FIELD).isNull()) | F.try_parse_json(F.col("content")).isNotNull()
-    docs = _accepted(files, prefix).select("path", decoded.alias("doc"), valid.alias("valid_json"))
+    decoded = _accepted(files, prefix).select(
+        "path", "content", decode_whole(_mark_non_numeric(F.col("content")), S.BUNDLE_DOCUMENT).alias("decoded"))
+    valid = is_whole(F.col("decoded")) | is_json(F.col("content"))
+    docs = decoded.select("path", whole_value(F.col("decoded")).alias("doc"), valid.alias("valid_json"))
     texts = docs.select(
         F.col("path").alias("source_file"),
         F.posexplode_outer(_fail_unless_valid(F.col("doc").getField("entry").getField("resource"), prefix)).alias(

@@ -21,6 +21,7 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    "multiLine": "true",
 }
 
 

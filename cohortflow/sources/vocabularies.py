@@ -1,42 +1,16 @@
-"""Readers of the small vocabulary tables (flag keywords, metric codes).
-
-A vocabulary becomes literal expressions in the plan, so it is read to the
-driver, but only after checking that it is small: these are configuration
-tables, not data, and a table past the limit is refused rather than shipped.
-"""
+"""Vocabulary tables (flag keywords, metric codes) in the form that joins need."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_LIMIT = 10_000
-
-
-def _bounded_rows(df: DataFrame, limit: int) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary table has more than {limit} distinct rows; refusing to inline it")
-    return rows
-
 
-def keywords_from_table(flag_keywords: DataFrame, limit: int = VOCABULARY_LIMIT) -> dict[str, tuple[str, ...]]:
-    """flag -> distinct keywords, from a (flag, keyword) table; repeated rows change nothing."""
-    rows = _bounded_rows(flag_keywords.select("flag", "keyword").distinct(), limit)
-    out: dict[str, set[str]] = {}
-    for row in rows:
-        if row["flag"] is None or row["keyword"] is None:
-            continue
-        out.setdefault(row["flag"], set()).add(row["keyword"])
-    return {flag: tuple(sorted(words)) for flag, words in out.items()}
+def distinct_keywords(flag_keywords: DataFrame) -> DataFrame:
+    """Distinct (flag, lower-cased keyword); rows with a NULL are left out."""
+    return flag_keywords.select("flag", F.lower("keyword").alias("keyword")).dropna().distinct()
 
 
-def codes_from_table(metric_codes: DataFrame, limit: int = VOCABULARY_LIMIT) -> dict[str, str]:
-    """obs_code -> metric, from a (obs_code, metric) table with unique codes."""
-    rows = _bounded_rows(metric_codes.select("obs_code", "metric").filter(F.col("obs_code").isNotNull()).distinct(), limit)
-    out: dict[str, str] = {}
-    for row in rows:
-        if row["obs_code"] in out and out[row["obs_code"]] != row["metric"]:
-            raise ValueError(f"obs_code {row['obs_code']!r} maps to two metrics")
-        out[row["obs_code"]] = row["metric"]
-    return out
+def distinct_codes(metric_codes: DataFrame) -> DataFrame:
+    """Distinct (obs_code, metric); the table promises one metric for each code."""
+    return metric_codes.select("obs_code", "metric").dropna(subset=["obs_code"]).distinct()

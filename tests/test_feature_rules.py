@@ -21,7 +21,8 @@ def test_flags_by_vocabulary_matches_chronic_flags_for_default_words(spark):
     rows = [("p1", "Type 2 diabetes mellitus"), ("p2", "Obésité"), ("p3", None)]
     conditions = spark.createDataFrame(rows, "patient_id string, condition_label string")
     got = {(r["patient_id"], r["flag"]): r["flagged"] for r in features.flags_by_vocabulary(
-        conditions, {"diabetes": ("diabetes", "Diabète"), "obesity": ("obésité", "OBESITY")}).collect()}
+        conditions, spark.createDataFrame([("diabetes", "diabetes"), ("diabetes", "Diabète"), ("obesity", "obésité"), ("obesity", "OBESITY")],
+                                          "flag string, keyword string")).collect()}
     assert got == {("p1", "diabetes"): True, ("p1", "obesity"): False, ("p2", "diabetes"): False,
                    ("p2", "obesity"): True, ("p3", "diabetes"): False, ("p3", "obesity"): False}
 

@@ -210,12 +210,14 @@ def test_ingest_counts_law(spark, folder, tmp_path):
 
 
 def test_vocabulary_jobs(spark, folder, model_tables):
-    from cohortflow.sources import vocabularies
-    codes = vocabularies.codes_from_table(tables.metric_codes(spark, folder))
+    codes = {r["obs_code"]: r["metric"] for r in tables.metric_codes(spark, folder).collect() if r["obs_code"] is not None}
     want = [dict(patient_id=p, metric=m, value=v) for (p, m), v in
             M.latest(M.metric_readings(model_tables["observations"], codes)).items()]
     assert_same_rows(jobs.latest_by_metric_vocabulary(spark, folder).collect(), want, ["patient_id", "metric", "value"])
-    words = vocabularies.keywords_from_table(tables.flag_keywords(spark, folder))
+    words = {}
+    for r in tables.flag_keywords(spark, folder).collect():
+        if r["flag"] is not None:
+            words.setdefault(r["flag"], set()).update({r["keyword"]} - {None})
     flags = {}
     for c in model_tables["conditions"]:
         label = c["condition_label"].lower() if c["condition_label"] is not None else None
