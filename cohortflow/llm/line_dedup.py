@@ -6,7 +6,8 @@ of each text is put together again in its old order.
 
 Defined cases: a null or empty text has one empty line; lines whose key is
 shorter than `min_chars` always stay; a line repeated inside one document only
-stays; rows that repeat a document id count as one document; rows without an
+stays; rows that repeat a document id count as one document; columns of the
+result take the place of input columns of their names; rows without an
 id count together as one document that comes last.
 """
 
@@ -42,8 +43,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
                         & (F.xxhash64("text") == F.col("_version")), "left")
     stays = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped")))
     kept = F.array_join(F.transform(stays, lambda i: F.get(F.col("_lines"), i)), "\n")
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(
         *[F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c]
-          for c in docs.columns],
+          for c in names],
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -178,6 +178,7 @@ def _without(batch: pa.RecordBatch, name: str, column: pa.Array, added: str) ->
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """`docs` with `ids` in place of `text`."""
+    docs = docs.drop("ids")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_path))  # as large as the vocabulary
 
     def encoded(batches):

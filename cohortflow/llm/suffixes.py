@@ -193,20 +193,20 @@ def recurring_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = session.fresh_dir(docs.sparkSession, "anchors")
     anchor_table(docs, length).write.parquet(folder)
     every = docs.sparkSession.read.parquet(folder)
-    recurs = every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    recurring = every.join(recurs, "core")
-    stretches = recurring.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("at")).checkpoint()
     span = F.col("place").bitwiseAND((1 << _SPAN_BITS) - 1)
-    copied = stretches.where("n > 1").select("core", "whole", F.lit(0).cast("long").alias("low"), (F.col("at.place").bitwiseAND((1 << _SPAN_BITS) - 1) - 1).alias("high"))
-    variants = stretches.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
-    open_ = stretches.join(variants, "core").select("core", "whole", "variants", "at.row", "at.place")
+    # stretches are counted before anything is dealt by core, so that a hot core arrives as its distinct stretches
+    counted = every.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("at"))
+    recurs = counted.groupBy("core").agg(F.sum("n").alias("total"), F.count("*").alias("variants")).where("total > 1")
+    stretches = counted.join(recurs, "core").select("core", "whole", "n", "variants", "at.row", "at.place").checkpoint()
+    copied = stretches.where("n > 1").select("core", "whole", F.lit(0).cast("long").alias("low"), (span - 1).alias("high"))
+    open_ = stretches.where("variants > 1").drop("n")
     rows = docs.select(_row().alias("_row"), F.col("text").cast("binary").alias("text"))
     maybe, _ = split_by_keys(rows, F.col("_row"), open_.select("row"))
     start = F.shiftright("place", 2 * _SPAN_BITS)
     pieces = maybe.join(open_, F.col("_row") == F.col("row")).select(
         "core", "whole", "place", "variants", F.substring("text", (start + 1).cast("int"), (span + length - 1).cast("int")).alias("piece"))
     parts = _recurring_parts(pieces, length).unionAll(copied)
-    return recurring.join(parts, ["core", "whole"]).groupBy("row").agg(
+    return every.join(parts, ["core", "whole"]).groupBy("row").agg(
         F.collect_set(F.struct((start + F.col("low")).alias("from"), (start + F.col("high") + length).alias("to"))).alias("spans"))
 
 

@@ -30,6 +30,16 @@ def hash128(*columns: Column) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"))
 
 
+def pack_columns(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and all other columns in one, so that none meets a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
+
+
 def like_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """`changed` with the columns of `docs` only, and `n_chars`, where there is one, counted anew."""
-    return changed.select(*[F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
+    """The columns of `docs` again, from packed ones with another text; `n_chars`, where there is one, is counted anew."""
+    def column(name: str) -> Column:
+        if name == "n_chars":
+            return F.char_length("text").cast(docs.schema[name].dataType)
+        return F.col(name) if name in ("doc_id", "text") else F.col("_rest").getField(name)
+
+    return changed.select(*[column(c).alias(c) for c in docs.columns])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow import session
 from cohortflow.llm import line_dedup, near_duplicates, packing, quality_rules, suffixes
-from cohortflow.llm.text import like_documents
+from cohortflow.llm.text import like_documents, pack_columns
 from cohortflow.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that several documents share stay in one of them."""
-    return like_documents(line_dedup.drop_shared_lines(docs), docs)
+    return like_documents(line_dedup.drop_shared_lines(pack_columns(docs)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_recurring_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 400 bytes and more that occur at several places go."""
-    cut = suffixes.remove_recurring(docs, whole_characters=True)
+    cut = suffixes.remove_recurring(pack_columns(docs), whole_characters=True)
     return like_documents(cut.withColumn("text", cut["kept"].cast("string")), docs)
 
 
