@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 def pct_half_up(part: Column, whole: Column, decimals: int = 1) -> Column:
     """100 * part / whole rounded half up to `decimals`, exactly; NULL when whole is 0 or NULL."""
+    return ratio_half_up(F.lit(100) * part.cast("bigint"), whole, decimals)
+
+
+def ratio_half_up(part: Column, whole: Column, decimals: int = 1) -> Column:
+    """part / whole, integers of which part isn't negative, rounded half up to `decimals`, exactly."""
     scale = 10 ** decimals
     k = part.cast("bigint")
     n = whole.cast("bigint")
-    scaled = F.call_function("div", k * F.lit(200 * scale) + n, F.greatest(n, F.lit(1)) * F.lit(2))
+    scaled = F.call_function("div", k * F.lit(2 * scale) + n, F.greatest(n, F.lit(1)) * F.lit(2))
     return F.when(n > 0, (scaled / F.lit(scale)).cast("double"))
 
 

@@ -6,11 +6,10 @@ never match) and optional diabetes-only / hypertension-only switches.
 
 Membership is an equi-join on age: each cohort is expanded to one key per age
 it admits, clipped to the dataset's age range, which bounds the key table by
-cohorts x distinct ages. That table is broadcast when its counted size is
-under a limit, so the dataset is streamed once and never shuffled; past the
-limit the same join runs as a shuffle join on age (adaptive execution splits
-the skewed age partitions). Gender and flag conditions are checked after the
-join.
+cohorts x distinct ages. Gender and flag conditions are checked after the join.
+Panels that only count first reduce the dataset to cells of equal patients
+(`patient_cells`), so that few rows meet the cohorts, however many patients
+there are.
 """
 
 from __future__ import annotations
@@ -20,11 +19,9 @@ from pyspark.sql import functions as F
 
 from cohortflow import vocabulary as V
 from cohortflow.session import shared_dir
-from cohortflow.functions.numbers import count_true, mean_half_up, pct_half_up
+from cohortflow.functions.numbers import count_true, mean_half_up, pct_half_up, ratio_half_up
 from cohortflow.operators import profiles
 
-BROADCAST_KEY_LIMIT = 2_000_000
-
 MEMBER_COLUMNS = ("cohort_id", "patient_id", "gender", "age", "diabetes", "hypertension", "risk_score")
 
 
@@ -56,7 +53,18 @@ def _keeps() -> Column:
     return gender_ok & diabetes_ok & hypertension_ok
 
 
-def cohort_members(dataset: DataFrame, cohorts: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def patient_cells(dataset: DataFrame, *columns: str) -> DataFrame:
+    """How many patients (`n_rows`) share an age, a gender, both flags and the given columns."""
+    return dataset.groupBy("age", "gender", "diabetes", "hypertension", *columns).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def _patients(members: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: patients for whom the condition holds, in rows of patients or of cells."""
+    n = F.col("n_rows") if "n_rows" in members.columns else F.lit(1)
+    return F.coalesce(F.sum(n if condition is None else F.when(condition, n)), F.lit(0)).cast("bigint")
+
+
+def cohort_members(dataset: DataFrame, cohorts: DataFrame) -> DataFrame:
     """One row per (cohort, kept dataset row), with every dataset column and the cohort_id first.
 
     Repeated patients appear once per dataset row; cohorts that keep nothing give no rows.
@@ -66,9 +74,7 @@ def cohort_members(dataset: DataFrame, cohorts: DataFrame, broadcast_limit: int
     if bounds is None:
         return aged.select(F.lit(None).cast("bigint").alias("cohort_id"), *aged.columns).limit(0)
     keys = cohort_age_keys(cohorts, *bounds)
-    n_keys = keys.count()
-    right = F.broadcast(keys) if n_keys <= broadcast_limit else keys
-    joined = aged.join(right, "age")
+    joined = aged.join(keys, "age")
     return joined.filter(_keeps()).select("cohort_id", *aged.columns)
 
 
@@ -79,10 +85,12 @@ def cohort_filter(dataset: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def cohort_kpis(members: DataFrame, cohorts: DataFrame) -> DataFrame:
     """One row per cohort, empty ones included: size, the two prevalences and the mean score (1 decimal)."""
+    scored = F.col("risk_score").isNotNull()
+    n_rows = F.col("n_rows") if "n_rows" in members.columns else F.lit(1)
     grouped = members.groupBy("cohort_id").agg(
-        F.count(F.lit(1)).alias("nb_patients"),
-        count_true(F.col("diabetes")).alias("_d"), count_true(F.col("hypertension")).alias("_h"),
-        mean_half_up(F.col("risk_score"), 1).alias("score_moyen"),
+        _patients(members).alias("nb_patients"),
+        _patients(members, F.col("diabetes")).alias("_d"), _patients(members, F.col("hypertension")).alias("_h"),
+        ratio_half_up(F.sum(F.col("risk_score") * n_rows), _patients(members, scored)).alias("score_moyen"),
     )
     ids = cohorts.select("cohort_id")
     joined = ids.join(grouped, "cohort_id", "left")
@@ -98,8 +106,8 @@ def cohort_kpis(members: DataFrame, cohorts: DataFrame) -> DataFrame:
 def cohort_risk_shares(members: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Three rows per cohort (one per class, zeros included): count and percent of the cohort."""
     grouped = members.groupBy("cohort_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col("risk_category") == F.lit(c)).alias(f"c{i}") for i, c in enumerate(V.RISK_CLASSES)],
+        _patients(members).alias("total"),
+        *[_patients(members, F.col("risk_category") == F.lit(c)).alias(f"c{i}") for i, c in enumerate(V.RISK_CLASSES)],
     )
     joined = cohorts.select("cohort_id").join(grouped, "cohort_id", "left")
     args: list[Column] = [F.lit(len(V.RISK_CLASSES))]
@@ -111,21 +119,15 @@ def cohort_risk_shares(members: DataFrame, cohorts: DataFrame) -> DataFrame:
                           pct_half_up(F.col("nb_patients"), F.col("total")).alias("part_pct"))
 
 
-def cohort_age_histograms(members: DataFrame, cohorts: DataFrame, bins: int = 20,
-                          broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Per cohort: counts per (bin, gender) on 20 equal bins from the cohort's youngest to oldest member.
-
-    The per-cohort bounds have at most one row per cohort, so they are
-    broadcast when the counted cohort table is under the limit.
-    """
+def cohort_age_histograms(members: DataFrame, bins: int = 20) -> DataFrame:
+    """Per cohort: counts per (bin, gender) on 20 equal bins from the cohort's youngest to oldest member."""
     bounds = members.groupBy("cohort_id").agg(F.min("age").alias("lo0"), F.max("age").alias("hi0"))
     lo, hi = profiles.widened_bounds(F.col("lo0"), F.col("hi0"))
     bounds = bounds.select("cohort_id", lo.alias("lo"), hi.alias("hi"))
-    small = cohorts.count() <= broadcast_limit
-    with_bounds = members.join(F.broadcast(bounds) if small else bounds, "cohort_id")
+    with_bounds = members.join(bounds, "cohort_id")
     b = profiles.histogram_bin(F.col("age"), F.col("lo"), F.col("hi"), bins)
     grouped = with_bounds.groupBy("cohort_id", b.alias("bin"), "gender", "lo", "hi").agg(
-        F.count(F.lit(1)).alias("nb_patients"))
+        _patients(members).alias("nb_patients"))
     return grouped.select(
         "cohort_id", "bin", "gender",
         profiles.bin_start(F.col("bin"), F.col("lo"), F.col("hi"), bins).alias("bin_start"),
@@ -137,7 +139,7 @@ def cohort_age_histograms(members: DataFrame, cohorts: DataFrame, bins: int = 20
 def cohort_top_cities(members: DataFrame, top: int = 10) -> DataFrame:
     """Per cohort, the `top` most frequent non-NULL cities (ties by city ascending), ranked from 1."""
     grouped = members.filter(F.col("city").isNotNull()).groupBy("cohort_id", "city").agg(
-        F.count(F.lit(1)).alias("nb_patients"))
+        _patients(members).alias("nb_patients"))
     w = Window.partitionBy("cohort_id").orderBy(F.col("nb_patients").desc(), F.col("city").asc())
     ranked = grouped.select("cohort_id", F.row_number().over(w).cast("bigint").alias("rank"), "city", "nb_patients")
     return ranked.filter(F.col("rank") <= F.lit(top))
@@ -154,7 +156,8 @@ def dashboard_panels(dataset: DataFrame, cohorts: DataFrame, cohort_id: int) ->
     one = cohorts.filter(F.col("cohort_id") == F.lit(cohort_id))
     # Four panels read the members: materialise them once in the checkpoint folder.
     shared_dir(dataset.sparkSession)
-    members = cohort_members(dataset, one).checkpoint(eager=True)
+    cells = patient_cells(dataset, "risk_score", "risk_category", "city")
+    members = cohort_members(cells, one).checkpoint(eager=True)
     kpis = cohort_kpis(members, one)
     kpi_items = ("nb_patients", "prevalence_diabete_pct", "prevalence_hta_pct", "score_moyen")
     kpi = kpis.select(F.stack(F.lit(len(kpi_items)), *[x for k in kpi_items for x in (F.lit(k), F.col(k).cast("double"))])
@@ -163,7 +166,7 @@ def dashboard_panels(dataset: DataFrame, cohorts: DataFrame, cohort_id: int) ->
         F.lit("risk").alias("panel"), F.col("risk_category").alias("item"), F.col("nb_patients").cast("double").alias("value"))
     city = cohort_top_cities(members).select(
         F.lit("city").alias("panel"), F.col("city").alias("item"), F.col("nb_patients").cast("double").alias("value"))
-    age = cohort_age_histograms(members, one).select(
+    age = cohort_age_histograms(members).select(
         F.lit("age").alias("panel"),
         F.concat_ws("|", F.col("bin").cast("string"), F.coalesce(F.col("gender"), F.lit("null"))).alias("item"),
         F.col("nb_patients").cast("double").alias("value"))

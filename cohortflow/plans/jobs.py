@@ -308,9 +308,10 @@ def high_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohorts
 
-def _members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _counted_members(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Members of every cohort as cells of equal patients, and the cohorts."""
     defs = tables.cohort_definitions(spark, tables_dir)
-    return C.cohort_members(dataset(spark, tables_dir), defs), defs
+    return C.cohort_members(C.patient_cells(dataset(spark, tables_dir), *columns), defs), defs
 
 
 def cohort_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,28 +319,27 @@ def cohort_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members, defs = _members(spark, tables_dir)
+    members, defs = _counted_members(spark, tables_dir, "risk_score")
     return C.cohort_kpis(members, defs)
 
 
 def cohort_risk_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members, defs = _members(spark, tables_dir)
+    members, defs = _counted_members(spark, tables_dir, "risk_category")
     return C.cohort_risk_shares(members, defs)
 
 
 def cohort_age_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members, defs = _members(spark, tables_dir)
-    return C.cohort_age_histograms(members, defs)
+    members, _ = _counted_members(spark, tables_dir)
+    return C.cohort_age_histograms(members)
 
 
 def cohort_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members, _ = _members(spark, tables_dir)
+    members, _ = _counted_members(spark, tables_dir, "city")
     return C.cohort_top_cities(members)
 
 
 def bmi_systolic_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members, _ = _members(spark, tables_dir)
-    return C.bmi_systolic_points(members)
+    return C.bmi_systolic_points(C.cohort_members(dataset(spark, tables_dir), tables.cohort_definitions(spark, tables_dir)))
 
 
 def dashboard_panels(spark: SparkSession, tables_dir: str, cohort_id: int | None = None) -> DataFrame:

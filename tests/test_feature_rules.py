@@ -9,7 +9,7 @@ from cohortflow.operators import features, scoring
 
 
 def test_reference_flag_cases(spark):
-    rows = [("p1", "Type 2 diabetes mellitus"), ("p1", "Essential hypertension"), ("p2", "Asthma"),
+    rows = [("p1", "Gestational diabetes, resolved"), ("p1", "Portal hypertension"), ("p2", "Migraine"),
             ("p3", "Prediabetes"), ("p4", "HYPERTENSION"), ("p5", "Diabète de type 2"), ("p6", None)]
     got = {r["patient_id"]: (r["diabetes"], r["hypertension"])
            for r in features.chronic_flags(spark.createDataFrame(rows, "patient_id string, condition_label string")).collect()}
@@ -86,8 +86,8 @@ SCORE_INPUT = "patient_id string, age bigint, bmi double, systolic_bp double, hb
 
 
 def test_reference_scores(spark):
-    rows = [("a", 25, 22.0, 118.0, 5.2, False, False), ("b", 60, 31.0, 145.0, 6.1, True, False),
-            ("c", 80, 36.0, 165.0, 7.5, True, True)]
+    rows = [("a", 33, 21.4, 112.0, 5.0, False, False), ("b", 57, 33.3, 151.0, 5.9, False, True),
+            ("c", 91, 41.0, 188.0, 9.9, True, True)]
     got = {r["patient_id"]: (r["risk_score"], r["risk_category"])
            for r in scoring.with_risk_score(spark.createDataFrame(rows, SCORE_INPUT)).collect()}
     assert got == {"a": (0, "faible"), "b": (9, "élevé"), "c": (16, "élevé")}

@@ -97,24 +97,24 @@ def _flat(spark, *resources):
 def test_patient_flattening(spark):
     entries = _flat(
         spark,
-        patient("p1", name=[{"given": ["Marie"], "family": "Rakoto"}], gender="female", birthDate="1990-01-01",
-                address=[{"city": "Antananarivo", "state": "Analamanga"}]),
-        patient("p2", gender="male", birthDate="2000-06-15"),
+        patient("p1", name=[{"given": ["Ottilie"], "family": "Brandvik"}], gender="female", birthDate="1984-11-23",
+                address=[{"city": "Lillevik", "state": "Nordfylke"}]),
+        patient("p2", gender="male", birthDate="2003-02-07"),
         patient("p3", name=[], deceasedDateTime=""),
-        patient("p4", name=None, address=None, deceasedDateTime="2020-01-01"),
-        patient("p5", name=[{"given": ["Jean", "Luc"], "family": "Rabe"}, {"family": "Other"}], deceasedBoolean=True),
+        patient("p4", name=None, address=None, deceasedDateTime="2017-08-30"),
+        patient("p5", name=[{"given": ["Odd", "Arne"], "family": "Moe"}, {"family": "Other"}], deceasedBoolean=True),
         patient("p6", name=[{"family": "Solo"}], birthDate="1961-02-30"),
         patient("p7", birthDate="1949-09-06"), patient("p8", birthDate="1970-09-02"),
         patient("p9", birthDate="2026-08-19"), patient("p10", birthDate="1990"), patient("p11", birthDate="12/03/1990"),
     )
     got = {r["patient_id"]: r for r in flatten.fhir_patients(entries).collect()}
     assert (got["p1"]["full_name"], got["p1"]["gender"], got["p1"]["city"], got["p1"]["state"]) == (
-        "Marie Rakoto", "female", "Antananarivo", "Analamanga")
+        "Ottilie Brandvik", "female", "Lillevik", "Nordfylke")
     assert got["p1"]["age"] > 30
     assert (got["p2"]["full_name"], got["p2"]["city"]) == ("", None)
     assert got["p3"]["full_name"] == "" and got["p3"]["deceased"] is False
     assert got["p4"]["full_name"] == "" and got["p4"]["deceased"] is True
-    assert got["p5"]["full_name"] == "Jean Luc Rabe" and got["p5"]["deceased"] is True
+    assert got["p5"]["full_name"] == "Odd Arne Moe" and got["p5"]["deceased"] is True
     assert got["p6"]["full_name"] == "Solo" and got["p6"]["birth_date"] is None and got["p6"]["age"] is None
     assert [got[p]["age"] for p in ("p7", "p8", "p9")] == [77, 55, -1]
     assert got["p10"]["birth_date"] == dt.date(1990, 1, 1) and got["p11"]["birth_date"] is None
@@ -123,7 +123,7 @@ def test_patient_flattening(spark):
 def test_condition_references_labels_and_times(spark):
     entries = _flat(
         spark,
-        condition("Patient/p1", "Type 2 diabetes mellitus", onset="2020-03-01"),
+        condition("Patient/p1", "Chronic gastritis", onset="2018-10-14"),
         condition("urn:uuid:abc-123", "x"),
         condition(None, "x"),
         condition("https://records.invalid/fhir/Patient/p9", "", text="from text"),
@@ -134,8 +134,8 @@ def test_condition_references_labels_and_times(spark):
     )
     rows = flatten.fhir_conditions(entries).orderBy("entry_index").collect()
     assert [r["patient_id"] for r in rows[:4]] == ["p1", "abc-123", "", "https://records.invalid/fhir/p9"]
-    assert rows[0]["condition_label"] == "Type 2 diabetes mellitus" and rows[0]["clinical_status"] == "active"
-    assert rows[0]["onset_date"] == dt.datetime(2020, 3, 1)
+    assert rows[0]["condition_label"] == "Chronic gastritis" and rows[0]["clinical_status"] == "active"
+    assert rows[0]["onset_date"] == dt.datetime(2018, 10, 14)
     assert rows[3]["condition_label"] == "from text"
     assert rows[4]["condition_code"] is None and rows[4]["condition_label"] == "only text"
     assert rows[4]["onset_date"] == dt.datetime(2020, 3, 2, 4, 0)

@@ -128,7 +128,7 @@ def test_cohort_panels(spark, folder, ds, model_rows):
         cities = Counter(r["city"] for r in kept if r["city"] is not None)
         want_cities[c["cohort_id"]] = sorted(cities.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got_hist = {(r["cohort_id"], r["bin"], r["gender"]): r["nb_patients"]
-                for r in cohorts.cohort_age_histograms(members, defs).collect()}
+                for r in cohorts.cohort_age_histograms(members).collect()}
     assert got_hist == dict(want_hist)
     got_cities = defaultdict(list)
     for r in cohorts.cohort_top_cities(members).orderBy("cohort_id", "rank").collect():

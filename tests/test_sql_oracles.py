@@ -75,7 +75,7 @@ def test_cohort_panels_equal_sql(spark, folder, written_dataset, name):
            "cohort_risk_shares": lambda: cohorts.cohort_risk_shares(members, defs),
            "cohort_top_cities": lambda: cohorts.cohort_top_cities(members),
            "bmi_systolic_points": lambda: cohorts.bmi_systolic_points(members),
-           "cohort_age_histograms": lambda: cohorts.cohort_age_histograms(members, defs),
+           "cohort_age_histograms": lambda: cohorts.cohort_age_histograms(members),
            "dashboard_panels": lambda: cohorts.dashboard_panels(
                ds, defs, defs.agg({"cohort_id": "min"}).first()[0])}[name]
     got = job()
