@@ -23,7 +23,9 @@ from cohortflow.llm.arrays import inverse_powers, mix, powers
 
 _MARK, _LITERAL_MARK = 0x2581, 0x110000
 _BYTE_COST = -25.0
-_SLICE_CHARS = 4_000_000
+#: Characters that a task handles at once, and cells of one step of the search: they bound its memory.
+_SLICE_CHARS, _CELLS = 1_000_000, 500_000
+_KNOWN_WORDS = 400_000
 
 
 def _characters(text: str) -> np.ndarray:
@@ -43,6 +45,7 @@ class Pieces:
     def __init__(self, model_path: str):
         import sentencepiece
 
+        self._forget()
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         size = model.get_piece_size()
         scores = [model.get_score(i) for i in range(size)]
@@ -117,26 +120,43 @@ class Pieces:
         prefix = np.zeros(len(chars) + 1, np.uint64)
         power = powers(len(chars) + 1)
         np.cumsum(_values(chars) * power[:-1], out=prefix[1:])
-        keys = (prefix[starts + sizes] - prefix[starts]) * power[len(chars) - starts]
-        _, first, word = np.unique(keys, return_index=True, return_inverse=True)
-        counts, flat, order = np.zeros(len(first), np.int64), [], []
-        for length in np.unique(sizes[first]):
-            group = np.flatnonzero(sizes[first] == length)
-            step = max(1, 2_000_000 // int(length * min(length, self.longest)))
-            for some in np.split(group, range(step, len(group), step)):
-                ids, counts[some] = self.segment(chars[starts[first[some]][:, None] + np.arange(length)])
-                turned = ids[:, ::-1]
-                flat.append(turned[np.arange(ids.shape[1]) >= ids.shape[1] - counts[some][:, None]])
-                order.append(some)
-        order, flat = np.concatenate(order), np.concatenate(flat)
-        begin = np.zeros(len(first), np.int64)
-        begin[order] = np.cumsum(counts[order]) - counts[order]
-        ids, n = _gather(flat, begin[word], counts[word])
+        keys = (prefix[starts + sizes] - prefix[starts]) * inverse_powers(len(chars) + 1)[starts]
+        keys, first, word = np.unique(keys, return_index=True, return_inverse=True)
+        self._learn(keys, starts[first], sizes[first], chars)
+        at = np.searchsorted(self.words, keys)[word]
+        ids, n = _gather(self.flat, self.begin[at], self.count[at])
         per_text = np.add.reduceat(np.append(n, 0), np.searchsorted(starts, firsts)) if len(firsts) else n[:0]
         out_counts = np.zeros(len(texts), np.int64)
         out_counts[lengths > 0] = per_text
         return self._spell(ids, out_counts) if (ids < 0).any() else (ids, out_counts)
 
+    def _forget(self) -> None:
+        self.words, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin = self.count = np.zeros(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chars: np.ndarray) -> None:
+        """Segments the words that earlier texts of this task did not have, and keeps a bounded number of all."""
+        if len(self.words) > _KNOWN_WORDS:
+            self._forget()
+        new = ~np.isin(keys, self.words)
+        keys, starts, sizes = keys[new], starts[new], sizes[new]
+        flat, order, counts = [self.flat], [np.zeros(0, np.int64)], np.zeros(len(keys), np.int64)
+        for length in np.unique(sizes):
+            group = np.flatnonzero(sizes == length)
+            step = max(1, _CELLS // int(length * min(length, self.longest)))
+            for some in np.split(group, range(step, len(group), step)):
+                ids, counts[some] = self.segment(chars[starts[some][:, None] + np.arange(length)])
+                turned = ids[:, ::-1]
+                flat.append(turned[np.arange(ids.shape[1]) >= ids.shape[1] - counts[some][:, None]])
+                order.append(some)
+        order = np.concatenate(order)
+        begin = np.zeros(len(keys), np.int64)
+        begin[order] = len(self.flat) + np.cumsum(counts[order]) - counts[order]
+        words = np.concatenate([self.words, keys])
+        by_key = np.argsort(words)
+        self.flat, self.words = np.concatenate(flat), words[by_key]
+        self.begin, self.count = np.concatenate([self.begin, begin])[by_key], np.concatenate([self.count, counts])[by_key]
+
     def _spell(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Byte pieces in place of characters that have no piece."""
         odd = np.flatnonzero(ids < 0)
@@ -197,7 +217,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """`encoded` with `text` in place of `ids`."""
+    """`encoded` plus `text`, spelt from `ids`."""
+    encoded = encoded.drop("text")
     shared = encoded.sparkSession.sparkContext.broadcast(Pieces(model_path))
 
     def decoded(batches):
@@ -205,6 +226,6 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
             ids = batch.column("ids")
             counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             texts = shared.value.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
-            yield _without(batch, "ids", texts.cast(pa.string()), "text")
+            yield _without(batch, "text", texts.cast(pa.string()), "text")
 
-    return encoded.mapInArrow(decoded, StructType([*encoded.drop("ids").schema, StructField("text", StringType())]))
+    return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("text", StringType())]))

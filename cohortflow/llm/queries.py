@@ -64,10 +64,8 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     model = _tokenizer("piece_bpe_32k.model")
     docs = _table(spark, base_dir, "documents").select(
         "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), "text")
-    encoded = pieces.encode(docs, model)
-    decoded = pieces.decode(encoded.withColumn("kept_ids", F.col("ids")), model)
-    return decoded.select("doc_id", F.size("kept_ids").cast("long").alias("n_ids"), F.col("kept_ids").alias("ids"),
-                          "text_sha256", (F.sha2("text", 256) == F.col("text_sha256")).alias("exact"))
+    decoded = pieces.decode(pieces.encode(docs, model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "text_sha256", (F.sha2("text", 256) == F.col("text_sha256")).alias("exact"))
 
 
 def near_duplicates_joined(spark: SparkSession, base_dir: str) -> DataFrame:
