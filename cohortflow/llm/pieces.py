@@ -223,9 +223,13 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decoded(batches):
         for batch in batches:
-            ids = batch.column("ids")
-            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = shared.value.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
-            yield _without(batch, "text", texts.cast(pa.string()), "text")
+            counts = batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = np.cumsum(counts) // (_SLICE_CHARS // 2)
+            start = 0
+            for stop in [*(np.flatnonzero(np.diff(part)) + 1), len(counts)] if len(counts) else []:
+                some = batch.slice(start, stop - start)
+                ids = some.column("ids").flatten().to_numpy(zero_copy_only=False)
+                yield _without(some, "text", shared.value.decode(ids, counts[start:stop]).cast(pa.string()), "text")
+                start = stop
 
     return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("text", StringType())]))
