@@ -9,7 +9,7 @@ them without a separate de-duplication shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from cohortflow import vocabulary as V
 from cohortflow.functions import fhir
 
 ENTERED_IN_ERROR = "entered-in-error"
+#: What ranking the readings of a metric takes.
+RANKED_COLUMNS = ("message_id", "patient_id", "obs_code", "value", "effective_date")
 
 
 def feed_columns(resource: Column) -> list[Column]:
@@ -49,18 +51,22 @@ def distinct_messages(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["message_id"])
 
 
-def current_versions(readings: DataFrame) -> DataFrame:
-    """One row per non-NULL resource_id: the reading with the greatest message_id (all statuses kept)."""
-    cols = S.column_names(S.FEED_READINGS)
+def current_versions(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-NULL resource_id: the reading with the greatest message_id (all statuses kept).
+
+    Only `columns` (default: all) are shuffled. They travel as one struct, which column pruning can't narrow.
+    """
+    columns = columns or S.column_names(S.FEED_READINGS)
     latest = readings.filter(F.col("resource_id").isNotNull()).groupBy("resource_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("message_id")).alias("row"))
-    return latest.select(*[F.col("row").getField(c).alias(c) for c in cols])
+        F.max_by(F.struct(*[c for c in columns if c != "resource_id"]), "message_id").alias("row"))
+    return latest.select(*["resource_id" if c == "resource_id" else F.col("row").getField(c).alias(c) for c in columns])
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """Current versions without those entered in error."""
+def current_readings(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current versions without those entered in error; only `columns` when given."""
+    columns = columns or S.column_names(S.FEED_READINGS)
     status_ok = F.coalesce(F.col("status") != F.lit(ENTERED_IN_ERROR), F.lit(True))
-    return current_versions(readings).filter(status_ok)
+    return current_versions(readings, [*dict.fromkeys([*columns, "status"])]).filter(status_ok).select(*columns)
 
 
 def with_metric(readings: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:

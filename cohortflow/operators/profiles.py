@@ -21,13 +21,11 @@ CLINICAL_METRICS = ("bmi", "systolic_bp", "diastolic_bp", "hba1c", "glucose")
 
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Largest number of keys whose selection boundaries are broadcast.
-BROADCAST_KEY_LIMIT = 100_000
 SELECTION_BUCKETS = 128
 
 
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float] = QUARTILES,
-                    buckets: int = SELECTION_BUCKETS, known_keys: int | None = None) -> DataFrame:
+                    buckets: int = SELECTION_BUCKETS, few_keys: bool = False) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per `key`, one column `q<i>` per probability.
 
     For n sorted values x[0..n-1] and probability p, with h = (n - 1) p, the
@@ -36,8 +34,9 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     distinct values of each key are split into `buckets` ranges by approximate
     boundaries, and cumulative counts per bucket (a few rows per key) place
     every distinct value on its rank interval with a window over its own bucket
-    only. Only the values at the wanted ranks leave that step. `known_keys`,
-    when the caller knows how many keys there can be, saves counting them.
+    only. Only the values at the wanted ranks leave that step. With `few_keys`
+    (such as the columns of a table) the boundaries, one row per key, are
+    broadcast, so that values are not dealt out by so few keys.
     """
     # The distinct-value counts are read three times below: materialise them once in the checkpoint folder.
     shared_dir(long.sparkSession)
@@ -49,9 +48,7 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     positions = [(F.col("n") - F.lit(1)) * F.lit(p) for p in probs]
     targets = F.array_distinct(F.array(*[x for h in positions for x in (F.floor(h), F.ceil(h))]))
     per_key = per_key.select(key, "n", "edges", targets.cast("array<bigint>").alias("targets"))
-    # One row per key, broadcast when the counted number of keys is small.
-    small = (known_keys if known_keys is not None else per_key.count()) <= BROADCAST_KEY_LIMIT
-    placed = counted.join(F.broadcast(per_key) if small else per_key, key).withColumn(
+    placed = counted.join(F.broadcast(per_key) if few_keys else per_key, key).withColumn(
         "bucket", F.size(F.filter("edges", lambda e: e < F.col(value))))
     sizes = placed.groupBy(key, "bucket").agg(F.sum("c").alias("bucket_rows"))
     by_key = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -97,7 +94,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], approx: bool = False)
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
         ])).alias("kv")).select("kv.*")
-        quartiles = exact_quantiles(long, "column_name", "value", known_keys=len(columns)).select(
+        quartiles = exact_quantiles(long, "column_name", "value", few_keys=True).select(
             "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
         stacked = stacked.join(quartiles, "column_name", "left")
     return stacked.select("column_name", *NUMERIC_STATS)

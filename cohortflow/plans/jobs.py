@@ -29,6 +29,7 @@ from cohortflow.operators import features, feed, flatten, profiles, reports
 from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles, csv_store, tables
+from cohortflow.streaming.versions import BucketedTable
 
 _LOCK = threading.Lock()
 _KEY_LOCKS: dict[tuple, threading.Lock] = {}
@@ -358,23 +359,31 @@ def _feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every observation resource, written as a table keyed by resource id."""
-    current = feed.current_versions(_feed_readings(spark, tables_dir))
-    out = session.fresh_dir(spark, "observation_feed_current")
-    current.write.parquet(out)
-    return spark.read.schema(S.FEED_READINGS).parquet(out).select(*S.column_names(S.FEED_READINGS))
+    """Upsert the current version of every observation resource into the table keyed by resource id.
+
+    The table stays for the application: a later run merges what the feed
+    holds by then, and a version already stored gives way only to a later one.
+    """
+    readings = _feed_readings(spark, tables_dir)
+    table = BucketedTable(spark, session.export_dir(spark, "observation_feed_current", tables_dir), S.FEED_READINGS, ["resource_id"])
+    previous = table.last_committed()
+    version = 0 if previous is None else previous + 1
+    merged = feed.current_versions(readings.unionByName(table.read(previous)))
+    table.write(merged, version, list(range(table.buckets)), previous)
+    return table.read(version)
 
 
 def observation_feed_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.feed_latest(feed.current_readings(_feed_readings(spark, tables_dir)))
+    return feed.feed_latest(feed.current_readings(_feed_readings(spark, tables_dir), feed.RANKED_COLUMNS))
 
 
 def metric_trends_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.metric_trends_monthly(feed.current_readings(_feed_readings(spark, tables_dir)))
+    return feed.metric_trends_monthly(
+        feed.current_readings(_feed_readings(spark, tables_dir), ("patient_id", "obs_code", "value", "effective_date")))
 
 
 def metric_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.metric_quartiles_approx(feed.current_readings(_feed_readings(spark, tables_dir)))
+    return feed.metric_quartiles_approx(feed.current_readings(_feed_readings(spark, tables_dir), ("obs_code", "value")))
 
 
 def feed_distinct_patients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +395,7 @@ def patient_dataset_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     patients = _resource(spark, tables_dir, "patients")
     if patients.isEmpty():
         raise ValueError("no Patient resource found in the accepted landing files")
-    current = feed.with_metric(feed.current_readings(_feed_readings(spark, tables_dir)))
+    current = feed.with_metric(feed.current_readings(_feed_readings(spark, tables_dir), feed.RANKED_COLUMNS))
     built = features.patient_dataset_with_feed(
         patients, _resource(spark, tables_dir, "conditions"), _resource(spark, tables_dir, "observations"), current)
     out = session.fresh_dir(spark, "patient_dataset_with_feed")

@@ -2,8 +2,9 @@
 
 Landed file rows (path, modified_at, content) arrive as Parquet files in a
 landing folder. Each micro-batch keeps only accepted files not seen before
-(checked against the file log written by earlier batches, so a file is never
-ingested twice, while two paths with equal content both count), then stages
+(checked against a table of ingested paths, of which only the buckets of the
+arriving paths are read, so a file is never ingested twice, while two paths
+with equal content both count), then stages
 their flat resource rows under `batch_id=<n>`. Downstream tables (the patient
 dataset, the patient master) are upserted after each batch as new committed
 versions. Re-running a micro-batch rewrites its own output, so a restart
@@ -15,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +30,8 @@ from cohortflow.sources import bundles
 from cohortflow.streaming.versions import BucketedTable
 
 BatchHook = Callable[[SparkSession, int, str], None]
-BROADCAST_ID_LIMIT = 5_000_000
+INGESTED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
+                               T.StructField("batch_id", T.LongType())])
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,27 +42,29 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def _files_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("path string, modified_at timestamp, batch_id bigint").parquet(f"{root}/files")
+def _ingested_files(spark: SparkSession, root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{root}/files", INGESTED_FILES, ["path"])
 
 
-def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
-    """All staged flat resource rows written by the stream so far (with their batch_id)."""
+def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date = V.DEFAULT_AS_OF,
+                       batch_id: int | None = None) -> DataFrame:
+    """Staged flat resource rows written by the stream so far, or by one batch only (with their batch_id)."""
     base = ingest.staged_schema(spark, as_of)
     schema = T.StructType(base.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/staged")
+    folder = f"{root}/staged" if batch_id is None else f"{root}/staged/batch_id={batch_id}"
+    return spark.read.schema(schema).option("basePath", f"{root}/staged").parquet(folder)
 
 
 def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, as_of: dt.date,
                   prefix: str) -> None:
     accepted = batch.filter(bundles.accepted_file(F.col("path"), prefix)).select("path", "modified_at")
-    try:
-        seen = _files_log(spark, root).filter(F.col("batch_id") != F.lit(batch_id)).select("path")
-        new_files = accepted.join(seen, "path", "left_anti")
-    except AnalysisException:
-        new_files = accepted  # no file log yet: nothing was ingested before
-    new_files.dropDuplicates(["path"]).write.mode("overwrite").parquet(f"{root}/files/batch_id={batch_id}")
-    paths = spark.read.schema("path string, modified_at timestamp").parquet(f"{root}/files/batch_id={batch_id}")
+    table = _ingested_files(spark, root)
+    touched = [r["b"] for r in accepted.select(table.bucket_of().alias("b")).distinct().collect()]
+    previous = table.last_committed(before=batch_id)
+    seen = table.read(previous, touched)
+    new_files = accepted.join(seen, "path", "left_anti").dropDuplicates(["path"])
+    table.write(seen.unionByName(new_files.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), batch_id, touched, previous)
+    paths = table.read(batch_id, touched).filter(F.col("batch_id") == F.lit(batch_id))
     fresh = batch.join(paths.select("path"), "path", "left_semi").dropDuplicates(["path"])
     flat = flatten.flat_resources(bundles.entries(fresh, prefix), as_of)
     flat.write.mode("overwrite").partitionBy("resource_table").parquet(f"{root}/staged/batch_id={batch_id}")
@@ -89,15 +92,14 @@ def stream_resource_table(spark: SparkSession, root: str, table: str, as_of: dt.
 
 def stream_file_counts(spark: SparkSession, root: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
     """Per ingested file: rows given to each resource table and other entries (zeros included)."""
-    files = _files_log(spark, root).select("path")
+    files = _ingested_files(spark, root).read().select("path")
     return ingest.per_file_counts(files, read_stream_staged(spark, root, as_of))
 
 
 # ---------------------------------------------------------------- patient dataset, kept current
 
-def _ids_filter(df: DataFrame, column: str, ids: DataFrame, n_ids: int, how: str) -> DataFrame:
-    right = F.broadcast(ids) if n_ids <= BROADCAST_ID_LIMIT else ids
-    return df.join(right, df[column].eqNullSafe(right["tid"]), how).drop("tid")
+def _ids_filter(df: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    return df.join(ids, df[column].eqNullSafe(ids["tid"]), how).drop("tid")
 
 
 _RANK = T.StructType([
@@ -163,30 +165,29 @@ def dataset_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
         dataset_table = BucketedTable(spark, f"{root}/dataset", S.PATIENT_DATASET, ["patient_id"])
         feature_table = BucketedTable(spark, f"{root}/features", FEATURES, ["patient_id"])
-        new = read_stream_staged(spark, root, as_of).filter(F.col("batch_id") == F.lit(batch_id))
+        new = read_stream_staged(spark, root, as_of, batch_id)
         patients = flatten.table_from_flat(new, "patients").select(*features.DATASET_PATIENT_COLUMNS)
         batch_rows = _batch_features(flatten.table_from_flat(new, "conditions"),
                                      flatten.table_from_flat(new, "observations"))
         touched = batch_rows.select(F.col("patient_id").alias("tid")).unionByName(
             patients.select(F.col("patient_id").alias("tid"))).distinct()
-        n = touched.count()
         buckets = [r["b"] for r in touched.select(dataset_table.bucket_of(F.col("tid")).alias("b")).distinct().collect()]
         prev_f_version = feature_table.last_committed(before=batch_id)
         prev_d_version = dataset_table.last_committed(before=batch_id)
         prev_features = feature_table.read(prev_f_version, buckets)
         prev_dataset = dataset_table.read(prev_d_version, buckets)
         merged = _merge_features(batch_rows.unionByName(
-            _ids_filter(prev_features, "patient_id", touched, n, "left_semi")))
-        feature_table.write(_ids_filter(prev_features, "patient_id", touched, n, "left_anti").unionByName(merged),
+            _ids_filter(prev_features, "patient_id", touched, "left_semi")))
+        feature_table.write(_ids_filter(prev_features, "patient_id", touched, "left_anti").unionByName(merged),
                             batch_id, buckets, prev_f_version)
-        rows = _ids_filter(prev_dataset, "patient_id", touched, n, "left_semi").select(
+        rows = _ids_filter(prev_dataset, "patient_id", touched, "left_semi").select(
             *features.DATASET_PATIENT_COLUMNS).unionByName(patients)
         scored = rows.join(merged, "patient_id", "left").select(
             *features.DATASET_PATIENT_COLUMNS,
             *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS],
             *[F.col(m).getField("value").alias(m) for m in V.METRIC_COLUMNS],
         )
-        kept = _ids_filter(prev_dataset, "patient_id", touched, n, "left_anti")
+        kept = _ids_filter(prev_dataset, "patient_id", touched, "left_anti")
         dataset_table.write(kept.unionByName(with_risk_score(scored)), batch_id, buckets, prev_d_version)
         if dataset_table.read(batch_id).isEmpty():
             raise ValueError("no Patient resource found in the files ingested so far")
@@ -208,7 +209,7 @@ def master_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
         table = BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"])
-        staged = read_stream_staged(spark, root, as_of).filter(F.col("batch_id") == F.lit(batch_id))
+        staged = read_stream_staged(spark, root, as_of, batch_id)
         patients = flatten.table_from_flat(staged, "patients", extra=("modified_at",)).withColumnRenamed(
             "modified_at", "last_modified_at")
         valid = F.col("patient_id").isNotNull() & (F.col("patient_id") != F.lit(""))

@@ -21,8 +21,6 @@ from cohortflow.operators import feed
 from cohortflow.streaming.versions import BucketedTable
 
 KEY_BUCKETS = 64
-# Largest set of recomputed keys broadcast per micro-batch; past it, a shuffle join is used.
-BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,10 +109,10 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("timestamp").alias("effective_date"),
         F.lit(None).cast("string").alias("status"), F.lit(True).alias("tombstone"), F.lit(True).alias("change"))
     entries = current.unionByName(tombstones).withColumn("kb", _key_bucket(buckets))
-    entries.write.mode("overwrite").partitionBy("kb").parquet(f"{log_dir}/batch_id={batch_id}")
+    written = f"{log_dir}/batch_id={batch_id}"
+    entries.hint("rebalance", "kb").write.mode("overwrite").partitionBy("kb").parquet(written)
 
-    log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
-    batch = log.filter(F.col("batch_id") == F.lit(batch_id))
+    batch = spark.read.schema(_LOG_SCHEMA).option("basePath", log_dir).parquet(written)
     # Only the key buckets this batch touches are read and rewritten; the log uses the same buckets.
     touched_buckets = [r["kb"] for r in batch.select("kb").distinct().collect()]
     previous = table.last_committed(before=batch_id)
@@ -138,20 +136,19 @@ def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root:
                                                 F.col("value").alias("best_value")), keys)
                  .filter((F.col("resource_id") == F.col("best_rid")) | F.col("best_value").isNull())
                  .select(*keys).distinct())
-    n_recompute = recompute.count()
-    recompute_side = F.broadcast(recompute) if n_recompute <= BROADCAST_KEY_LIMIT else recompute
+    recomputed_buckets = [r["kb"] for r in recompute.select(_key_bucket(buckets).alias("kb")).distinct().collect()]
 
     b = F.col("b")
     rank_of_b = F.when(b.getField("value").isNotNull(),
                        F.struct(b.getField("effective_date").isNull(), b.getField("effective_date"),
                                 b.getField("message_id")))
-    incremental = (new_best.unionByName(prev_touched).join(recompute_side, keys, "left_anti")
+    incremental = (new_best.unionByName(prev_touched).join(recompute, keys, "left_anti")
                    .groupBy(*keys).agg(F.max_by("b", rank_of_b).alias("b"), F.max("exists").alias("exists"))
                    .filter(F.col("exists") == F.lit(1)))
 
-    if n_recompute:
-        bucket_rows = recompute.select(_key_bucket(buckets).alias("kb")).distinct().collect()
-        history = log.filter(F.col("kb").isin([r["kb"] for r in bucket_rows])).join(recompute_side, keys, "left_semi")
+    if recomputed_buckets:  # only then are earlier batches of the log read, and only these buckets
+        log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
+        history = log.filter(F.col("kb").isin(recomputed_buckets)).join(recompute, keys, "left_semi")
         latest_versions = history.groupBy(*keys, "resource_id").agg(
             F.max_by(F.struct("value", "effective_date", "message_id", "status", "tombstone"), "message_id").alias("v"))
         live = latest_versions.select(*keys, "resource_id", "v.*").filter(usable)

@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 def _last_commit(spark: SparkSession, root: str, before: int | None) -> int | None:
     try:
         commits = spark.read.schema("version bigint").json(f"{root}/_commits")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing was committed yet
     if before is not None:
         commits = commits.filter(F.col("version") < F.lit(before))
     return commits.agg(F.max("version")).first()[0]
@@ -40,9 +42,12 @@ class BucketedTable:
     current rows are; a commit record then makes version N visible. Readers
     take the highest committed manifest. Re-running a micro-batch rewrites the
     same version's buckets and manifest, so its effect is applied once.
+
+    `buckets` is fixed for the life of a table: more of them let small batches
+    rewrite less of a large table, at the cost of more files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -76,21 +81,19 @@ class BucketedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, rows: DataFrame, version: int, touched: list[int], previous: int | None) -> None:
-        """Make `rows` the whole content of the `touched` buckets in `version`; other buckets carry over."""
+        """Make `rows` the whole content of the `touched` buckets in `version`; other buckets carry over.
+
+        Rows are brought together by bucket before they are written, so each
+        bucket gets few files; adaptive execution splits a large bucket over
+        several tasks and lets one task write many small ones.
+        """
         out = f"{self.root}/v={version}"
         data = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             "kb", self.bucket_of())
-        data.write.mode("overwrite").partitionBy("kb").parquet(out)
-        written = set()
-        try:
-            for path in self.spark.read.parquet(out).inputFiles():
-                part = [p for p in path.split("/") if p.startswith("kb=")]
-                if part:
-                    written.add(int(part[-1][3:]))
-        except AnalysisException:
-            written = set()
+        data.hint("rebalance", "kb").write.mode("overwrite").partitionBy("kb").parquet(out)
+        written = self.spark.read.schema("kb int").option("basePath", out).parquet(out).distinct().collect()
         manifest = {b: v for b, v in self._manifest(previous).items() if b not in set(touched)}
-        manifest.update({b: version for b in written})
+        manifest.update({r["kb"]: version for r in written})
         records = self.spark.createDataFrame([(b, v) for b, v in sorted(manifest.items())], "bucket int, version bigint")
         records.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifests/v={version}")
         _write_commit(self.spark, self.root, version)
