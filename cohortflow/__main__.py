@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from cohortflow import session
-from cohortflow import vocabulary as V
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles, tables
 
@@ -30,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--bundle-dir", help="folder of *.json bundle documents")
     build.add_argument("--out", required=True, help="output folder")
     build.add_argument("--csv", help="CSV export folder")
-    build.add_argument("--as-of", default=V.DEFAULT_AS_OF.isoformat(), help="date ages are computed at")
+    build.add_argument("--as-of", type=dt.date.fromisoformat, help="date ages are computed at (default: today)")
     build.add_argument("--single-csv", action="store_true", help="write the CSV export as one file (small exports)")
     args = parser.parse_args(argv)
 
@@ -38,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     session.use_utc(spark)
     files = (tables.bundle_files(spark, args.tables) if args.tables
              else bundles.read_bundle_directory(spark, args.bundle_dir))
-    dataset = ingest.build_patient_dataset(spark, files, args.out, as_of=dt.date.fromisoformat(args.as_of),
+    dataset = ingest.build_patient_dataset(spark, files, args.out, as_of=args.as_of,
                                            csv_path=args.csv, single_csv=args.single_csv)
     print(f"patient dataset written to {args.out}/patient_dataset ({dataset.count()} rows)")
 

@@ -19,17 +19,17 @@ from cohortflow.functions import fhir
 _KEY = ("source_file", "entry_index")
 
 
-def age_at(birth_date: Column, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> Column:
-    """Whole 365-day periods from birth to `as_of`: floor(days / 365).
+def age_at(birth_date: Column, as_of: dt.date | Column | None = None) -> Column:
+    """Whole 365-day periods from birth to `as_of` (default: today): floor(days / 365).
 
     Not calendar age: it keeps counting after death, is negative for a birth
     after `as_of`, and is NULL without a birth date.
     """
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    as_of_col = F.current_date() if as_of is None else as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     return F.floor(F.datediff(as_of_col, birth_date) / F.lit(365)).cast("bigint")
 
 
-def patient_columns(r: Column, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> list[Column]:
+def patient_columns(r: Column, as_of: dt.date | Column | None = None) -> list[Column]:
     """Patient fields of a decoded resource, in the patients table order."""
     names = F.from_json(r.getField("name"), S.HUMAN_NAMES, {"mode": "PERMISSIVE"})
     name = fhir.first(names)
@@ -90,7 +90,7 @@ def _of_type(entries: DataFrame, resource_type: str) -> DataFrame:
     return entries.filter(F.col("r.resourceType") == F.lit(resource_type))
 
 
-def fhir_patients(entries: DataFrame, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> DataFrame:
+def fhir_patients(entries: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
     return _of_type(entries, "Patient").select(*patient_columns(F.col("r"), as_of), *_KEY)
 
 
@@ -106,7 +106,7 @@ def fhir_encounters(entries: DataFrame) -> DataFrame:
     return _of_type(entries, "Encounter").select(*encounter_columns(F.col("r")), *_KEY)
 
 
-def flat_resources(entries: DataFrame, as_of: dt.date | Column = V.DEFAULT_AS_OF) -> DataFrame:
+def flat_resources(entries: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
     """All four tables in one pass: one row per entry with `resource_table` and every flat column.
 
     Entries of other resource types are kept with resource_table 'other' and

@@ -29,13 +29,13 @@ def _entries_schema() -> T.StructType:
     ])
 
 
-def staged_schema(spark: SparkSession, as_of: dt.date = V.DEFAULT_AS_OF) -> T.StructType:
+def staged_schema(spark: SparkSession, as_of: dt.date | None = None) -> T.StructType:
     """Schema of the staged resource table (the flat rows of `flatten.flat_resources`)."""
     empty = spark.createDataFrame([], _entries_schema())
     return flatten.flat_resources(empty, as_of).schema
 
 
-def write_resource_tables(files: DataFrame, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF,
+def write_resource_tables(files: DataFrame, out_dir: str, as_of: dt.date | None = None,
                           prefix: str = V.LANDING_PREFIX, mode: str = "overwrite") -> None:
     """Decode the accepted files and write all four resource tables in one pass.
 
@@ -45,12 +45,12 @@ def write_resource_tables(files: DataFrame, out_dir: str, as_of: dt.date = V.DEF
     flat.write.mode(mode).partitionBy("resource_table").parquet(out_dir)
 
 
-def read_staged(spark: SparkSession, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def read_staged(spark: SparkSession, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return spark.read.schema(staged_schema(spark, as_of)).parquet(out_dir)
 
 
 def read_resource_table(spark: SparkSession, out_dir: str, table: str,
-                        as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.date | None = None) -> DataFrame:
     """One resource table in its declared schema; empty (not an error) when it has no rows."""
     return flatten.table_from_flat(read_staged(spark, out_dir, as_of), table)
 
@@ -75,19 +75,19 @@ def per_file_counts(files: DataFrame, staged: DataFrame, prefix: str = V.LANDING
 
 
 def ingest_bundles(spark: SparkSession, files: DataFrame, out_dir: str,
-                   as_of: dt.date = V.DEFAULT_AS_OF, prefix: str = V.LANDING_PREFIX) -> DataFrame:
+                   as_of: dt.date | None = None, prefix: str = V.LANDING_PREFIX) -> DataFrame:
     """Whole ingestion job: write the four resource tables under `out_dir`, return per-file counts."""
     write_resource_tables(files, out_dir, as_of, prefix)
     return per_file_counts(files, read_staged(spark, out_dir, as_of), prefix)
 
 
-def write_declared_tables(spark: SparkSession, staged_dir: str, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> None:
+def write_declared_tables(spark: SparkSession, staged_dir: str, out_dir: str, as_of: dt.date | None = None) -> None:
     """The four resource tables as `<out_dir>/<table>`, each in its declared schema, empty ones included."""
     for table in ("patients", "conditions", "observations", "encounters"):
         read_resource_table(spark, staged_dir, table, as_of).write.parquet(f"{out_dir}/{table}")
 
 
-def resource_counts(spark: SparkSession, out_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def resource_counts(spark: SparkSession, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Exactly four rows: each resource table and its row count, zeros included."""
     staged = read_staged(spark, out_dir, as_of).filter(F.col("resource_table") != F.lit("other"))
     counts = staged.groupBy("resource_table").agg(F.count(F.lit(1)).alias("n"))
@@ -100,7 +100,7 @@ def resource_counts(spark: SparkSession, out_dir: str, as_of: dt.date = V.DEFAUL
     )
 
 
-def dataset_from_staged(spark: SparkSession, staged_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def dataset_from_staged(spark: SparkSession, staged_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The patient dataset (lazy) from staged resource tables."""
     patients = read_resource_table(spark, staged_dir, "patients", as_of)
     conditions = read_resource_table(spark, staged_dir, "conditions", as_of)
@@ -109,7 +109,7 @@ def dataset_from_staged(spark: SparkSession, staged_dir: str, as_of: dt.date = V
 
 
 def build_patient_dataset(spark: SparkSession, files: DataFrame, out_dir: str,
-                          as_of: dt.date = V.DEFAULT_AS_OF, csv_path: str | None = None,
+                          as_of: dt.date | None = None, csv_path: str | None = None,
                           prefix: str = V.LANDING_PREFIX, single_csv: bool = False) -> DataFrame:
     """Flagship job: landed bundles -> resource tables -> patient dataset table (+ CSV export).
 

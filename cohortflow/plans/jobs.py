@@ -60,7 +60,7 @@ def staged_resources(spark: SparkSession, tables_dir: str) -> str:
 
     def build() -> str:
         out = session.fresh_dir(spark, "staged_resources")
-        ingest.write_resource_tables(tables.bundle_files(spark, tables_dir), out)
+        ingest.write_resource_tables(tables.bundle_files(spark, tables_dir), out, V.REPORT_DATE)
         return out
 
     return _once(_STAGED, _key(spark, tables_dir), build)
@@ -115,7 +115,7 @@ def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fhir_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.fhir_patients(_entries(spark, tables_dir))
+    return flatten.fhir_patients(_entries(spark, tables_dir), V.REPORT_DATE)
 
 
 def fhir_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def bundle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole ingestion: write the four resource tables into a fresh folder, return per-file counts."""
     session.use_utc(spark)
     out = session.fresh_dir(spark, "bundle_ingest")
-    counts = ingest.ingest_bundles(spark, tables.bundle_files(spark, tables_dir), f"{out}/staged")
+    counts = ingest.ingest_bundles(spark, tables.bundle_files(spark, tables_dir), f"{out}/staged", V.REPORT_DATE)
     ingest.write_declared_tables(spark, f"{out}/staged", out)
     return counts
 
@@ -145,7 +145,7 @@ def resource_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def patient_age(spark: SparkSession, tables_dir: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def patient_age(spark: SparkSession, tables_dir: str, as_of: dt.date = V.REPORT_DATE) -> DataFrame:
     patients = _resource(spark, tables_dir, "patients")
     return patients.select("source_file", "entry_index", "patient_id", "birth_date",
                            flatten.age_at(F.col("birth_date"), as_of).alias("age"))
@@ -236,7 +236,7 @@ def patient_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.fresh_dir(spark, "patient_dataset_job")
     key = _key(spark, tables_dir)  # before the build, so that files landing meanwhile make the next report build again
     files = tables.bundle_files(spark, tables_dir)
-    built = ingest.build_patient_dataset(spark, files, out, csv_path=session.export_dir(spark, "patient_dataset_csv", tables_dir))
+    built = ingest.build_patient_dataset(spark, files, out, V.REPORT_DATE, csv_path=session.export_dir(spark, "patient_dataset_csv", tables_dir))
     _STAGED[key], _DATASETS[key] = f"{out}/resources", f"{out}/patient_dataset"
     return built
 

@@ -46,7 +46,7 @@ def _ingested_files(spark: SparkSession, root: str) -> BucketedTable:
     return BucketedTable(spark, f"{root}/files", INGESTED_FILES, ["path"])
 
 
-def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date = V.DEFAULT_AS_OF,
+def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date | None = None,
                        batch_id: int | None = None) -> DataFrame:
     """Staged flat resource rows written by the stream so far, or by one batch only (with their batch_id)."""
     base = ingest.staged_schema(spark, as_of)
@@ -70,7 +70,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     flat.write.mode("overwrite").partitionBy("resource_table").parquet(f"{root}/staged/batch_id={batch_id}")
 
 
-def start_bundle_ingest(files: DataFrame, root: str, checkpoint_dir: str, as_of: dt.date = V.DEFAULT_AS_OF,
+def start_bundle_ingest(files: DataFrame, root: str, checkpoint_dir: str, as_of: dt.date | None = None,
                         prefix: str = V.LANDING_PREFIX, after_batch: BatchHook | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start ingesting landed files as they arrive; `after_batch(spark, batch_id, root)` runs after each batch."""
@@ -86,11 +86,11 @@ def start_bundle_ingest(files: DataFrame, root: str, checkpoint_dir: str, as_of:
     return writer.start()
 
 
-def stream_resource_table(spark: SparkSession, root: str, table: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def stream_resource_table(spark: SparkSession, root: str, table: str, as_of: dt.date | None = None) -> DataFrame:
     return flatten.table_from_flat(read_stream_staged(spark, root, as_of), table)
 
 
-def stream_file_counts(spark: SparkSession, root: str, as_of: dt.date = V.DEFAULT_AS_OF) -> DataFrame:
+def stream_file_counts(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Per ingested file: rows given to each resource table and other entries (zeros included)."""
     files = _ingested_files(spark, root).read().select("path")
     return ingest.per_file_counts(files, read_stream_staged(spark, root, as_of))
@@ -150,7 +150,7 @@ def _batch_features(conditions: DataFrame, observations: DataFrame) -> DataFrame
     return flag_rows.unionByName(metric_rows)
 
 
-def dataset_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
+def dataset_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
     """After each batch, rebuild the dataset rows of every patient id the batch touched.
 
     Per-patient features (flags and the best reading of each metric, with its
@@ -200,7 +200,7 @@ def read_stream_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- patient master, latest export wins
 
-def master_upsert_hook(as_of: dt.date = V.DEFAULT_AS_OF) -> BatchHook:
+def master_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
     """After each batch, merge its Patient rows into the master: one row per patient id, latest export wins.
 
     The merge is a max (by file modified_at, then source_file, then

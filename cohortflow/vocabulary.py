@@ -34,8 +34,8 @@ RESOURCE_TABLES: dict[str, str] = {
     "Encounter": "encounters",
 }
 
-# Date at which ages are computed unless the caller passes another one.
-DEFAULT_AS_OF = _dt.date(2026, 8, 18)
+# Date at which the ready-made jobs compute ages, so that their reports can be repeated.
+REPORT_DATE = _dt.date(2026, 8, 18)
 
 # Risk score points: value < edge gives the index of the first edge it is under.
 AGE_POINT_EDGES = (40, 55, 70)          # 0, 1, 2, else 3

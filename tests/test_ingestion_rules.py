@@ -107,7 +107,7 @@ def test_patient_flattening(spark):
         patient("p7", birthDate="1949-09-06"), patient("p8", birthDate="1970-09-02"),
         patient("p9", birthDate="2026-08-19"), patient("p10", birthDate="1990"), patient("p11", birthDate="12/03/1990"),
     )
-    got = {r["patient_id"]: r for r in flatten.fhir_patients(entries).collect()}
+    got = {r["patient_id"]: r for r in flatten.fhir_patients(entries, dt.date(2026, 8, 18)).collect()}
     assert (got["p1"]["full_name"], got["p1"]["gender"], got["p1"]["city"], got["p1"]["state"]) == (
         "Ottilie Brandvik", "female", "Lillevik", "Nordfylke")
     assert got["p1"]["age"] > 30

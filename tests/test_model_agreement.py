@@ -32,14 +32,14 @@ def model(folder):
 @pytest.fixture(scope="module")
 def staged(spark, folder, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("staged") / "resources")
-    ingest.write_resource_tables(tables.bundle_files(spark, folder), out)
+    ingest.write_resource_tables(tables.bundle_files(spark, folder), out, M.AS_OF)
     return out
 
 
 @pytest.mark.parametrize("table", ["patients", "conditions", "observations", "encounters"])
 def test_flat_tables_match_model(spark, folder, model, table):
     entries = bundles.entries(tables.bundle_files(spark, folder))
-    fn = {"patients": flatten.fhir_patients, "conditions": flatten.fhir_conditions,
+    fn = {"patients": lambda e: flatten.fhir_patients(e, M.AS_OF), "conditions": flatten.fhir_conditions,
           "observations": flatten.fhir_observations, "encounters": flatten.fhir_encounters}[table]
     cols = S.column_names(S.RESOURCE_TABLE_SCHEMAS[table])
     assert_same_rows(fn(entries).collect(), model[table], cols)

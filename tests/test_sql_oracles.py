@@ -13,6 +13,7 @@ from cohortflow.operators.feed_sql import METRIC_TRENDS_MONTHLY_SQL
 from cohortflow.operators.reports_sql import COHORT_SQL, REPORT_SQL
 from cohortflow.plans import ingest
 from cohortflow.sources import tables
+from cohortflow.vocabulary import REPORT_DATE
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -23,7 +24,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def written_dataset(spark, folder, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("ds"))
-    ingest.build_patient_dataset(spark, tables.bundle_files(spark, folder), out)
+    ingest.build_patient_dataset(spark, tables.bundle_files(spark, folder), out, REPORT_DATE)
     return out + "/patient_dataset"
 
 
