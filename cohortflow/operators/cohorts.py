@@ -207,3 +207,41 @@ def cohort_summary(members: DataFrame) -> DataFrame:
     n = F.col("nb_patients")
     return row.select("nb_patients", pct_half_up(F.col("_d"), n).alias("prevalence_diabete_pct"),
                       pct_half_up(F.col("_h"), n).alias("prevalence_hta_pct"), "score_moyen")
+
+
+#: Genders of the clinical standard, as written there.
+KNOWN_GENDERS = ("female", "male", "other", "unknown")
+
+
+def cohort_definition_audit(dataset: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """One row per cohort: what in its definition keeps it from matching, and how many rows it keeps.
+
+    inverted_range: the youngest age is above the oldest; no_age: no row has an age in range;
+    absent_genders: listed genders that no row has; miscased_genders: listed ones that
+    are known genders only in lower case. never_matches: no_age, or genders are listed and no row has any.
+    """
+    cells = patient_cells(dataset)
+    aged = cells.filter(F.col("age").isNotNull())
+    genders = cells.select("gender").dropna().distinct().withColumn("present", F.lit(True))
+    listed = cohorts.select("cohort_id", F.explode(F.array_distinct("genders")).alias("gender")).dropna()
+    checked = listed.join(genders, "gender", "left").groupBy("cohort_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("present").isNull(), F.col("gender")))).alias("absent"),
+        F.bool_or(F.col("present").isNotNull()).alias("some_present"))
+    bounds = _age_range(aged)
+    in_range = cohorts.select("cohort_id").limit(0) if bounds is None else cohort_age_keys(cohorts, *bounds).join(
+        aged.select("age").distinct(), "age").select("cohort_id").distinct()
+    kept = cohort_members(cells, cohorts).groupBy("cohort_id").agg(F.sum("n_rows").alias("n"))
+    none = F.array().cast("array<string>")
+    miscased = F.filter("genders", lambda g: ~g.isin(*KNOWN_GENDERS) & F.lower(g).isin(*KNOWN_GENDERS))
+    no_age = F.col("has_age").isNull()
+    lists_genders = F.coalesce(F.size("genders") > 0, F.lit(False))
+    return (
+        cohorts.join(in_range.withColumn("has_age", F.lit(True)), "cohort_id", "left")
+        .join(checked, "cohort_id", "left").join(kept, "cohort_id", "left")
+        .select("cohort_id", "label",
+                F.coalesce(F.col("age_min") > F.col("age_max"), F.lit(False)).alias("inverted_range"),
+                no_age.alias("no_age"), F.coalesce("absent", none).alias("absent_genders"),
+                F.coalesce(F.sort_array(F.array_distinct(miscased)), none).alias("miscased_genders"),
+                (no_age | (lists_genders & ~F.coalesce("some_present", F.lit(False)))).alias("never_matches"),
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("nb_patients"))
+    )

@@ -111,18 +111,20 @@ def latest_observations_pivot(
     metric_obs: DataFrame,
     metrics: Sequence[str] = V.METRIC_COLUMNS,
     tie_breaks: Sequence[str] = ("source_file", "entry_index"),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per patient with a reading of a listed metric, one column per metric.
 
     Built as one aggregate of conditional `max_by`s (no pivot, which would add a
-    second shuffle); every metric column exists even for empty input.
+    second shuffle); every metric column exists even for empty input. `also`
+    holds further aggregates to take on the way.
     """
     key = reading_rank(metric_obs, tie_breaks)
     aggs = [F.max_by("value", F.when(F.col("metric") == F.lit(m), key)).alias(m) for m in metrics]
     return (
         metric_obs.filter(F.col("metric").isin(*metrics))
         .groupBy("patient_id")
-        .agg(*aggs)
+        .agg(*aggs, *also)
     )
 
 
@@ -161,6 +163,10 @@ def patient_dataset(patients: DataFrame, conditions: DataFrame, observations: Da
     return with_risk_score(dataset)
 
 
+#: Tie-breaks of `feed_and_bundle_candidates`, after the date.
+CANDIDATE_ORDER = ("from_feed", "message_id", "source_file", "entry_index")
+
+
 def feed_and_bundle_candidates(metric_obs: DataFrame, feed_current: DataFrame) -> DataFrame:
     """Metric candidates from bundles and from current feed readings, with a shared ranking key.
 
@@ -189,7 +195,7 @@ def patient_dataset_with_feed(patients: DataFrame, conditions: DataFrame, observ
     """
     flags = chronic_flags(conditions, keywords)
     candidates = feed_and_bundle_candidates(metric_observations(observations, codes), feed_current_metrics)
-    pivot = latest_observations_pivot(candidates, tie_breaks=("from_feed", "message_id", "source_file", "entry_index"))
+    pivot = latest_observations_pivot(candidates, tie_breaks=CANDIDATE_ORDER)
     base = patients.select(*DATASET_PATIENT_COLUMNS)
     dataset = patients_with_metrics(patients_with_flags(base, flags, tuple(keywords)), pivot)
     return with_risk_score(dataset)

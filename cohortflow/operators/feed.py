@@ -82,14 +82,33 @@ def feed_latest(current: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -
     Ranking: undated first, then later effective_date, then greater message_id.
     value, effective_date and message_id are all NULL when no reading has a value.
     """
-    rows = with_metric(current, codes)
+    return _best_readings(with_metric(current, codes), "value", "effective_date", "message_id")
+
+
+def _best_readings(rows: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of the best-ranked reading with a value, per (patient_id, metric); NULL when there is none."""
     has_value = F.col("value").isNotNull()
     key = F.when(has_value, F.struct(F.col("effective_date").isNull(), F.col("effective_date"), F.col("message_id")))
-    best = rows.groupBy("patient_id", "metric").agg(
-        F.max_by(F.struct("value", "effective_date", "message_id"), key).alias("best"))
-    return best.select("patient_id", "metric", F.col("best.value").alias("value"),
-                       F.col("best.effective_date").alias("effective_date"),
-                       F.col("best.message_id").alias("message_id"))
+    best = rows.groupBy("patient_id", "metric").agg(F.max_by(F.struct(*columns), key).alias("best"))
+    return best.select("patient_id", "metric", *[F.col("best").getField(c).alias(c) for c in columns])
+
+
+def feed_latest_converted(current: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:
+    """`feed_latest` with units: glucose in mmol/L (any case, spaces around it) becomes mg/dL.
+
+    Every other reading keeps its value and unit as written, an unknown unit
+    included. `converted` tells which values were changed. The reading is
+    chosen by time alone, so conversion never changes which one it is.
+    """
+    in_mmol = ((F.col("metric") == F.lit("glucose")) & F.col("value").isNotNull()
+               & F.coalesce(F.lower(F.trim("unit")) == F.lit("mmol/l"), F.lit(False)))
+    rows = with_metric(current, codes).withColumn("converted", in_mmol)
+    rows = rows.withColumns({
+        "value": F.when(F.col("converted"), F.col("value") * F.lit(V.GLUCOSE_MG_DL_PER_MMOL_L)).otherwise(F.col("value")),
+        "unit": F.when(F.col("converted"), F.lit("mg/dL")).otherwise(F.col("unit")),
+    })
+    return _best_readings(rows, "value", "unit", "converted", "effective_date", "message_id").withColumn(
+        "converted", F.coalesce("converted", F.lit(False)))
 
 
 def metric_trends_monthly(current: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:

@@ -25,9 +25,12 @@ from cohortflow import schemas as S
 from cohortflow import session
 from cohortflow import vocabulary as V
 from cohortflow.operators import cohorts as C
-from cohortflow.operators import features, feed, flatten, profiles, reports
+from cohortflow.operators import factors, features, feed, flatten, follow_up, profiles, reports
+from cohortflow.operators.anonymity import anonymized
+from cohortflow.operators.master import master_candidates, merge_master
 from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
+from cohortflow.plans.adhoc import query_patients
 from cohortflow.sources import bundles, csv_store, tables
 from cohortflow.streaming.versions import BucketedTable
 
@@ -265,6 +268,26 @@ def pseudonymized_export(spark: SparkSession, tables_dir: str, salt: str = V.DEF
     return spark.read.parquet(out)
 
 
+def anonymized_export(spark: SparkSession, tables_dir: str, k: int = V.MIN_GROUP_PATIENTS) -> DataFrame:
+    """Write the dataset without identities, leaving out groups of fewer than `k` patients."""
+    out = session.fresh_dir(spark, "anonymized_export")
+    anonymized(dataset(spark, tables_dir), k).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+PATIENT_LISTING_SQL = """
+SELECT patient_id, gender, age, city, state, diabetes, hypertension, bmi, systolic_bp, diastolic_bp, hba1c, glucose,
+       risk_score, risk_category
+FROM patients
+"""
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str, statement: str = PATIENT_LISTING_SQL,
+              as_of: dt.date | None = V.REPORT_DATE) -> DataFrame:
+    """An analyst's SELECT over the table `patients`; without one, a listing of all patients. None as date: today."""
+    return query_patients(spark, dataset(spark, tables_dir), statement, as_of)
+
+
 # ---------------------------------------------------------------- reports
 
 def _report(fn):
@@ -298,6 +321,7 @@ city_risk_gap = _report(reports.city_risk_gap)
 follow_up_list = _report(reports.follow_up_list)
 high_risk_cohort = _report(reports.high_risk_cohort)
 filter_domains = _report(reports.filter_domains)
+chronic_disease_factors = _report(factors.chronic_disease_factors)
 clinical_summary = _report(profiles.clinical_summary)
 age_histogram = _report(profiles.age_histogram)
 age_histogram_by_gender = _report(profiles.age_histogram_by_gender)
@@ -339,6 +363,10 @@ def cohort_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cohort_top_cities(members)
 
 
+def cohort_definition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.cohort_definition_audit(dataset(spark, tables_dir), tables.cohort_definitions(spark, tables_dir))
+
+
 def bmi_systolic_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.bmi_systolic_points(C.cohort_members(dataset(spark, tables_dir), tables.cohort_definitions(spark, tables_dir)))
 
@@ -377,6 +405,10 @@ def observation_feed_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_latest(feed.current_readings(_feed_readings(spark, tables_dir), feed.RANKED_COLUMNS))
 
 
+def metric_unit_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_latest_converted(feed.current_readings(_feed_readings(spark, tables_dir), (*feed.RANKED_COLUMNS, "unit")))
+
+
 def metric_trends_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.metric_trends_monthly(
         feed.current_readings(_feed_readings(spark, tables_dir), ("patient_id", "obs_code", "value", "effective_date")))
@@ -406,3 +438,31 @@ def patient_dataset_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame
 def feed_quality_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.use_utc(spark)
     return feed.feed_quality_by_sender(tables.observation_messages(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- risk over time
+
+def _patient_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per patient id, from all staged exports."""
+    staged = ingest.read_staged(spark, staged_resources(spark, tables_dir))
+    return merge_master(master_candidates(flatten.table_from_flat(staged, "patients", extra=("modified_at",))))
+
+
+def _metric_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the scoring metrics from bundles and from the corrected feed."""
+    current = feed.current_readings(_feed_readings(spark, tables_dir), feed.RANKED_COLUMNS)
+    return features.feed_and_bundle_candidates(metric_observations(spark, tables_dir), feed.with_metric(current))
+
+
+def overdue_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follow_up.overdue_follow_up(
+        _patient_master(spark, tables_dir), _resource(spark, tables_dir, "conditions"), _metric_candidates(spark, tables_dir),
+        _resource(spark, tables_dir, "encounters"), V.REPORT_DATE)
+
+
+def risk_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each patient's score and class at the start of every year, and count the classes."""
+    out = session.fresh_dir(spark, "risk_snapshots")
+    follow_up.risk_snapshots(_patient_master(spark, tables_dir), _resource(spark, tables_dir, "conditions"),
+                             _metric_candidates(spark, tables_dir)).write.parquet(out)
+    return follow_up.risk_evolution(spark.read.parquet(out))

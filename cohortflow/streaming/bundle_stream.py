@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
 from cohortflow.operators import features, flatten
+from cohortflow.operators.master import master_candidates, merge_master
 from cohortflow.operators.scoring import with_risk_score
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles
@@ -210,11 +211,7 @@ def master_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
         table = BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"])
         staged = read_stream_staged(spark, root, as_of, batch_id)
-        patients = flatten.table_from_flat(staged, "patients", extra=("modified_at",)).withColumnRenamed(
-            "modified_at", "last_modified_at")
-        valid = F.col("patient_id").isNotNull() & (F.col("patient_id") != F.lit(""))
-        fresh = patients.filter(valid).select(*S.column_names(S.PATIENTS), F.lit(1).cast("bigint").alias("n_versions"),
-                                              "last_modified_at")
+        fresh = master_candidates(flatten.table_from_flat(staged, "patients", extra=("modified_at",)))
         buckets = [r["b"] for r in fresh.select(table.bucket_of().alias("b")).distinct().collect()]
         previous = table.last_committed(before=batch_id)
         prev = table.read(previous, buckets)
@@ -222,16 +219,5 @@ def master_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
     return hook
 
 
-def merge_master(rows: DataFrame) -> DataFrame:
-    """Reduce master candidate rows to one per patient_id: the latest export's row and the summed count."""
-    cols = S.column_names(S.PATIENTS) + ["last_modified_at"]
-    key = F.struct("last_modified_at", "source_file", "entry_index")
-    merged = rows.groupBy("patient_id").agg(
-        F.max_by(F.struct(*cols), key).alias("w"), F.sum("n_versions").alias("n_versions"))
-    return merged.select(*[F.col("w").getField(c).alias(c) for c in S.column_names(S.PATIENTS)],
-                         F.col("n_versions").cast("bigint").alias("n_versions"),
-                         F.col("w.last_modified_at").alias("last_modified_at"))
-
-
 def read_stream_master(spark: SparkSession, root: str) -> DataFrame:
     return BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"]).read()

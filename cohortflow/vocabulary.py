@@ -17,6 +17,9 @@ METRIC_CODES: dict[str, str] = {
     "2339-0": "glucose",
 }
 
+# mg/dL of glucose in one mmol/L.
+GLUCOSE_MG_DL_PER_MMOL_L = 18.0
+
 # Metric columns of the patient dataset, in output (alphabetical) order.
 METRIC_COLUMNS: tuple[str, ...] = ("bmi", "diastolic_bp", "glucose", "hba1c", "systolic_bp")
 
@@ -37,6 +40,15 @@ RESOURCE_TABLES: dict[str, str] = {
 # Date at which the ready-made jobs compute ages, so that their reports can be repeated.
 REPORT_DATE = _dt.date(2026, 8, 18)
 
+# Dates at which the risk evolution looks back on the population.
+SNAPSHOT_DATES = tuple(_dt.date(year, 1, 1) for year in range(2020, 2027))
+
+# An HbA1c reading older than this many days is overdue.
+FOLLOW_UP_DAYS = 365
+
+# Patients that every combination of age band, gender and region must stand for in an anonymous export.
+MIN_GROUP_PATIENTS = 5
+
 # Risk score points: value < edge gives the index of the first edge it is under.
 AGE_POINT_EDGES = (40, 55, 70)          # 0, 1, 2, else 3
 BMI_POINT_EDGES = (25.0, 30.0, 35.0)    # 0, 1, 2, else 3
