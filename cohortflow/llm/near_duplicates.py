@@ -29,6 +29,8 @@ WORDS, THRESHOLD = 5, 0.8
 HASHES, BAND = 128, 4
 TOLERANCE, STEP = 1e-6, 16
 _BUCKET_ROWS, _BLOCK_SHINGLES = 4096, 2_000_000
+#: Nodes of a block, two of which meet in a task as a matrix of all their pairs.
+_BLOCK_NODES = 2048
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _random.integers(1, 2**63, HASHES, dtype=np.uint64)
@@ -136,8 +138,8 @@ def likely_links(nodes: DataFrame, threshold: float) -> DataFrame:
 
 def _likeness(sets: list[np.ndarray]) -> np.ndarray:
     """Exact Jaccard likeness of all pairs of sets."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    sizes = np.array([len(s) for s in sets], np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
@@ -160,7 +162,7 @@ def verified_links(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """
     def verified(batches):
         for table, cuts in whole_groups(batches, ["component", "low", "high"]):
-            node, copies, block = (table.column(c).to_numpy() for c in ("node", "copies", "block"))
+            node, copies, block, low, high = (table.column(c).to_numpy() for c in ("node", "copies", "block", "low", "high"))
             sets: list[np.ndarray] = []
             for _, _, data, offsets in arrays.text_slices(table.column("text")):
                 grams, at = shingle_sets(data, offsets, width)
@@ -169,7 +171,7 @@ def verified_links(texts: DataFrame, width: int, threshold: float) -> DataFrame:
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
                 linked = _likeness(sets[start:stop]) >= np.float32(threshold) - 1e-6
                 np.fill_diagonal(linked, False)
-                if len(np.unique(block[start:stop])) > 1:
+                if low[start] != high[start]:  # pairs within one block are compared where it meets itself
                     linked &= block[start:stop, None] != block[None, start:stop]
                 label = connected(stop - start, *np.nonzero(np.triu(linked)))
                 out[0].append(node[start:stop])
@@ -177,8 +179,9 @@ def verified_links(texts: DataFrame, width: int, threshold: float) -> DataFrame:
                 out[2].append(linked @ copies[start:stop])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in out], ["node", "other", "links"])
 
-    total = texts.groupBy("component").agg(F.sum("size").alias("total"))
-    dealt = deal_pairs(texts.join(total, "component"), "component", "node", F.ceil(F.col("total") / _BLOCK_SHINGLES))
+    total = texts.groupBy("component").agg(F.sum("size").alias("total"), F.count("*").alias("nodes"))
+    blocks = F.greatest(F.ceil(F.col("total") / _BLOCK_SHINGLES), F.ceil(F.col("nodes") / _BLOCK_NODES))
+    dealt = deal_pairs(texts.join(total, "component"), "component", "node", blocks)
     return dealt.select("component", "low", "high", "block", "node", "copies", "text").mapInArrow(verified, "node long, other long, links long")
 
 

@@ -102,9 +102,9 @@ def _shingles(text):
     return frozenset(zip(*[words[k:] for k in range(5)], strict=False)) if len(words) >= 5 else frozenset([tuple(words)] if words else [])
 
 
-@pytest.mark.parametrize("block", [2_000_000, 300])
-def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", block)  # a small block deals one group over several tasks
+@pytest.mark.parametrize(("limit", "most"), [("_BLOCK_NODES", 2048), ("_BLOCK_NODES", 2), ("_BLOCK_SHINGLES", 300)])
+def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, limit, most):
+    monkeypatch.setattr(near_duplicates, limit, most)  # a small block deals one group over several tasks
     pick, texts = random.Random(1), []
     for seed in range(12):
         words = _prose(seed, 90).split()
