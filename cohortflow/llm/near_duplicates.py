@@ -10,7 +10,9 @@ every link found counts. No pair is written as a row of its own.
 Defined cases: words are runs of letters and digits, ASCII case ignored; a
 text of fewer words than an n-gram has one n-gram, all its words; null texts
 and texts without words are like no other text; rows that repeat an id and
-text are copies of each other. Hashes of 64 bits stand for n-grams and nodes.
+text are copies of each other. An id may be missing or stand for several texts,
+so a class is named by the id and the text of one of its documents. Hashes of
+64 bits stand for n-grams and nodes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ TOLERANCE, STEP = 1e-6, 16
 _BUCKET_ROWS, _BLOCK_SHINGLES = 4096, 2_000_000
 #: Nodes of a block, two of which meet in a task as a matrix of all their pairs.
 _BLOCK_NODES = 2048
+#: Any character of a word: an ASCII letter or digit, or a non-ASCII one.
+_WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _random.integers(1, 2**63, HASHES, dtype=np.uint64)
@@ -186,13 +190,14 @@ def verified_links(texts: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """`doc_id, version, class_id, n_links` of each row.
+    """`doc_id, version, class_id, class_version, n_links` of each row.
 
-    `class_id` is the smallest id of the documents that links connect, `n_links` the number of other documents
-    whose likeness reaches the threshold, copies included. `version` is a hash of the text, for joining back.
+    `class_id` is the smallest id of the documents that links connect, null if none has an id, `n_links` the number
+    of other documents whose likeness reaches the threshold, copies included. `version` is a hash of the text, for
+    joining back, and `class_version` that of the document `class_id` stems from: only both tell any two classes apart.
     """
     signed = signatures(docs, width).checkpoint()
-    own = F.struct("doc_id", "version")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")  # missing ids come last
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.count("*").alias("copies"), F.min(own).alias("first"), F.any_value("size").alias("size"))
     sketches = signed.where("node is not null").select("node", "signature", "bands").dropDuplicates(["node"])
@@ -205,17 +210,20 @@ def near_duplicate_classes(docs: DataFrame, width: int = WORDS, threshold: float
     groups = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = (nodes.join(groups, "node", "left").join(counted, "node", "left")
-             .select("node", F.coalesce("component", "node").alias("component"), "copies", "links", "first.doc_id"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    named = named.join(smallest, "component").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+             .select("node", F.coalesce("component", "node").alias("component"), "copies", "links", "first"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("class"))
+    named = named.join(smallest, "component").select("node", "class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    alone = F.col("node").isNull()
     return signed.select("doc_id", "version", "node").join(named, "node", "left").select(
-        "doc_id", "version", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "doc_id", "version", F.when(alone, F.col("doc_id")).otherwise(F.col("class.doc_id")).alias("class_id"),
+        F.when(alone, F.col("version")).otherwise(F.col("class.version")).alias("class_version"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one(docs: DataFrame, width: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` with the smallest id of every class of near duplicates, each once."""
-    classes = near_duplicate_classes(docs, width, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    keepers = classes.groupBy(F.col("doc_id").alias("_id")).agg(F.min("version").alias("_version"))
-    kept = docs.join(keepers, docs["doc_id"].eqNullSafe(keepers["_id"]) & (F.xxhash64("text") == F.col("_version")))
-    return kept.dropDuplicates(["_id", "_version"]).select(*docs.columns)
+    """`docs` with one document of every class of near duplicates, that of the smallest id, and all texts without words."""
+    has_words = F.coalesce(F.col("text").rlike(_WORD_CHARACTER), F.lit(False))
+    classes = near_duplicate_classes(docs, width, threshold)
+    keepers = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("version") == F.col("class_version"))).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    kept = docs.where(has_words).join(keepers, docs["doc_id"].eqNullSafe(keepers["_id"]) & (F.xxhash64("text") == F.col("_version")))
+    return kept.dropDuplicates(["_id", "_version"]).select(*docs.columns).unionAll(docs.where(~has_words))

@@ -124,6 +124,17 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch, limit, most):
     assert sorted(r["doc_id"] for r in near_duplicates.keep_one(make_docs(*texts)).collect()) == sorted(set(group))
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(make_docs):
+    a, b, c, d, e = (_prose(i, 60) for i in range(5))
+    docs = make_docs((None, a), (None, a + " end"), (None, b), (7, c), (None, c), (7, d), (7, d), (8, e), (7, e + " end"), (None, "?"), (None, "!"), (None, None), (None, None))
+    kept = sorted(((r["doc_id"], r["text"]) for r in near_duplicates.keep_one(docs).collect()), key=str)
+    first = (None, a) if (None, a) in kept else (None, a + " end")
+    assert kept == sorted([first, (None, b), (7, c), (7, d), (7, e + " end"), (None, "?"), (None, "!"), (None, None), (None, None)], key=str)
+    classes = near_duplicates.near_duplicate_classes(docs.where("text rlike '[a-z]'")).collect()
+    assert len({(r["class_id"], r["class_version"]) for r in classes}) == 5
+    assert sorted(r["class_id"] or 0 for r in classes) == [0, 0, 0, 7, 7, 7, 7, 7, 7]
+
+
 def test_suffixes_come_sorted():
     data = np.frombuffer((b"abcab" * 40 + b"abd") * 3, np.uint8)
     starts = np.random.default_rng(3).permutation(len(data) - 50)
