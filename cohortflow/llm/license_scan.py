@@ -5,7 +5,10 @@ exact set-similarity join of text lines with notice templates: every line that
 holds at least `containment` of a template's distinct words is found. Words are
 ordered by how many documents hold them, rarest first, and only lines that
 share a template's rarest words (its prefix) become candidates; length and
-position filters drop more of them before the word sets are compared.
+position filters drop more of them before the word sets are compared. Notices
+that wrap are found in the same way among consecutive words, wherever the lines
+break: twice as many words as the template has, so that words between the lines,
+such as comment markers, do no harm.
 
 Defined cases: a null text has no words; one line may match several templates;
 words of a template that no document holds count as missing.
@@ -67,11 +70,41 @@ def _places(parts: list[str], label: str) -> Column:
     return F.transform(starts, lambda i: F.struct(i.cast("long").alias("word"), F.lit(label).alias("label")))
 
 
+def _may_hold(text: Column, sets: dict[str, list[str]], containment: float) -> Column:
+    """Whether a whole text has enough words of any template; no part of it matches otherwise."""
+    known = F.array(*map(F.lit, sorted({w for words in sets.values() for w in words})))
+    enough = lambda held: reduce(lambda a, b: a | b, [
+        F.size(F.array_intersect(held, F.array(*map(F.lit, words)))) >= math.ceil(containment * len(words)) for words in sets.values()])
+    return F.exists(F.array(F.array_intersect(_words(text), known)), enough)  # as an array's element, the words are found once
+
+
+def _wrapped_matches(texts: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
+    """`doc_id, line, label, score` of templates found among consecutive words; `line` is null."""
+    wanted = []
+    for label, notice in templates.items():
+        words = sorted(set(notice.split()))
+        wanted.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"),
+                               F.lit(math.ceil(containment * len(words))).alias("need"), F.lit(2 * len(notice.split())).alias("width")))
+    held = lambda words: F.size(F.array_intersect(words, F.col("template.words")))
+    pairs = texts.select("doc_id", _words(F.col("text")).alias("words")).withColumn("template", F.explode(F.array(*wanted)))
+    pairs = pairs.where(held(F.col("words")) >= F.col("template.need"))
+    # the best stretch begins with a word of the template
+    best = F.array_max(F.transform("words", lambda word, i: F.when(
+        F.array_contains("template.words", word), held(F.slice("words", i + 1, F.col("template.width"))))))
+    pairs = pairs.select("doc_id", "template", best.alias("shared")).where(F.col("shared") >= F.col("template.need"))
+    return pairs.select("doc_id", F.lit(None).cast("struct<a:bigint,b:bigint>").alias("line"), "template.label",
+                        (F.col("shared") / F.size("template.words")).alias("score"))
+
+
 def notice_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """One row per document id, matching line text hash and template: `doc_id, line, label, score`."""
+    """One row per document id, matching line text hash and template: `doc_id, line, label, score`.
+
+    Matches among consecutive words, whatever their lines, have a row of their own, in which `line` is null.
+    """
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
     vocabulary = sorted({w for words in sets.values() for w in words})
-    lines = docs.select("doc_id", F.explode(F.split(whole_text(), "\n", -1)).alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text")).where(_may_hold(whole_text(), sets, containment))
+    lines = texts.select("doc_id", F.explode(F.split("text", "\n", -1)).alias("text"))
     known = F.array(*map(F.lit, vocabulary))
     lines = lines.select("doc_id", hash128(F.col("text")).alias("line"),
                          F.array_intersect(_words(F.col("text")), known).alias("words"))
@@ -95,8 +128,9 @@ def notice_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, conta
         .where("size(words) >= need")
         .where(F.least(F.size("words") - F.col("pos"), F.size("template") - F.col("at")) + F.least("pos", "at") >= F.col("need")))
     shared = F.size(F.array_intersect("words", "template"))
-    return (candidates.where(shared >= F.col("need"))
-            .select("doc_id", "line", "label", (shared / F.size("template")).alias("score")).distinct())
+    in_lines = (candidates.where(shared >= F.col("need"))
+                .select("doc_id", "line", "label", (shared / F.size("template")).alias("score")).distinct())
+    return in_lines.unionAll(_wrapped_matches(texts, templates, containment))
 
 
 def scan(docs: DataFrame) -> DataFrame:

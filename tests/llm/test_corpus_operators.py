@@ -50,6 +50,18 @@ def test_licence_phrases_and_notices(make_docs):
     assert rows[2]["base_labels"] == "cc-by" and len(rows) == 3 + len(ODD) and rows[3]["n_words"] == 0
 
 
+def test_notices_that_wrap_are_found(make_docs):
+    notices = {
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mpl": "rem This Source Code Form is subject to the terms of the Mozilla Public\nrem License, v. 2.0. If a copy",
+        "unlicense": "This is free\nand unencumbered\r\nsoftware released\ninto the\npublic domain."}
+    apart = f"\n{_prose(1, 40)}\n".join(notices["bsd"].split())  # all words of a notice, far from each other
+    docs = make_docs(*[f"{_prose(i, 50)}\n{text}\n{_prose(i + 9, 50)}" for i, text in enumerate(notices.values())], apart)
+    got = {r["doc_id"]: (r["labels"], r["score"] >= 0.9) for r in license_scan.scan(docs).collect()}
+    assert got == {**{i: (label, True) for i, label in enumerate(notices)}, len(notices): ("", False)}
+
+
 def test_notice_join_equals_comparing_every_line(make_docs):
     pick, words = random.Random(4), " ".join(license_scan.TEMPLATES.values()).split()
     lines = [" ".join(pick.sample(list(t.split()), pick.randint(len(t.split()) - 3, len(t.split()))) + pick.choices(words, k=pick.randint(0, 4)))
