@@ -1,7 +1,8 @@
 """Merkle fingerprints of documents.
 
 A text is cut into lines, and long lines into sentences or short runs: these
-paragraphs are the leaves. Eight neighbours form a section, and the section
+paragraphs are the leaves. The opening of every text is cut finer, whatever its
+length, so that short texts have several leaves too. Eight neighbours form a section, and the section
 digests form the root. Equal roots mean equal texts; where roots differ, only
 the sections whose digests differ need to be looked at to locate an edit.
 
@@ -20,11 +21,17 @@ from cohortflow.llm.text import whole_text
 SECTION = 8
 #: A paragraph ends at a line break or sentence end, or after 120 characters.
 PARAGRAPH = r"[^.!?\n]{0,119}[.!?\n]|[^.!?\n]{1,120}"
+#: Characters at the start of a text and how many of them make a leaf: two sections of eight leaves.
+OPENING = ((24, 3), (96, 12))
 _BUCKET_ROWS, _MOST_BUCKETS = 500, 100_000
 
 
 def paragraph_digests(text: Column) -> Column:
-    pieces = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
+    cut, start = [], 1
+    for length, leaf in OPENING:
+        cut.append(F.regexp_extract_all(F.substring(text, start, length), F.lit(f"(?s).{{1,{leaf}}}"), F.lit(0)))
+        start += length
+    pieces = F.concat(*cut, F.regexp_extract_all(F.substr(text, F.lit(start)), F.lit(PARAGRAPH), F.lit(0)))
     return F.when(text == "", F.array(F.xxhash64(text))).otherwise(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 

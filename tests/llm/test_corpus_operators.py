@@ -83,6 +83,12 @@ def test_fingerprints_tell_texts_apart_and_find_edits(make_docs):
     assert [rows[0]["paragraphs"][i] for i in found] == [rows[0]["paragraphs"][-2]]
 
 
+def test_short_texts_are_like_their_edited_copies(make_docs):
+    texts = [_prose(i, 60)[:n] for i, n in enumerate((4, 5, 7, 9, 13, 30, 60, 110, 126, 200))]
+    rows = fingerprints.edit_likeness(make_docs(*texts)).collect()
+    assert len(rows) == len(texts) and all(0.3 < r["near_edited"] < 1 and r["near_next"] < 0.3 for r in rows if r["n_chars"] < 200)
+
+
 def test_next_document_by_id(make_docs, monkeypatch):
     monkeypatch.setattr(fingerprints, "_BUCKET_ROWS", 3)
     ids = sorted(random.Random(2).sample(range(-10**12, 10**12), 40)) + [2**62]
