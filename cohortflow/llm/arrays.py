@@ -76,19 +76,20 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[in
         start = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, blank_separated: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word and the number of words before each text (one more entry than texts).
-
-    Words are runs of letters, digits and non-ASCII bytes, or of anything but white space; ASCII case is ignored.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank_separated: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word: runs of letters, digits and non-ASCII bytes, or of anything but white space."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_IS_BLANK[data] if blank_separated else _IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
     begins[firsts] = inside[firsts]  # a word never runs over from the text before
-    starts = np.flatnonzero(begins)
-    stops = np.flatnonzero(inside[:-1] & (~inside[1:] | begins[1:])) + 1
+    return np.flatnonzero(begins), np.flatnonzero(inside[:-1] & (~inside[1:] | begins[1:])) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, blank_separated: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word of `word_spans` and the number of words before each text (one more entry than texts); ASCII case is ignored."""
+    starts, stops = word_spans(data, offsets, blank_separated)
     return mix(span_hashes(prefix_hashes(_LOWER[data]), starts, stops)), np.searchsorted(starts, offsets)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import session
-from cohortflow.llm import fingerprints, license_scan, line_dedup, near_duplicates, packing, pieces, quality_model, quality_rules, suffixes, toxicity
+from cohortflow.llm import best_fit, fingerprints, license_scan, line_dedup, near_duplicates, packing, periodic, pieces, quality_model, quality_rules, suffixes, toxicity
 from cohortflow.sources.tables import read_table
 
 
@@ -79,3 +79,20 @@ def recurring_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = suffixes.remove_recurring(docs)
     return cut.select("doc_id", (F.octet_length("kept").cast("long") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Of each document: its periodic runs, the one with the most turns, and digests of all runs and of the text without their repeats."""
+    most = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    found = periodic.collapse_runs(docs).withColumn("most", most)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def best_fit_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences that cut only long documents."""
+    packed = best_fit.pack(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
