@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import session
-from cohortflow.llm import best_fit, fingerprints, license_scan, line_dedup, near_duplicates, packing, periodic, pieces, quality_model, quality_rules, suffixes, toxicity
+from cohortflow.llm import best_fit, fingerprints, license_scan, line_dedup, near_duplicates, packing, periodic, pieces, quality_model, quality_rules, ranked_search, suffixes, toxicity
 from cohortflow.sources.tables import read_table
 
 
@@ -96,3 +96,8 @@ def best_fit_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences that cut only long documents."""
     packed = best_fit.pack(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_searches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that match the words of each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
