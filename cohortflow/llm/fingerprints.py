@@ -6,9 +6,11 @@ length, so that short texts have several leaves too. Eight neighbours form a sec
 digests form the root. Equal roots mean equal texts; where roots differ, only
 the sections whose digests differ need to be looked at to locate an edit.
 
-Defined cases: a null text counts as empty and has one empty paragraph; rows
-that repeat a document id follow each other in the order of their texts; rows
-without an id come first.
+Likeness goes by the characters that equal paragraphs cover, so the finely cut
+opening weighs no more than any other part.
+
+Defined cases: a null text counts as empty and has one empty paragraph; two
+empty texts are alike by 1; rows are handled one by one, whatever their ids.
 """
 
 from __future__ import annotations
@@ -23,16 +25,18 @@ SECTION = 8
 PARAGRAPH = r"[^.!?\n]{0,119}[.!?\n]|[^.!?\n]{1,120}"
 #: Characters at the start of a text and how many of them make a leaf: two sections of eight leaves.
 OPENING = ((24, 3), (96, 12))
-_BUCKET_ROWS, _MOST_BUCKETS = 500, 100_000
+_LENGTH = 127
 
 
 def paragraph_digests(text: Column) -> Column:
+    """A hash of each paragraph whose lowest seven bits are the paragraph's length in characters."""
     cut, start = [], 1
     for length, leaf in OPENING:
         cut.append(F.regexp_extract_all(F.substring(text, start, length), F.lit(f"(?s).{{1,{leaf}}}"), F.lit(0)))
         start += length
     pieces = F.concat(*cut, F.regexp_extract_all(F.substr(text, F.lit(start)), F.lit(PARAGRAPH), F.lit(0)))
-    return F.when(text == "", F.array(F.xxhash64(text))).otherwise(F.transform(pieces, lambda p: F.xxhash64(p)))
+    digest = lambda p: F.xxhash64(p).bitwiseAND(F.lit(~_LENGTH)).bitwiseOR(F.char_length(p).cast("long"))
+    return F.when(text == "", F.array(digest(text))).otherwise(F.transform(pieces, digest))
 
 
 def section_digests(paragraphs: Column) -> Column:
@@ -46,9 +50,14 @@ def root_digest(text: Column, sections: Column) -> Column:
     return F.sha2(F.concat(F.sha2(text, 256), F.array_join(sections, "")), 256)
 
 
+def _characters(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(0).cast("long"), lambda n, d: n + d.bitwiseAND(F.lit(_LENGTH)))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct paragraphs that two trees have in common, 0 to 1."""
-    return F.size(F.array_intersect(a, b)) / F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
+    """Share of two texts' characters that lie in paragraphs of both, each distinct one counted once: 0 to 1."""
+    longer = F.greatest(_characters(F.array_distinct(a)), _characters(F.array_distinct(b)))
+    return F.when(longer == 0, F.lit(1.0)).otherwise(_characters(F.array_intersect(a, b)) / longer)
 
 
 def differing_paragraphs(sections_a: Column, paragraphs_a: Column, sections_b: Column, paragraphs_b: Column) -> Column:
@@ -66,47 +75,11 @@ def fingerprint(docs: DataFrame) -> DataFrame:
             .withColumn("fingerprint", root_digest(whole_text(), F.col("sections"))))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """`doc_id, text, next_text`: each document with the one that follows by id, the last with the first.
-
-    Ids are dealt into ranges of some hundred documents. The first document of
-    a range also goes, as a guest, to the range before it, so that a window
-    within one range sees every successor and the texts are shuffled once.
-    """
-    rows = docs.select(F.coalesce("doc_id", F.lit(-2**63)).alias("key"), "doc_id", whole_text().alias("text"))
-    low, high, n = rows.where("doc_id is not null").agg(F.min("key"), F.max("key"), F.count("*")).first()
-    if n == 0:
-        low, high, n = 0, 0, 1
-    width = max(1, -(-(high - low + 1) * max(_BUCKET_ROWS, n // _MOST_BUCKETS) // n))
-    bucket = F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(
-        F.floor((F.col("key") - low) / F.lit(width)).cast("long"))
-    firsts = rows.select(bucket.alias("bucket"), "key").groupBy("bucket").agg(F.min("key").alias("first"))
-    # at most a hundred thousand ranges, whatever the corpus holds
-    edges = sorted((r["bucket"], r["first"]) for r in firsts.collect())
-    guests = [(first, edges[i - 1][0], i == 0) for i, (_, first) in enumerate(edges)]
-    guests = docs.sparkSession.createDataFrame(guests, "first long, before long, wraps boolean")
-    place = lambda b, wraps, guest: F.struct(b.alias("bucket"), wraps.alias("wraps"), guest.alias("guest"))
-    own = place(bucket, F.lit(False), F.lit(False))
-    dealt = rows.join(F.broadcast(guests), F.col("key") == F.col("first"), "left").select(
-        "doc_id", "key", "text", F.explode(F.when(F.col("first").isNull(), F.array(own)).otherwise(
-            F.array(own, place(F.col("before"), F.col("wraps"), F.lit(True))))).alias("at"))
-    window = "lead(text) over (partition by at.bucket order by at.wraps, key, at.guest, xxhash64(text))"
-    return dealt.withColumn("next_text", F.expr(window)).where("not at.guest").select("doc_id", "text", "next_text")
-
-
-def edit_likeness(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each document and of its edited copy, and how alike the trees are.
-
-    The edited copy has its last quarter replaced by the start of the next document.
-    """
-    pairs = with_next_text(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    cut = F.floor(F.col("n_chars") / 4).cast("int")
-    pairs = pairs.withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next_text", F.lit(1), cut)))
-    trees = pairs.withColumns({f"_{c}": paragraph_digests(F.col(c)) for c in ("text", "edited", "next_text")})
-    return trees.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        root_digest(F.col("text"), section_digests(F.col("_text"))).alias("fingerprint"),
-        root_digest(F.col("edited"), section_digests(F.col("_edited"))).alias("edited_fingerprint"),
-        likeness(F.col("_text"), F.col("_edited")).alias("near_edited"),
-        likeness(F.col("_text"), F.col("_next_text")).alias("near_next"))
+def compare(texts: DataFrame, *others: str) -> DataFrame:
+    """`texts` plus the `fingerprint` of `text`, and for each column of `others` its `<name>_fingerprint` and `near_<name>`, its likeness to `text`."""
+    trees = texts.withColumns({f"_{c}": paragraph_digests(whole_text(c)) for c in ("text", *others)})
+    root = lambda c: root_digest(whole_text(c), section_digests(F.col(f"_{c}")))
+    found = {"fingerprint": root("text")}
+    for c in others:
+        found |= {f"{c}_fingerprint": root(c), f"near_{c}": likeness(F.col("_text"), F.col(f"_{c}"))}
+    return trees.select(*[c for c in texts.columns if c not in found], *[value.alias(name) for name, value in found.items()])

@@ -33,8 +33,9 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """`docs` with `text` freed of shared lines, plus `n_lines` and `n_dropped`."""
     lines = _lines(docs, min_chars)
+    # written first, so that the join is free to split a line that very many documents share
     shared = (lines.groupBy("key").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
-              .where("keeper < last").select("key", "keeper"))
+              .where("keeper < last").select("key", "keeper").checkpoint())
     dropped = (lines.join(shared, "key").where("doc > keeper")
                .groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
                .agg(F.collect_set("pos").alias("_dropped")))

@@ -12,7 +12,8 @@ text of fewer words than an n-gram has one n-gram, all its words; null texts
 and texts without words are like no other text; rows that repeat an id and
 text are copies of each other. An id may be missing or stand for several texts,
 so a class is named by the id and the text of one of its documents. Hashes of
-64 bits stand for n-grams and nodes.
+64 bits stand for n-grams and nodes. Other columns pass through, whatever their
+names; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import arrays
 from cohortflow.llm.groups import components, connected, deal_pairs, whole_groups
+from cohortflow.llm.text import pack_columns, unpack_columns
 
 WORDS, THRESHOLD = 5, 0.8
 HASHES, BAND = 128, 4
@@ -225,5 +227,6 @@ def keep_one(docs: DataFrame, width: int = WORDS, threshold: float = THRESHOLD)
     classes = near_duplicate_classes(docs, width, threshold)
     keepers = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("version") == F.col("class_version"))).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
-    kept = docs.where(has_words).join(keepers, docs["doc_id"].eqNullSafe(keepers["_id"]) & (F.xxhash64("text") == F.col("_version")))
-    return kept.dropDuplicates(["_id", "_version"]).select(*docs.columns).unionAll(docs.where(~has_words))
+    packed = pack_columns(docs)
+    kept = packed.where(has_words).join(keepers, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")))
+    return unpack_columns(kept.dropDuplicates(["_id", "_version"]), docs).unionAll(docs.where(~has_words))

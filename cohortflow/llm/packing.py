@@ -4,12 +4,14 @@ Every task tokenises its own documents. Full windows of a document become
 sequences of their own; what remains of each document is packed by minimum bin
 slack: the longest remainder opens a window, a bitset subset-sum over the
 multiset of remaining lengths finds the fill closest to capacity, and
-backtracking tells how many pieces of each length it takes. What is left at
-the end of a task is cut at powers of two, which need no padding. No text is
-shuffled, and a task holds a bounded number of tokens at a time.
+backtracking tells how many pieces of each length it takes. Where even the best
+fill leaves a gap, as among documents of similar length, another remainder is
+cut to close it. What is left at the end of a task is cut at powers of two, which
+need no padding. No text is shuffled, and a task holds a bounded number of tokens at a time.
 
 Defined cases: a null text counts as empty; every document ends with `end_id`,
-so an empty one has that token alone; repeated rows are packed one by one.
+so an empty one has that token alone; repeated rows are packed one by one;
+other columns are ignored; an empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ CAPACITY = 2048
 END_ID = 1
 #: Tokens of remainders that a task gathers before it packs them.
 BLOCK_TOKENS = 4_000_000
+#: A sequence may stay short by this share of its capacity before another document is cut for it.
+MOST_PADDING = 1 / 128
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encodings: dict[int, object] = {}
@@ -95,19 +99,34 @@ class _Packer:
         for start in range(0, full, self.capacity):
             self.put([(doc_id, start, ids[start : start + self.capacity], len(ids))])
         if rest := len(ids) - full:
-            self.waiting[rest].append((doc_id, full, ids[full:].copy(), len(ids)))
-            self.counts[rest] += 1
-            self.tokens += rest
+            self.wait((doc_id, full, ids[full:].copy(), len(ids)))
+
+    def wait(self, piece: tuple) -> None:
+        length = len(piece[2])
+        self.waiting[length].append(piece)
+        self.counts[length] += 1
+        self.tokens += length
+
+    def take(self, length: int) -> tuple:
+        self.counts[length] -= 1
+        self.tokens -= length
+        return self.waiting[length].pop()
 
     def pack(self) -> None:
         """Fills windows while what waits could fill one."""
         while self.tokens >= self.capacity:
             fill = closest_fill(self.counts, self.capacity)
-            for _ in range(min(int(self.counts[length]) // n for length, n in fill.items())):
-                self.put([self.waiting[length].pop() for length, n in fill.items() for _ in range(n)])
-                for length, n in fill.items():
-                    self.counts[length] -= n
-                    self.tokens -= length * n
+            gap = self.capacity - sum(length * n for length, n in fill.items())
+            while self.tokens >= self.capacity and all(self.counts[length] >= n for length, n in fill.items()):
+                pieces = [self.take(length) for length, n in fill.items() for _ in range(n)]
+                room = gap
+                while room > MOST_PADDING * self.capacity:
+                    doc_id, start, ids, total = self.take(int(np.flatnonzero(self.counts)[-1]))
+                    pieces.append((doc_id, start, ids[:room], total))
+                    if len(ids) > room:
+                        self.wait((doc_id, start + room, ids[room:], total))
+                    room -= len(pieces[-1][2])
+                self.put(pieces)
 
     def finish(self) -> None:
         """Cuts the last pieces into runs whose lengths are powers of two."""

@@ -7,7 +7,9 @@ very short and mostly repeated texts everywhere.
 
 Defined cases: a null text has no words and is rejected; a null language or
 source is a group of its own; a group in which a statistic hardly varies uses
-the least spread of `RULES`, so usual documents are never rejected for noise.
+the least spread of `RULES`, so usual documents are never rejected for noise;
+repeated rows are judged alike; other columns pass through, whatever their
+names; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.groups import split_by_keys
-from cohortflow.llm.text import WHITESPACE, strip, whole_text
+from cohortflow.llm.text import WHITESPACE, pack_columns, strip, unpack_columns, whole_text
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -111,5 +113,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     judged = rejected_or_kept(docs.select("doc_id", "text", *GROUP).withColumn("_row", row))
     rejected = judged.where(~F.col("kept")).select("_row").distinct().checkpoint()
-    maybe, good = split_by_keys(docs, row, rejected)
-    return good.unionAll(maybe.join(rejected, row == F.col("_row"), "left_anti"))
+    maybe, good = split_by_keys(pack_columns(docs), row, rejected)
+    return unpack_columns(good.unionAll(maybe.join(rejected, row == F.col("_row"), "left_anti")), docs)

@@ -21,9 +21,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merkle fingerprint of each document and of an edited copy, with their likeness."""
-    return fingerprints.edit_likeness(_table(spark, base_dir, "documents"))
+def edited_fingerprints(versions: DataFrame) -> DataFrame:
+    """From `doc_id, text, edited, next`: fingerprints of each text and its edited version, and how alike the text is to that and to the next one."""
+    return fingerprints.compare(versions, "edited", "next").select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,11 +35,12 @@ def pack_columns(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
 
 
+def unpack_columns(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, from packed ones."""
+    return packed.select(*[c if c in ("doc_id", "text") else F.col("_rest").getField(c).alias(c) for c in docs.columns])
+
+
 def like_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` again, from packed ones with another text; `n_chars`, where there is one, is counted anew."""
-    def column(name: str) -> Column:
-        if name == "n_chars":
-            return F.char_length("text").cast(docs.schema[name].dataType)
-        return F.col(name) if name in ("doc_id", "text") else F.col("_rest").getField(name)
-
-    return changed.select(*[column(c).alias(c) for c in docs.columns])
+    unpacked = unpack_columns(changed, docs)
+    return unpacked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else unpacked

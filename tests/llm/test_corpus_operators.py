@@ -83,17 +83,21 @@ def test_fingerprints_tell_texts_apart_and_find_edits(make_docs):
     assert [rows[0]["paragraphs"][i] for i in found] == [rows[0]["paragraphs"][-2]]
 
 
-def test_short_texts_are_like_their_edited_copies(make_docs):
-    texts = [_prose(i, 60)[:n] for i, n in enumerate((4, 5, 7, 9, 13, 30, 60, 110, 126, 200))]
-    rows = fingerprints.edit_likeness(make_docs(*texts)).collect()
-    assert len(rows) == len(texts) and all(0.3 < r["near_edited"] < 1 and r["near_next"] < 0.3 for r in rows if r["n_chars"] < 200)
+def _compared(spark, *pairs):
+    rows = fingerprints.compare(spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, text string, edited string"), "edited")
+    return [r["near_edited"] for r in rows.orderBy("doc_id").collect()]
 
 
-def test_next_document_by_id(make_docs, monkeypatch):
-    monkeypatch.setattr(fingerprints, "_BUCKET_ROWS", 3)
-    ids = sorted(random.Random(2).sample(range(-10**12, 10**12), 40)) + [2**62]
-    got = {r["text"]: r["next_text"] for r in fingerprints.with_next_text(make_docs(*[(i, str(i)) for i in ids])).collect()}
-    assert got == {str(a): str(b) for a, b in zip(ids, [*ids[1:], ids[0]], strict=True)}
+def test_short_texts_are_like_their_edited_copies(spark):
+    texts = [_prose(i, 60)[:n] for i, n in enumerate((4, 5, 7, 9, 13, 30, 60, 110, 126))]
+    near = _compared(spark, *[(t, t[: len(t) - len(t) // 4] + "x" * (len(t) // 4)) for t in texts])
+    assert all(0.3 < x < 1 for x in near)
+
+
+def test_likeness_goes_by_characters(spark):
+    a, b = _prose(1, 500)[:2000], _prose(2, 500)[:2000]
+    near = _compared(spark, (a, b), (a, a[:120] + b[120:]), (a, a[:1000] + b[1000:]), (a, a), (None, ""), (a, None))
+    assert near[0] == 0 and 0 < near[1] < 0.1 and 0.4 < near[2] < 0.6 and near[3:] == [1, 1, 0]
 
 
 def test_classifiers_learn_and_score_odd_texts(spark, make_docs):
@@ -205,6 +209,22 @@ def test_packing_keeps_every_token_and_pads_little(make_docs, tokenizer_dir):
     assert padding < 0.02 * sum(r["length"] for r in rows)
 
 
+@pytest.mark.parametrize("length", [700, 1025, 1100, 1500, 2000])
+def test_documents_of_one_length_pad_little(length):
+    packer = packing._Packer(2048, 0)
+    for i in range(200):
+        packer.add(i, np.arange(i, i + length, dtype="<u4"))
+    packer.finish()
+    texts, sequences = defaultdict(list), defaultdict(int)
+    for doc_id, start, _, ids, total, sequence, _ in packer.rows:
+        texts[doc_id].append((start, ids))
+        sequences[sequence] += len(ids) // 4
+        assert total == length
+    assert all(b"".join(ids for _, ids in sorted(texts[i])) == np.arange(i, i + length, dtype="<u4").tobytes() for i in range(200))
+    padding = sum(2048 - n for n in sequences.values() if n & (n - 1))
+    assert max(sequences.values()) <= 2048 and padding < 0.01 * 200 * length
+
+
 def test_closest_fill_is_the_best_subset():
     pick = random.Random(6)
     for _ in range(50):
@@ -237,8 +257,18 @@ def test_viterbi_finds_the_best_segmentation(tokenizer_dir):
 
 def test_empty_tables(spark, make_docs, tokenizer_dir):
     docs, labels = make_docs("x").where("false"), spark.createDataFrame([], "doc_id long, toxic int, quality int")
-    for result in (line_dedup.drop_shared_lines(docs), quality_rules.keep_good(docs), license_scan.scan(docs), fingerprints.edit_likeness(docs),
+    for result in (line_dedup.drop_shared_lines(docs), quality_rules.keep_good(docs), license_scan.scan(docs), fingerprints.fingerprint(docs),
                    toxicity.toxicity_scores(docs, labels), quality_model.quality_scores(docs, labels), near_duplicates.near_duplicate_classes(docs),
                    suffixes.remove_recurring(docs), packing.pack(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json")),
                    pieces.encode(docs, os.path.join(tokenizer_dir, "piece_bpe_32k.model"))):
         assert result.count() == 0
+
+
+def test_columns_of_any_name_pass_through(spark):
+    texts = [_prose(i, 80) for i in range(20)]
+    names = ["_row", "_coarse", "_id", "_version", "_rest", "_key", "kept", "node"]
+    docs = spark.createDataFrame([(i, t, "en", "s", *"abcdefgh") for i, t in enumerate([*texts, texts[0], "short"])],
+                                 ["doc_id", "text", "lang", "source", *names])
+    for kept, ids in ((quality_rules.keep_good(docs), range(21)), (near_duplicates.keep_one(docs), [*range(20), 21])):
+        assert kept.columns == docs.columns
+        assert sorted((r["doc_id"], *r[4:]) for r in kept.collect()) == [(i, *"abcdefgh") for i in ids]
