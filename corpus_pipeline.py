@@ -15,6 +15,9 @@ from cohortflow.llm import line_dedup, near_duplicates, packing, quality_rules,
 from cohortflow.llm.text import like_documents, pack_columns
 from cohortflow.sources.tables import read_table
 
+#: Fifty short words: the shortest passage that goes when it recurs.
+PASSAGE_BYTES = 200
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the adaptive quality rules."""
@@ -32,8 +35,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_recurring_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages of 400 bytes and more that occur at several places go."""
-    cut = suffixes.remove_recurring(pack_columns(docs), whole_characters=True)
+    """Passages of `PASSAGE_BYTES` and more that occur at several places go."""
+    cut = suffixes.remove_recurring(pack_columns(docs), PASSAGE_BYTES, whole_characters=True)
     return like_documents(cut.withColumn("text", cut["kept"].cast("string")), docs)
 
 
