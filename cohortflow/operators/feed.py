@@ -93,20 +93,25 @@ def _best_readings(rows: DataFrame, *columns: str) -> DataFrame:
     return best.select("patient_id", "metric", *[F.col("best").getField(c).alias(c) for c in columns])
 
 
-def feed_latest_converted(current: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:
-    """`feed_latest` with units: glucose in mmol/L (any case, spaces around it) becomes mg/dL.
+def converted_units(readings: DataFrame) -> DataFrame:
+    """Readings with a metric, glucose in mmol/L (any case, spaces around it) as mg/dL, and `converted`: which values were changed.
 
-    Every other reading keeps its value and unit as written, an unknown unit
-    included. `converted` tells which values were changed. The reading is
-    chosen by time alone, so conversion never changes which one it is.
+    Every other reading keeps its value and unit as written, an unknown unit included.
     """
     in_mmol = ((F.col("metric") == F.lit("glucose")) & F.col("value").isNotNull()
                & F.coalesce(F.lower(F.trim("unit")) == F.lit("mmol/l"), F.lit(False)))
-    rows = with_metric(current, codes).withColumn("converted", in_mmol)
-    rows = rows.withColumns({
+    return readings.withColumn("converted", in_mmol).withColumns({
         "value": F.when(F.col("converted"), F.col("value") * F.lit(V.GLUCOSE_MG_DL_PER_MMOL_L)).otherwise(F.col("value")),
         "unit": F.when(F.col("converted"), F.lit("mg/dL")).otherwise(F.col("unit")),
     })
+
+
+def feed_latest_converted(current: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:
+    """`feed_latest` of readings in converted units; `converted` tells which values were changed.
+
+    The reading is chosen by time alone, so conversion never changes which one it is.
+    """
+    rows = converted_units(with_metric(current, codes))
     return _best_readings(rows, "value", "unit", "converted", "effective_date", "message_id").withColumn(
         "converted", F.coalesce("converted", F.lit(False)))
 

@@ -25,8 +25,9 @@ from cohortflow import schemas as S
 from cohortflow import session
 from cohortflow import vocabulary as V
 from cohortflow.operators import cohorts as C
-from cohortflow.operators import factors, features, feed, flatten, follow_up, profiles, reports
+from cohortflow.operators import factors, features, feed, flatten, follow_up, profiles, regions, reports, survival, visits
 from cohortflow.operators.anonymity import anonymized
+from cohortflow.operators.linkage import duplicate_patients as _duplicate_patients
 from cohortflow.operators.master import master_candidates, merge_master
 from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
@@ -444,8 +445,12 @@ def feed_quality_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _patient_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per patient id, from all staged exports."""
-    staged = ingest.read_staged(spark, staged_resources(spark, tables_dir))
-    return merge_master(master_candidates(flatten.table_from_flat(staged, "patients", extra=("modified_at",))))
+    return merge_master(master_candidates(_patients_by_export(spark, tables_dir)))
+
+
+def _patients_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Patient row with the time of its export."""
+    return flatten.table_from_flat(ingest.read_staged(spark, staged_resources(spark, tables_dir)), "patients", extra=("modified_at",))
 
 
 def _metric_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,3 +471,27 @@ def risk_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     follow_up.risk_snapshots(_patient_master(spark, tables_dir), _resource(spark, tables_dir, "conditions"),
                              _metric_candidates(spark, tables_dir)).write.parquet(out)
     return follow_up.risk_evolution(spark.read.parquet(out))
+
+
+# ---------------------------------------------------------------- patients over time
+
+def visit_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = feed.current_readings(_feed_readings(spark, tables_dir), ("patient_id", "obs_code", "value", "effective_date"))
+    return visits.visit_blood_pressure(current, _resource(spark, tables_dir, "encounters"))
+
+
+def hospital_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.hospital_readmissions(_resource(spark, tables_dir, "encounters"))
+
+
+def duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _duplicate_patients(_patient_master(spark, tables_dir))
+
+
+def hypertension_after_diabetes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.survival_curve(survival.free_times(_patient_master(spark, tables_dir), _resource(spark, tables_dir, "conditions")))
+
+
+def regional_metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = feed.current_readings(_feed_readings(spark, tables_dir), ("patient_id", "obs_code", "value", "unit", "effective_date"))
+    return regions.regional_metric_trends(feed.converted_units(feed.with_metric(current)), _patients_by_export(spark, tables_dir))

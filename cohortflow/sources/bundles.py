@@ -57,22 +57,25 @@ def accepted_file(path: Column, prefix: str = V.LANDING_PREFIX) -> Column:
 def decode_whole(content: Column, schema: T.StructType | T.StringType) -> Column:
     """The content decoded as the only element of a list, to be read with `whole_value` and `is_whole`.
 
-    A JSON reader stops after the first value; inside a list, anything that follows it is an error or a second element.
+    A JSON reader stops after the first value; inside a list, anything that follows it is an error or a second
+    element. An empty list comes after that list, so that content which closes the list itself and opens another one
+    is told from a value.
     """
     if isinstance(schema, T.StructType):
         schema = T.StructType([f for f in schema if f.name != S.CORRUPT_FIELD])
-    listed = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField(S.CORRUPT_FIELD, T.StringType())])
-    return F.from_json(F.concat(F.lit('{"values":['), content, F.lit("\n]}")), listed, JSON_OPTIONS)
+    listed = T.StructType([T.StructField("values", T.ArrayType(T.ArrayType(schema))), T.StructField(S.CORRUPT_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"values":[['), content, F.lit("\n],[]]}")), listed, JSON_OPTIONS)
 
 
 def is_whole(decoded: Column) -> Column:
     """True when the content was exactly one value of the schema's shape."""
-    one = decoded.getField(S.CORRUPT_FIELD).isNull() & (F.size(decoded.getField("values")) == 1)
+    values = decoded.getField("values")
+    one = decoded.getField(S.CORRUPT_FIELD).isNull() & (F.size(values) == 2) & (F.size(F.get(values, 0)) == 1) & (F.size(F.get(values, 1)) == 0)
     return F.coalesce(one, F.lit(False))
 
 
 def whole_value(decoded: Column) -> Column:
-    return F.get(decoded.getField("values"), 0)
+    return F.get(F.get(decoded.getField("values"), 0), 0)
 
 
 def is_json(content: Column) -> Column:

@@ -46,6 +46,13 @@ SNAPSHOT_DATES = tuple(_dt.date(year, 1, 1) for year in range(2020, 2027))
 # An HbA1c reading older than this many days is overdue.
 FOLLOW_UP_DAYS = 365
 
+# Encounter classes: admitted patients, and visits by video or at the patient's home.
+INPATIENT = "IMP"
+REMOTE_VISITS = ("VR", "HH")
+
+# A patient admitted again within this many days of leaving is readmitted.
+READMISSION_DAYS = 30
+
 # Patients that every combination of age band, gender and region must stand for in an anonymous export.
 MIN_GROUP_PATIENTS = 5
 
