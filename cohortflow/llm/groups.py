@@ -79,25 +79,3 @@ def connected(n: int, left: np.ndarray, right: np.ndarray, label: np.ndarray | N
         while (label != label[label]).any():
             label = label[label]
     return label
-
-
-def components(links: DataFrame) -> DataFrame:
-    """`node, component`: the smallest node that `links` (columns a and b, longs) connect each node with.
-
-    Alternates large-star and small-star steps, which need few rounds even for long chains. Every round is
-    written to the checkpoint folder, so a lost executor costs one round at most.
-    """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    state = None
-    while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionAll(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-        edges = small.checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm import arrays
-from cohortflow.llm.groups import components, connected, deal_pairs, whole_groups
+from cohortflow.llm.groups import connected, deal_pairs, whole_groups
 from cohortflow.llm.text import pack_columns, unpack_columns
+from cohortflow.operators.graph import components
 
 WORDS, THRESHOLD = 5, 0.8
 HASHES, BAND = 128, 4
