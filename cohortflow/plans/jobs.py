@@ -33,12 +33,13 @@ from cohortflow.operators.scoring import risk_points as _risk_points
 from cohortflow.plans import ingest
 from cohortflow.plans.adhoc import query_patients
 from cohortflow.sources import bundles, csv_store, tables
-from cohortflow.streaming.versions import BucketedTable
+from cohortflow.streaming import feed_stream
 
 _LOCK = threading.Lock()
 _KEY_LOCKS: dict[tuple, threading.Lock] = {}
 _STAGED: dict[tuple, str] = {}
 _DATASETS: dict[tuple, str] = {}
+_FEED_STORED: dict[str, int] = {}
 
 
 def _key(spark: SparkSession, tables_dir: str) -> tuple:
@@ -390,16 +391,16 @@ def _feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observation_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the current version of every observation resource into the table keyed by resource id.
 
-    The table stays for the application: a later run merges what the feed
-    holds by then, and a version already stored gives way only to a later one.
+    The table stays for the application. Message ids rise with arrival, so a later run adds the versions of
+    messages that came since, as a batch named after the last of them.
     """
     readings = _feed_readings(spark, tables_dir)
-    table = BucketedTable(spark, session.export_dir(spark, "observation_feed_current", tables_dir), S.FEED_READINGS, ["resource_id"])
-    previous = table.last_committed()
-    version = 0 if previous is None else previous + 1
-    merged = feed.current_versions(readings.unionByName(table.read(previous)))
-    table.write(merged, version, list(range(table.buckets)), previous)
-    return table.read(version)
+    root = session.export_dir(spark, "observation_feed_current", tables_dir)
+    last, stored = readings.agg(F.max("message_id")).first()[0] or 0, _FEED_STORED.get(root, -1)
+    if last > stored:
+        feed_stream.store_versions(spark, readings.where(F.col("message_id") > stored), last, root)
+        _FEED_STORED[root] = last
+    return feed_stream.read_feed_current(spark, root)
 
 
 def observation_feed_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 Landed file rows (path, modified_at, content) arrive as Parquet files in a
 landing folder. Each micro-batch keeps only accepted files not seen before
-(checked against a table of ingested paths, of which only the buckets of the
-arriving paths are read, so a file is never ingested twice, while two paths
-with equal content both count), then stages
-their flat resource rows under `batch_id=<n>`. Downstream tables (the patient
-dataset, the patient master) are upserted after each batch as new committed
-versions. Re-running a micro-batch rewrites its own output, so a restart
-neither loses nor repeats a file.
+(checked against the paths of earlier batches, so a file is never ingested
+twice, while two paths with equal content both count), then stages their flat
+resource rows. Downstream tables (the patient dataset, the patient master) get
+the rows of the patients that the batch touches. All of it lies in partitions by
+batch, and running a batch again replaces its own, so a restart neither loses nor
+repeats a file.
 """
 
 from __future__ import annotations
@@ -28,11 +27,10 @@ from cohortflow.operators.master import master_candidates, merge_master
 from cohortflow.operators.scoring import with_risk_score
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles
-from cohortflow.streaming.versions import BucketedTable
+from cohortflow.streaming.batches import read_batches, write_batch
 
 BatchHook = Callable[[SparkSession, int, str], None]
-INGESTED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
-                               T.StructField("batch_id", T.LongType())])
+INGESTED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType())])
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,10 +41,6 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def _ingested_files(spark: SparkSession, root: str) -> BucketedTable:
-    return BucketedTable(spark, f"{root}/files", INGESTED_FILES, ["path"])
-
-
 def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date | None = None,
                        batch_id: int | None = None) -> DataFrame:
     """Staged flat resource rows written by the stream so far, or by one batch only (with their batch_id)."""
@@ -59,14 +53,10 @@ def read_stream_staged(spark: SparkSession, root: str, as_of: dt.date | None = N
 def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, as_of: dt.date,
                   prefix: str) -> None:
     accepted = batch.filter(bundles.accepted_file(F.col("path"), prefix)).select("path", "modified_at")
-    table = _ingested_files(spark, root)
-    touched = [r["b"] for r in accepted.select(table.bucket_of().alias("b")).distinct().collect()]
-    previous = table.last_committed(before=batch_id)
-    seen = table.read(previous, touched)
-    new_files = accepted.join(seen, "path", "left_anti").dropDuplicates(["path"])
-    table.write(seen.unionByName(new_files.withColumn("batch_id", F.lit(batch_id).cast("bigint"))), batch_id, touched, previous)
-    paths = table.read(batch_id, touched).filter(F.col("batch_id") == F.lit(batch_id))
-    fresh = batch.join(paths.select("path"), "path", "left_semi").dropDuplicates(["path"])
+    earlier = read_batches(spark, f"{root}/files", INGESTED_FILES, batch_id - 1).select("path")
+    write_batch(accepted.join(earlier, "path", "left_anti").dropDuplicates(["path"]), f"{root}/files", batch_id)
+    new = read_batches(spark, f"{root}/files", INGESTED_FILES).where(F.col("batch_id") == batch_id)
+    fresh = batch.join(new.select("path"), "path", "left_semi").dropDuplicates(["path"])
     flat = flatten.flat_resources(bundles.entries(fresh, prefix), as_of)
     flat.write.mode("overwrite").partitionBy("resource_table").parquet(f"{root}/staged/batch_id={batch_id}")
 
@@ -93,7 +83,7 @@ def stream_resource_table(spark: SparkSession, root: str, table: str, as_of: dt.
 
 def stream_file_counts(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Per ingested file: rows given to each resource table and other entries (zeros included)."""
-    files = _ingested_files(spark, root).read().select("path")
+    files = read_batches(spark, f"{root}/files", INGESTED_FILES).select("path")
     return ingest.per_file_counts(files, read_stream_staged(spark, root, as_of))
 
 
@@ -152,72 +142,55 @@ def _batch_features(conditions: DataFrame, observations: DataFrame) -> DataFrame
 
 
 def dataset_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
-    """After each batch, rebuild the dataset rows of every patient id the batch touched.
-
-    Per-patient features (flags and the best reading of each metric, with its
-    ranking key) are kept as their own versioned table and merged with the
-    batch's new conditions and readings; the touched patients' dataset rows
-    are the previous ones plus the batch's new Patient rows, re-scored with the
-    merged features. A batch therefore reads the previous feature and dataset
-    versions and its own staged rows, never the whole staged history. A
-    re-export or copy adds a Patient row; new conditions or readings change
-    that patient's flags, metrics and score on all their rows.
+    """After each batch, write the dataset rows of every patient id the batch touched.
+
+    What a batch says about a patient (flags and the best reading of each metric, with its ranking key) is stored
+    once and merged with what earlier batches said, so the history of conditions and readings is never read
+    again. A re-export or copy adds a Patient row; new conditions or readings change that patient's flags,
+    metrics and score on all their rows.
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
-        dataset_table = BucketedTable(spark, f"{root}/dataset", S.PATIENT_DATASET, ["patient_id"])
-        feature_table = BucketedTable(spark, f"{root}/features", FEATURES, ["patient_id"])
         new = read_stream_staged(spark, root, as_of, batch_id)
-        patients = flatten.table_from_flat(new, "patients").select(*features.DATASET_PATIENT_COLUMNS)
-        batch_rows = _batch_features(flatten.table_from_flat(new, "conditions"),
-                                     flatten.table_from_flat(new, "observations"))
-        touched = batch_rows.select(F.col("patient_id").alias("tid")).unionByName(
-            patients.select(F.col("patient_id").alias("tid"))).distinct()
-        buckets = [r["b"] for r in touched.select(dataset_table.bucket_of(F.col("tid")).alias("b")).distinct().collect()]
-        prev_f_version = feature_table.last_committed(before=batch_id)
-        prev_d_version = dataset_table.last_committed(before=batch_id)
-        prev_features = feature_table.read(prev_f_version, buckets)
-        prev_dataset = dataset_table.read(prev_d_version, buckets)
-        merged = _merge_features(batch_rows.unionByName(
-            _ids_filter(prev_features, "patient_id", touched, "left_semi")))
-        feature_table.write(_ids_filter(prev_features, "patient_id", touched, "left_anti").unionByName(merged),
-                            batch_id, buckets, prev_f_version)
-        rows = _ids_filter(prev_dataset, "patient_id", touched, "left_semi").select(
-            *features.DATASET_PATIENT_COLUMNS).unionByName(patients)
-        scored = rows.join(merged, "patient_id", "left").select(
+        write_batch(_merge_features(_batch_features(flatten.table_from_flat(new, "conditions"), flatten.table_from_flat(new, "observations"))),
+                    f"{root}/features", batch_id)
+        every = read_batches(spark, f"{root}/features", FEATURES, batch_id)
+        touched = (every.where(F.col("batch_id") == batch_id).select(F.col("patient_id").alias("tid"))
+                   .unionByName(flatten.table_from_flat(new, "patients").select(F.col("patient_id").alias("tid"))).distinct())
+        merged = _merge_features(_ids_filter(every.drop("batch_id"), "patient_id", touched, "left_semi"))
+        staged = read_stream_staged(spark, root, as_of).where(F.col("batch_id") <= batch_id)
+        patients = _ids_filter(flatten.table_from_flat(staged, "patients"), "patient_id", touched, "left_semi")
+        scored = patients.join(merged, "patient_id", "left").select(
             *features.DATASET_PATIENT_COLUMNS,
             *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in V.CHRONIC_KEYWORDS],
             *[F.col(m).getField("value").alias(m) for m in V.METRIC_COLUMNS],
         )
-        kept = _ids_filter(prev_dataset, "patient_id", touched, "left_anti")
-        dataset_table.write(kept.unionByName(with_risk_score(scored)), batch_id, buckets, prev_d_version)
-        if dataset_table.read(batch_id).isEmpty():
+        write_batch(with_risk_score(scored).select(*S.column_names(S.PATIENT_DATASET)), f"{root}/dataset", batch_id)
+        if read_batches(spark, f"{root}/dataset", S.PATIENT_DATASET, batch_id).isEmpty():
             raise ValueError("no Patient resource found in the files ingested so far")
     return hook
 
 
 def read_stream_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return BucketedTable(spark, f"{root}/dataset", S.PATIENT_DATASET, ["patient_id"]).read()
+    """The patient dataset: each patient's rows as of the last batch that touched them."""
+    rows = read_batches(spark, f"{root}/dataset", S.PATIENT_DATASET)
+    last = rows.groupBy(F.col("patient_id").alias("tid")).agg(F.max("batch_id").alias("last"))
+    current = rows.join(last, F.col("patient_id").eqNullSafe(F.col("tid")) & (F.col("batch_id") == F.col("last")), "left_semi")
+    return current.select(*S.column_names(S.PATIENT_DATASET))
 
 
 # ---------------------------------------------------------------- patient master, latest export wins
 
 def master_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
-    """After each batch, merge its Patient rows into the master: one row per patient id, latest export wins.
+    """After each batch, add its patients to the master: one row per patient id, latest export wins.
 
-    The merge is a max (by file modified_at, then source_file, then
-    entry_index) and a sum of version counts, so any order of files or runs
-    gives the same table.
+    The merge is a max (by file modified_at, then source_file, then entry_index) and a sum of version counts, so
+    any order of files or runs gives the same table.
     """
     def hook(spark: SparkSession, batch_id: int, root: str) -> None:
-        table = BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"])
-        staged = read_stream_staged(spark, root, as_of, batch_id)
-        fresh = master_candidates(flatten.table_from_flat(staged, "patients", extra=("modified_at",)))
-        buckets = [r["b"] for r in fresh.select(table.bucket_of().alias("b")).distinct().collect()]
-        previous = table.last_committed(before=batch_id)
-        prev = table.read(previous, buckets)
-        table.write(merge_master(prev.unionByName(fresh)), batch_id, buckets, previous)
+        patients = flatten.table_from_flat(read_stream_staged(spark, root, as_of, batch_id), "patients", extra=("modified_at",))
+        write_batch(merge_master(master_candidates(patients)), f"{root}/master", batch_id)
     return hook
 
 
 def read_stream_master(spark: SparkSession, root: str) -> DataFrame:
-    return BucketedTable(spark, f"{root}/master", S.PATIENT_MASTER, ["patient_id"]).read()
+    return merge_master(read_batches(spark, f"{root}/master", S.PATIENT_MASTER))

@@ -18,9 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
 from cohortflow.operators import feed
-from cohortflow.streaming.versions import BucketedTable
-
-KEY_BUCKETS = 64
+from cohortflow.streaming.batches import read_batches, write_batch
 
 
 def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,152 +66,52 @@ def read_feed_readings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest metric upsert
 
-def _key_bucket(buckets: int):
-    return F.pmod(F.xxhash64("patient_id", "metric"), F.lit(buckets)).cast("int")
-
+_LATEST = T.StructType([*S.FEED_LATEST.fields, T.StructField("present", T.BooleanType())])
 
-def _rank():
-    return F.struct(F.col("effective_date").isNull(), F.col("effective_date"), F.col("message_id"))
 
+def store_versions(spark: SparkSession, readings: DataFrame, batch_id: int, root: str) -> None:
+    """Add the current versions among a batch's readings to the table keyed by resource id."""
+    write_batch(feed.current_versions(readings), f"{root}/versions", batch_id)
 
-_LOG_SCHEMA = ("patient_id string, metric string, resource_id string, message_id bigint, value double, "
-               "effective_date timestamp, status string, tombstone boolean, change boolean, batch_id bigint, kb int")
 
-_LATEST_SCHEMA = T.StructType(S.FEED_LATEST.fields + [T.StructField("resource_id", T.StringType())])
+def read_feed_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every observation resource stored so far."""
+    return feed.current_versions(read_batches(spark, f"{root}/versions", S.FEED_READINGS))
 
 
-def _upsert_latest(spark: SparkSession, changed: DataFrame, batch_id: int, root: str, buckets: int) -> None:
-    """Apply one micro-batch of changed current versions to the per-(patient, metric) latest table.
+def _upsert_latest(spark: SparkSession, messages: DataFrame, batch_id: int, root: str, codes: Mapping[str, str]) -> None:
+    """Store a batch's versions, then the latest reading of every patient and metric that they touch.
 
-    `changed` holds, per resource id touched in the batch, its current version
-    and every (patient_id, metric) it was ever filed under. The batch is first
-    appended to a version log (with tombstones under keys a reading left), then
-    each touched key is updated: incrementally (the better of its previous
-    best and the new readings) unless the previous best itself was changed or
-    withdrawn, in which case the key is recomputed from its log bucket.
+    A corrected reading touches what it was filed under before as well. Touched values are found anew among all
+    readings ever filed there, so a withdrawn best reading gives way to the next best one.
     """
-    table = BucketedTable(spark, f"{root}/latest", _LATEST_SCHEMA, ["patient_id", "metric"], buckets)
-    log_dir = f"{root}/log"
-    cur = changed.select("resource_id", "cur.*", "keys", "first_msg").withColumn(
-        "change", F.col("first_msg") < F.col("message_id"))
-    _upsert_current(spark, cur, batch_id, root)
-    current = cur.filter(F.col("metric").isNotNull()).select(
-        "patient_id", "metric", "resource_id", "message_id", "value", "effective_date", "status",
-        F.lit(False).alias("tombstone"), "change")
-    moved = cur.select("resource_id", "message_id", F.col("patient_id").alias("cur_pid"),
-                       F.col("metric").alias("cur_metric"), F.explode("keys").alias("k"))
-    moved = moved.filter(F.col("k.metric").isNotNull() & ~(
-        F.col("k.patient_id").eqNullSafe(F.col("cur_pid")) & F.col("k.metric").eqNullSafe(F.col("cur_metric"))))
-    tombstones = moved.select(
-        F.col("k.patient_id").alias("patient_id"), F.col("k.metric").alias("metric"), "resource_id", "message_id",
-        F.lit(None).cast("double").alias("value"), F.lit(None).cast("timestamp").alias("effective_date"),
-        F.lit(None).cast("string").alias("status"), F.lit(True).alias("tombstone"), F.lit(True).alias("change"))
-    entries = current.unionByName(tombstones).withColumn("kb", _key_bucket(buckets))
-    written = f"{log_dir}/batch_id={batch_id}"
-    entries.hint("rebalance", "kb").write.mode("overwrite").partitionBy("kb").parquet(written)
-
-    batch = spark.read.schema(_LOG_SCHEMA).option("basePath", log_dir).parquet(written)
-    # Only the key buckets this batch touches are read and rewritten; the log uses the same buckets.
-    touched_buckets = [r["kb"] for r in batch.select("kb").distinct().collect()]
-    previous = table.last_committed(before=batch_id)
-    prev = table.read(previous, touched_buckets)
+    store_versions(spark, feed.feed_readings(messages), batch_id, root)
+    stored = read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id)
     keys = ["patient_id", "metric"]
-    usable = ~F.col("tombstone") & F.coalesce(F.col("status") != F.lit(feed.ENTERED_IN_ERROR), F.lit(True))
-    has_value = F.col("value").isNotNull()
-    best_struct = F.struct("value", "effective_date", "message_id", "resource_id")
-
-    # One row per touched key before any join, so a hot key collapses in the partial aggregate.
-    new_best = batch.groupBy(*keys).agg(
-        F.max_by(best_struct, F.when(usable & has_value, _rank())).alias("b"),
-        F.max(F.when(usable, F.lit(1))).alias("exists"),
-    )
-    prev_rows = prev.select(*keys, best_struct.alias("b"), F.lit(1).alias("exists"))
-    prev_touched = prev_rows.join(new_best.select(*keys), keys, "left_semi")
-
-    # Keys whose previous best reading was changed, moved or withdrawn (or had no value) are recomputed.
-    changed_pairs = batch.filter(F.col("change")).select(*keys, "resource_id").distinct()
-    recompute = (changed_pairs.join(prev.select(*keys, F.col("resource_id").alias("best_rid"),
-                                                F.col("value").alias("best_value")), keys)
-                 .filter((F.col("resource_id") == F.col("best_rid")) | F.col("best_value").isNull())
-                 .select(*keys).distinct())
-    recomputed_buckets = [r["kb"] for r in recompute.select(_key_bucket(buckets).alias("kb")).distinct().collect()]
-
-    b = F.col("b")
-    rank_of_b = F.when(b.getField("value").isNotNull(),
-                       F.struct(b.getField("effective_date").isNull(), b.getField("effective_date"),
-                                b.getField("message_id")))
-    incremental = (new_best.unionByName(prev_touched).join(recompute, keys, "left_anti")
-                   .groupBy(*keys).agg(F.max_by("b", rank_of_b).alias("b"), F.max("exists").alias("exists"))
-                   .filter(F.col("exists") == F.lit(1)))
-
-    if recomputed_buckets:  # only then are earlier batches of the log read, and only these buckets
-        log = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
-        history = log.filter(F.col("kb").isin(recomputed_buckets)).join(recompute, keys, "left_semi")
-        latest_versions = history.groupBy(*keys, "resource_id").agg(
-            F.max_by(F.struct("value", "effective_date", "message_id", "status", "tombstone"), "message_id").alias("v"))
-        live = latest_versions.select(*keys, "resource_id", "v.*").filter(usable)
-        recomputed = live.groupBy(*keys).agg(F.max_by(best_struct, F.when(has_value, _rank())).alias("b"))
-    else:
-        recomputed = incremental.select(*keys, "b").limit(0)
-
-    def flat(df: DataFrame) -> DataFrame:
-        return df.select(*keys, F.col("b.value").alias("value"), F.col("b.effective_date").alias("effective_date"),
-                         F.col("b.message_id").alias("message_id"), F.col("b.resource_id").alias("resource_id"))
-
-    untouched = prev.join(new_best.select(*keys), keys, "left_anti")
-    table.write(untouched.unionByName(flat(incremental)).unionByName(flat(recomputed)), batch_id,
-                touched_buckets, previous)
-
-
-def _upsert_current(spark: SparkSession, cur: DataFrame, batch_id: int, root: str) -> None:
-    """Upsert the current version of every resource touched by the batch into the table keyed by resource id.
-
-    The streaming state already holds each resource's greatest message_id, so
-    a touched resource's row is simply replaced.
-    """
-    table = BucketedTable(spark, f"{root}/current", S.FEED_READINGS, ["resource_id"])
-    rows = cur.select(*S.column_names(S.FEED_READINGS))
-    touched = [r["b"] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
-    previous = table.last_committed(before=batch_id)
-    kept = table.read(previous, touched).join(rows.select("resource_id"), "resource_id", "left_anti")
-    table.write(kept.unionByName(rows), batch_id, touched, previous)
-
-
-def read_feed_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every observation resource, as kept by the latest-metric stream."""
-    return BucketedTable(spark, f"{root}/current", S.FEED_READINGS, ["resource_id"]).read()
+    filed = feed.with_metric(stored, codes).select("resource_id", *keys)
+    arrived = stored.where(F.col("batch_id") == batch_id).select("resource_id")
+    touched = filed.join(arrived, "resource_id", "left_semi").select(*keys).distinct()
+    rivals = filed.join(touched, keys, "left_semi").select("resource_id").distinct()
+    current = feed.current_readings(stored.join(rivals, "resource_id", "left_semi"), feed.RANKED_COLUMNS)
+    latest = touched.join(feed.feed_latest(current, codes).withColumn("present", F.lit(True)), keys, "left")
+    write_batch(latest.select(*_LATEST.fieldNames()), f"{root}/latest", batch_id)
 
 
 def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir: str,
-                                codes: Mapping[str, str] = V.METRIC_CODES, buckets: int = KEY_BUCKETS,
-                                available_now: bool = True) -> StreamingQuery:
+                                codes: Mapping[str, str] = V.METRIC_CODES, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps one row per (patient_id, metric) with the latest usable feed reading.
 
-    Versions of a reading are resolved with a streaming aggregate keyed by
-    resource id (state kept in the checkpoint): only resources touched by a
-    micro-batch are emitted, with their current version and the keys they were
-    ever filed under. Those versions are upserted into the current-version
-    table keyed by resource id (`read_feed_current`), and the per-key table is
-    upserted by `_upsert_latest`.
+    Progress is kept in the checkpoint and readings in the table of versions, so the stream needs no state of its own.
     """
     spark = messages.sparkSession
-    readings = feed.feed_readings(messages).filter(F.col("resource_id").isNotNull())
-    mapping = F.create_map(*[F.lit(x) for kv in codes.items() for x in kv])
-    keyed = readings.withColumn("metric", F.try_element_at(mapping, F.col("obs_code")))
-    reading_cols = [c for c in S.column_names(S.FEED_READINGS) if c != "resource_id"]
-    per_resource = keyed.groupBy("resource_id").agg(
-        F.max_by(F.struct(*reading_cols, "metric"), "message_id").alias("cur"),
-        F.collect_set(F.struct("patient_id", "metric")).alias("keys"),
-        F.min("message_id").alias("first_msg"),
-    )
-    writer = (per_resource.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _upsert_latest(spark, df, bid, root, buckets))
+    writer = (messages.writeStream.foreachBatch(lambda batch, number: _upsert_latest(spark, batch, number, root, codes))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_latest_metrics(spark: SparkSession, root: str, buckets: int = KEY_BUCKETS) -> DataFrame:
-    """The latest committed per-(patient_id, metric) table."""
-    table = BucketedTable(spark, f"{root}/latest", _LATEST_SCHEMA, ["patient_id", "metric"], buckets)
-    return table.read().select(*S.column_names(S.FEED_LATEST))
+def read_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reading per (patient_id, metric): what the last batch that touched it found, if there is one left."""
+    found = read_batches(spark, f"{root}/latest", _LATEST).groupBy("patient_id", "metric").agg(
+        F.max_by(F.struct(*_LATEST.fieldNames()), "batch_id").alias("row"))
+    return found.where("row.present").select(*[F.col("row").getField(c).alias(c) for c in S.column_names(S.FEED_LATEST)])

@@ -67,21 +67,20 @@ def test_feed_ingest_drops_replays_across_restarts(spark, tmp_path):
     assert spark.read.parquet(out + "/quarantine").count() == len(BATCHES)
 
 
-def test_upsert_survives_a_failure_between_write_and_commit(spark, tmp_path, monkeypatch):
-    from cohortflow.streaming import versions
+def fail_once_after(original, table: str, number: int, state: dict):
+    """`write_batch` that crashes once, right after it wrote one batch of a table."""
+    def write(rows, folder, batch_id):
+        original(rows, folder, batch_id)
+        if folder.endswith(table) and batch_id == number and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("made-up crash in the middle of a batch")
+    return write
+
 
+def test_upsert_survives_a_failure_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
-    original = versions.BucketedTable.write
     state = {"failed": False}
-
-    def write_then_fail_once(self, rows, version, touched, previous):
-        if version == 1 and not state["failed"]:
-            rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-            state["failed"] = True
-            raise RuntimeError("made-up crash before the manifest and commit record")
-        return original(self, rows, version, touched, previous)
-
-    monkeypatch.setattr(versions.BucketedTable, "write", write_then_fail_once)
+    monkeypatch.setattr(feed_stream, "write_batch", fail_once_after(feed_stream.write_batch, "versions", 1, state))
     for i, rows in enumerate(BATCHES):
         spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{landing}/b{i}")
         for _ in range(2):
@@ -102,7 +101,7 @@ def test_upsert_survives_a_failure_between_write_and_commit(spark, tmp_path, mon
 def test_incremental_dataset_follows_new_files_and_recovers(spark, tmp_path, monkeypatch):
     from builders import bundle, condition, landed, observation, patient
     from cohortflow.plans import ingest
-    from cohortflow.streaming import bundle_stream, versions
+    from cohortflow.streaming import bundle_stream
 
     t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     arrivals = [
@@ -116,17 +115,8 @@ def test_incremental_dataset_follows_new_files_and_recovers(spark, tmp_path, mon
          (landed("orphan.json"), t, bundle(condition("Patient/nobody", "Type 2 diabetes mellitus")))],
     ]
     landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
-    original = versions.BucketedTable.write
     state = {"failed": False}
-
-    def fail_once(self, rows, version, touched, previous):
-        if version == 2 and not state["failed"]:
-            original(self, rows, version, touched, previous)
-            state["failed"] = True
-            raise RuntimeError("made-up crash after a version is written, before the batch completes")
-        return original(self, rows, version, touched, previous)
-
-    monkeypatch.setattr(versions.BucketedTable, "write", fail_once)
+    monkeypatch.setattr(bundle_stream, "write_batch", fail_once_after(bundle_stream.write_batch, "features", 2, state))
     for i, rows in enumerate(arrivals):
         spark.createDataFrame(rows, S.BUNDLE_FILES).write.parquet(f"{landing}/b{i}")
         for _ in range(2):
