@@ -4,9 +4,6 @@ Used to check the DataFrame reports. Percents and rounded means use integer
 arithmetic so that exact halves round up in both engines.
 """
 
-# The label follows from how many lower edges an age has reached; a missing age counts as the oldest band.
-_BAND = "['18-29', '30-44', '45-59', '60-74', '75+'][1 + len(list_filter([30, 45, 60, 75], lambda edge: edge <= coalesce(age, 75)))]"
-
 
 def _pct(k: str, n: str) -> str:
     return f"CASE WHEN ({n}) = 0 THEN NULL ELSE CAST(((2000 * ({k}) + ({n})) // (2 * ({n}))) AS DOUBLE) / 10 END"
@@ -20,53 +17,6 @@ def _mean(x: str, d: int) -> str:
             f"({n} * 2000000)) AS DOUBLE) / {unit} END")
 
 
-DIABETES_BY_AGE_BAND_SQL = f"""
-WITH banded AS (SELECT {_BAND} AS band, coalesce(diabetes, false)::INT AS hit FROM patient_dataset),
-     sums AS (SELECT band, count(*) AS n, sum(hit)::BIGINT AS k FROM banded GROUP BY ALL)
-SELECT band AS tranche_age, n AS nb_patients, k AS nb_diabetiques, {_pct("k", "n")} AS prevalence_pct FROM sums ORDER BY band
-"""
-
-PREVALENCE_BY_GENDER_SQL = f"""
-WITH sums AS (
-  SELECT gender, count(*) AS n, count(*) FILTER (diabetes) AS d, count(*) FILTER (hypertension) AS h,
-         count(*) FILTER (diabetes AND hypertension) AS dh
-  FROM patient_dataset GROUP BY ALL)
-SELECT gender, n AS nb_patients, {_pct("d", "n")} AS prevalence_diabete_pct, {_pct("h", "n")} AS prevalence_hta_pct,
-       {_pct("dh", "n")} AS comorbidite_pct
-FROM sums
-"""
-
-RISK_DISTRIBUTION_SQL = f"""
-WITH sums AS (
-  SELECT risk_category, count(*) AS n, {_mean("age", 1)} AS age_moyen, {_mean("bmi", 1)} AS imc_moyen
-  FROM patient_dataset GROUP BY ALL),
-     total AS (SELECT sum(n)::BIGINT AS everyone FROM sums)
-SELECT risk_category, n AS nb_patients, {_pct("n", "everyone")} AS part_pct, age_moyen, imc_moyen
-FROM sums, total ORDER BY list_position(['faible', 'modéré', 'élevé'], risk_category)
-"""
-
-HIGH_RISK_CITIES_SQL = f"""
-WITH sums AS (SELECT city, count(*) AS n, count(*) FILTER (risk_category = 'élevé') AS k FROM patient_dataset GROUP BY ALL),
-     rated AS (SELECT *, {_pct("k", "n")} AS pct FROM sums WHERE n >= 10)
-SELECT city, n AS nb_patients, k AS nb_risque_eleve, pct AS taux_risque_eleve_pct
-FROM rated QUALIFY row_number() OVER (ORDER BY pct DESC, city NULLS LAST) <= 15 ORDER BY pct DESC, city NULLS LAST
-"""
-
-CLINICAL_MEANS_BY_RISK_SQL = f"""
-FROM patient_dataset
-SELECT risk_category, {_mean("systolic_bp", 1)} AS tension_systolique_moyenne, {_mean("hba1c", 2)} AS hba1c_moyenne,
-       {_mean("glucose", 1)} AS glycemie_moyenne
-GROUP BY ALL
-"""
-
-REPORT_SQL = {
-    "diabetes_by_age_band": DIABETES_BY_AGE_BAND_SQL,
-    "prevalence_by_gender": PREVALENCE_BY_GENDER_SQL,
-    "risk_distribution": RISK_DISTRIBUTION_SQL,
-    "high_risk_cities": HIGH_RISK_CITIES_SQL,
-    "clinical_means_by_risk": CLINICAL_MEANS_BY_RISK_SQL,
-}
-
 _COUNT_IF = "SUM(CASE WHEN {c} THEN 1 ELSE 0 END)"
 
 
@@ -105,8 +55,6 @@ SELECT risk_score, COUNT(*) AS nb_patients, {_pct("COUNT(*)", "(SELECT COUNT(*)
 FROM patient_dataset GROUP BY risk_score ORDER BY risk_score
 """
 
-AGE_BAND_SQL = f"SELECT patient_id, age, {_BAND} AS tranche_age FROM patient_dataset"
-
 AGE_BAND_RIGHT_CLOSED_SQL = """
 SELECT patient_id, age,
        CASE WHEN age > 18 AND age <= 30 THEN '18-29' WHEN age > 30 AND age <= 45 THEN '30-44'
@@ -177,15 +125,6 @@ FROM (
 )
 """
 
-PREVALENCE_BY_AGE_BAND_AND_GENDER_SQL = f"""
-SELECT tranche_age, gender, COUNT(*) AS nb_patients,
-       {_pct(_n("diabetes"), "COUNT(*)")} AS prevalence_diabete_pct,
-       {_pct(_n("hypertension"), "COUNT(*)")} AS prevalence_hta_pct,
-       {_pct(_n("diabetes AND hypertension"), "COUNT(*)")} AS comorbidite_pct
-FROM (SELECT *, {_BAND} AS tranche_age FROM patient_dataset)
-GROUP BY tranche_age, gender
-"""
-
 HIGH_RISK_STATES_SQL = f"""
 SELECT state, COUNT(*) AS nb_patients, CAST({_n("risk_category = 'élevé'")} AS BIGINT) AS nb_risque_eleve,
        {_pct(_n("risk_category = 'élevé'"), "COUNT(*)")} AS taux_risque_eleve_pct
@@ -249,13 +188,12 @@ SELECT cohort_id, bmi, systolic_bp, risk_category, age, gender FROM members
 WHERE bmi IS NOT NULL AND systolic_bp IS NOT NULL
 """
 
-REPORT_SQL.update({
+REPORT_SQL = {
     "overall_prevalence": OVERALL_PREVALENCE_SQL,
     "gender_counts": GENDER_COUNTS_SQL,
     "risk_category_shares": RISK_CATEGORY_SHARES_SQL,
     "high_risk_share": HIGH_RISK_SHARE_SQL,
     "risk_score_distribution": RISK_SCORE_DISTRIBUTION_SQL,
-    "age_band": AGE_BAND_SQL,
     "age_band_right_closed": AGE_BAND_RIGHT_CLOSED_SQL,
     "prevalence_by_age_group": PREVALENCE_BY_AGE_GROUP_SQL,
     "high_risk_cohort": HIGH_RISK_COHORT_SQL,
@@ -264,9 +202,8 @@ REPORT_SQL.update({
     "top_cities": TOP_CITIES_SQL,
     "dataset_preview": DATASET_PREVIEW_SQL,
     "risk_points": RISK_POINTS_SQL,
-    "prevalence_by_age_band_and_gender": PREVALENCE_BY_AGE_BAND_AND_GENDER_SQL,
     "high_risk_states": HIGH_RISK_STATES_SQL,
-})
+}
 
 COHORT_SQL = {
     "cohort_filter": COHORT_FILTER_SQL,

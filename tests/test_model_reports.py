@@ -77,6 +77,43 @@ def test_small_reports(ds, model_rows):
             assert sub[m]["subgroup_mean"] == pytest.approx(sum(subv) / len(subv))
 
 
+def test_reports_by_group(ds, model_rows):
+    """Counts, percents and rounded means of the reports by age band, gender, risk class and city."""
+    def grouped(*keys):
+        groups = defaultdict(list)
+        for r in model_rows:
+            groups[tuple(k(r) for k in keys)].append(r)
+        return groups.items()
+
+    def mean(rows, column, digits=1):
+        values = [Fraction(str(r[column])) for r in rows if r[column] is not None]
+        return math.floor(sum(values) / len(values) * 10**digits + Fraction(1, 2)) / 10**digits if values else None
+
+    def band(r):
+        age = r["age"]
+        return next((label for limit, label in ((30, "18-29"), (45, "30-44"), (60, "45-59"), (75, "60-74")) if age is not None and age < limit), "75+")
+
+    def share(rows, *flags):
+        return pct(sum(all(r[f] for f in flags) for r in rows), len(rows))
+
+    def prevalence(rows):
+        return share(rows, "diabetes"), share(rows, "hypertension"), share(rows, "diabetes", "hypertension")
+
+    gender, risk, city = (lambda r, c=c: r[c] for c in ("gender", "risk_category", "city"))
+    n = len(model_rows)
+    high = [(c, len(rows), sum(r["risk_category"] == "élevé" for r in rows)) for (c,), rows in grouped(city) if len(rows) >= 10]
+    want = {
+        reports.diabetes_by_age_band: [(b, len(rows), sum(r["diabetes"] for r in rows), share(rows, "diabetes")) for (b,), rows in grouped(band)],
+        reports.prevalence_by_gender: [(g, len(rows), *prevalence(rows)) for (g,), rows in grouped(gender)],
+        reports.prevalence_by_age_band_and_gender: [(b, g, len(rows), *prevalence(rows)) for (b, g), rows in grouped(band, gender)],
+        reports.risk_distribution: [(c, len(rows), pct(len(rows), n), mean(rows, "age"), mean(rows, "bmi")) for (c,), rows in grouped(risk)],
+        reports.high_risk_cities: sorted(((c, k, m, pct(m, k)) for c, k, m in high), key=lambda t: (-t[3], t[0] is None, t[0] or ""))[:15],
+        reports.clinical_means_by_risk: [(c, mean(rows, "systolic_bp"), mean(rows, "hba1c", 2), mean(rows, "glucose")) for (c,), rows in grouped(risk)],
+    }
+    for report, rows in want.items():
+        assert Counter(tuple(r) for r in report(ds).collect()) == Counter(rows), report.__name__
+
+
 def test_city_gap_and_states(ds, model_rows):
     by_city = defaultdict(list)
     for r in model_rows:
