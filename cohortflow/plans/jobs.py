@@ -25,7 +25,8 @@ from cohortflow import schemas as S
 from cohortflow import session
 from cohortflow import vocabulary as V
 from cohortflow.operators import cohorts as C
-from cohortflow.operators import factors, features, feed, flatten, follow_up, profiles, regions, reports, survival, visits
+from cohortflow.operators import (activity, comorbidity, factors, features, feed, flatten, follow_up, matching, profiles, publication, regions, reports,
+                                  screening, survival, visits)
 from cohortflow.operators.anonymity import anonymized
 from cohortflow.operators.linkage import duplicate_patients as _duplicate_patients
 from cohortflow.operators.master import master_candidates, merge_master
@@ -496,3 +497,31 @@ def hypertension_after_diabetes(spark: SparkSession, tables_dir: str) -> DataFra
 def regional_metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = feed.current_readings(_feed_readings(spark, tables_dir), ("patient_id", "obs_code", "value", "unit", "effective_date"))
     return regions.regional_metric_trends(feed.converted_units(feed.with_metric(current)), _patients_by_export(spark, tables_dir))
+
+
+def undiagnosed_diabetes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.undiagnosed_diabetes(_patient_master(spark, tables_dir), flags_by_vocabulary(spark, tables_dir), _metric_candidates(spark, tables_dir))
+
+
+def _flagged_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per patient id with the chronic flags."""
+    return features.patients_with_flags(_patient_master(spark, tables_dir), chronic_flags(spark, tables_dir))
+
+
+def public_prevalence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publication.public_prevalence(_flagged_master(spark, tables_dir))
+
+
+def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.matched_controls(_flagged_master(spark, tables_dir))
+
+
+def comorbid_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comorbidity.comorbid_conditions(_resource(spark, tables_dir, "conditions"))
+
+
+def active_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch per sender and day, and answer the trailing year of every month from them."""
+    out = session.fresh_dir(spark, "daily_patients")
+    activity.daily_sketches(_feed_readings(spark, tables_dir)).write.parquet(out)
+    return activity.active_patients(spark.read.parquet(out))

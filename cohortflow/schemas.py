@@ -212,3 +212,11 @@ PATIENT_MASTER = T.StructType(PATIENTS.fields + [
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+PRESSURE_EPISODES = T.StructType([
+    T.StructField("patient_id", T.StringType()),
+    T.StructField("first_reading", T.TimestampType()),
+    T.StructField("last_reading", T.TimestampType()),
+    T.StructField("nb_readings", T.LongType()),
+    T.StructField("max_value", T.DoubleType()),
+])

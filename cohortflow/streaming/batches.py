@@ -24,3 +24,9 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, until: i
         return spark.createDataFrame([], typed)
     rows = spark.read.schema(typed).parquet(table)
     return rows if until is None else rows.where(F.col("batch_id") <= until)
+
+
+def last_batches(rows: DataFrame, key: str) -> DataFrame:
+    """Of each value of `key`, the rows of the last batch that has any."""
+    last = rows.groupBy(F.col(key).alias("_key")).agg(F.max("batch_id").alias("_last"))
+    return rows.join(last, F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch_id") == F.col("_last")), "left_semi").drop("batch_id")

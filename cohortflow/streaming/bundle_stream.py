@@ -27,7 +27,7 @@ from cohortflow.operators.master import master_candidates, merge_master
 from cohortflow.operators.scoring import with_risk_score
 from cohortflow.plans import ingest
 from cohortflow.sources import bundles
-from cohortflow.streaming.batches import read_batches, write_batch
+from cohortflow.streaming.batches import last_batches, read_batches, write_batch
 
 BatchHook = Callable[[SparkSession, int, str], None]
 INGESTED_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType())])
@@ -172,10 +172,7 @@ def dataset_upsert_hook(as_of: dt.date | None = None) -> BatchHook:
 
 def read_stream_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The patient dataset: each patient's rows as of the last batch that touched them."""
-    rows = read_batches(spark, f"{root}/dataset", S.PATIENT_DATASET)
-    last = rows.groupBy(F.col("patient_id").alias("tid")).agg(F.max("batch_id").alias("last"))
-    current = rows.join(last, F.col("patient_id").eqNullSafe(F.col("tid")) & (F.col("batch_id") == F.col("last")), "left_semi")
-    return current.select(*S.column_names(S.PATIENT_DATASET))
+    return last_batches(read_batches(spark, f"{root}/dataset", S.PATIENT_DATASET), "patient_id")
 
 
 # ---------------------------------------------------------------- patient master, latest export wins

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
-from cohortflow.operators import feed
-from cohortflow.streaming.batches import read_batches, write_batch
+from cohortflow.operators import feed, pressure
+from cohortflow.streaming.batches import last_batches, read_batches, write_batch
 
 
 def message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,6 +79,17 @@ def read_feed_current(spark: SparkSession, root: str) -> DataFrame:
     return feed.current_versions(read_batches(spark, f"{root}/versions", S.FEED_READINGS))
 
 
+def _touched(stored: DataFrame, filed: DataFrame, batch_id: int, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The keys under which a batch's readings are or ever were filed, and all versions of the readings ever filed there.
+
+    `stored` are the versions up to this batch, `filed` their `resource_id` and keys.
+    """
+    arrived = stored.where(F.col("batch_id") == batch_id).select("resource_id")
+    touched = filed.join(arrived, "resource_id", "left_semi").select(*keys).distinct()
+    rivals = filed.join(touched, keys, "left_semi").select("resource_id").distinct()
+    return touched, stored.join(rivals, "resource_id", "left_semi")
+
+
 def _upsert_latest(spark: SparkSession, messages: DataFrame, batch_id: int, root: str, codes: Mapping[str, str]) -> None:
     """Store a batch's versions, then the latest reading of every patient and metric that they touch.
 
@@ -88,11 +99,8 @@ def _upsert_latest(spark: SparkSession, messages: DataFrame, batch_id: int, root
     store_versions(spark, feed.feed_readings(messages), batch_id, root)
     stored = read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id)
     keys = ["patient_id", "metric"]
-    filed = feed.with_metric(stored, codes).select("resource_id", *keys)
-    arrived = stored.where(F.col("batch_id") == batch_id).select("resource_id")
-    touched = filed.join(arrived, "resource_id", "left_semi").select(*keys).distinct()
-    rivals = filed.join(touched, keys, "left_semi").select("resource_id").distinct()
-    current = feed.current_readings(stored.join(rivals, "resource_id", "left_semi"), feed.RANKED_COLUMNS)
+    touched, versions = _touched(stored, feed.with_metric(stored, codes).select("resource_id", *keys), batch_id, keys)
+    current = feed.current_readings(versions, feed.RANKED_COLUMNS)
     latest = touched.join(feed.feed_latest(current, codes).withColumn("present", F.lit(True)), keys, "left")
     write_batch(latest.select(*_LATEST.fieldNames()), f"{root}/latest", batch_id)
 
@@ -115,3 +123,31 @@ def read_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     found = read_batches(spark, f"{root}/latest", _LATEST).groupBy("patient_id", "metric").agg(
         F.max_by(F.struct(*_LATEST.fieldNames()), "batch_id").alias("row"))
     return found.where("row.present").select(*[F.col("row").getField(c).alias(c) for c in S.column_names(S.FEED_LATEST)])
+
+
+# ---------------------------------------------------------------- blood pressure alerts
+
+def _update_alerts(spark: SparkSession, messages: DataFrame, batch_id: int, root: str) -> None:
+    """Store a batch's versions, then the episodes of every patient whose pressure readings they touch."""
+    store_versions(spark, feed.feed_readings(messages), batch_id, root)
+    stored = read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id)
+    touched, versions = _touched(stored, pressure.systolic(stored).select("resource_id", "patient_id"), batch_id, ["patient_id"])
+    current = feed.current_readings(versions, ("patient_id", "obs_code", "value", "effective_date"))
+    write_batch(touched.join(pressure.high_episodes(current), "patient_id", "left"), f"{root}/alerts", batch_id)
+
+
+def start_pressure_alerts(messages: DataFrame, root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the list of episodes of very high blood pressure.
+
+    A late or corrected reading may start, extend, join, split or withdraw an episode at any time, so a batch finds
+    the episodes of the patients it touches anew.
+    """
+    spark = messages.sparkSession
+    writer = (messages.writeStream.foreachBatch(lambda batch, number: _update_alerts(spark, batch, number, root))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_pressure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return last_batches(read_batches(spark, f"{root}/alerts", S.PRESSURE_EPISODES), "patient_id").where("first_reading is not null")

@@ -46,6 +46,13 @@ SNAPSHOT_DATES = tuple(_dt.date(year, 1, 1) for year in range(2020, 2027))
 # An HbA1c reading older than this many days is overdue.
 FOLLOW_UP_DAYS = 365
 
+# An HbA1c of this many percent or more, seen twice, is diagnostic of diabetes.
+DIABETIC_HBA1C = 6.5
+
+# Systolic pressure of the score's top band, and how many such readings make an episode.
+VERY_HIGH_SYSTOLIC = 160.0
+ALERT_READINGS = 3
+
 # Encounter classes: admitted patients, and visits by video or at the patient's home.
 INPATIENT = "IMP"
 REMOTE_VISITS = ("VR", "HH")

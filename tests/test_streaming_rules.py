@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from helpers import assert_same_rows
 from cohortflow import schemas as S
@@ -149,3 +150,57 @@ def test_feed_ingest_with_a_replay_horizon(spark, tmp_path):
             q.awaitTermination()
     ids = sorted(r["message_id"] for r in feed_stream.read_feed_readings(spark, out).collect())
     assert ids == list(range(1, 12))
+
+
+def plain_episodes(messages):
+    """Episodes of three and more high readings of the current versions, each less than a day after the one before."""
+    current = {}
+    for mid, _, _, resource in messages:
+        if mid >= current.get(resource["id"], (0,))[0]:
+            current[resource["id"]] = mid, resource
+    high = {}
+    for _, r in current.values():
+        value, when = r["valueQuantity"]["value"], r["effectiveDateTime"]
+        if r["status"] != "entered-in-error" and r["code"]["coding"][0]["code"] == "8480-6" and value and value >= 160 and when:
+            high.setdefault(r["subject"]["reference"].removeprefix("Patient/"), []).append((dt.datetime.fromisoformat(when), value))
+    found = []
+    for patient, own in high.items():
+        runs = []
+        for when, value in sorted(own):
+            if runs and when - runs[-1][-1][0] < dt.timedelta(days=1):
+                runs[-1].append((when, value))
+            else:
+                runs.append([(when, value)])
+        found += [{"patient_id": patient, "first_reading": r[0][0], "last_reading": r[-1][0], "nb_readings": len(r), "max_value": max(v for _, v in r)}
+                  for r in runs if len(r) >= 3]
+    return found
+
+
+def test_alerts_follow_late_and_corrected_readings(spark, tmp_path, monkeypatch):
+    # made-up readings of four patients, arriving in any order; some are corrected, moved to another patient or withdrawn later
+    pick, sent, batches = random.Random(5), [], []
+    for batch in range(4):
+        rows = []
+        for k in range(160):
+            mid = 1000 * batch + k
+            when = (T0 + dt.timedelta(hours=12 * pick.randint(0, 60))).strftime("%Y-%m-%dT%H:%M:%SZ")
+            rid = pick.choice(sent)[3]["id"] if sent and pick.random() < 0.3 else f"r{mid}"
+            rows.append(msg(mid, rid, pick.choice("abcd"), pick.choice(("8480-6", "8480-6", "8480-6", "8462-4")), pick.choice((None, 120.0, 160.0, 175.0, 190.0)),
+                            pick.choice((None, *[when] * 9)), pick.choice(("final", "final", "amended", "entered-in-error"))))
+        sent += rows
+        batches.append(rows + pick.sample(sent, 5))  # replays among them
+    landing, root, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    state = {"failed": False}
+    monkeypatch.setattr(feed_stream, "write_batch", fail_once_after(feed_stream.write_batch, "versions", 2, state))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{landing}/b{i}")
+        for _ in range(2):
+            query = feed_stream.start_pressure_alerts(feed_stream.message_stream(spark, landing + "/*"), root, cp)
+            try:
+                query.awaitTermination()
+            except Exception:
+                continue
+            break
+        want = plain_episodes([m for some in batches[: i + 1] for m in some])
+        assert_same_rows(feed_stream.read_pressure_alerts(spark, root).collect(), want, S.column_names(S.PRESSURE_EPISODES))
+    assert state["failed"] and len(want) > 3
