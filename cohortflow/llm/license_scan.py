@@ -1,17 +1,18 @@
 """Licence notices in documents.
 
 Fixed phrases are found as consecutive words. Longer notices are found by an
-exact set-similarity join of text lines with notice templates: every line that
-holds at least `containment` of a template's distinct words is found. Words are
-ordered by how many documents hold them, rarest first, and only lines that
-share a template's rarest words (its prefix) become candidates; length and
-position filters drop more of them before the word sets are compared. Notices
-that wrap are found in the same way among consecutive words, wherever the lines
-break: twice as many words as the template has, so that words between the lines,
-such as comment markers, do no harm.
-
-Defined cases: a null text has no words; one line may match several templates;
-words of a template that no document holds count as missing.
+exact set-similarity join of stretches of text with notice templates: every
+stretch of twice as many words as a template has that holds at least
+`containment` of its distinct words is found, wherever lines break, and words in
+between, such as comment markers, do no harm. A template's words are ordered by
+how many documents hold them, rarest first. Only stretches around its rarest
+words (its prefix) become candidates; by the position filter such a word counts
+as the rarest one that both share, and by the length filter enough of the words
+after it must stand near before the stretches themselves are compared.
+
+Defined cases: a null text has no words; a text may match several templates;
+words of a template that no document holds count as missing; repeated rows are
+scanned one by one; other columns are ignored; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.text import hash128, whole_text
+from cohortflow.llm.text import whole_text
 
 #: Phrase: label.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -78,59 +79,31 @@ def _may_hold(text: Column, sets: dict[str, list[str]], containment: float) -> C
     return F.exists(F.array(F.array_intersect(_words(text), known)), enough)  # as an array's element, the words are found once
 
 
-def _wrapped_matches(texts: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """`doc_id, line, label, score` of templates found among consecutive words; `line` is null."""
-    wanted = []
-    for label, notice in templates.items():
-        words = sorted(set(notice.split()))
-        wanted.append(F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"),
-                               F.lit(math.ceil(containment * len(words))).alias("need"), F.lit(2 * len(notice.split())).alias("width")))
-    held = lambda words: F.size(F.array_intersect(words, F.col("template.words")))
-    pairs = texts.select("doc_id", _words(F.col("text")).alias("words")).withColumn("template", F.explode(F.array(*wanted)))
-    pairs = pairs.where(held(F.col("words")) >= F.col("template.need"))
-    # the best stretch begins with a word of the template
-    best = F.array_max(F.transform("words", lambda word, i: F.when(
-        F.array_contains("template.words", word), held(F.slice("words", i + 1, F.col("template.width"))))))
-    pairs = pairs.select("doc_id", "template", best.alias("shared")).where(F.col("shared") >= F.col("template.need"))
-    return pairs.select("doc_id", F.lit(None).cast("struct<a:bigint,b:bigint>").alias("line"), "template.label",
-                        (F.col("shared") / F.size("template.words")).alias("score"))
-
-
 def notice_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """One row per document id, matching line text hash and template: `doc_id, line, label, score`.
-
-    Matches among consecutive words, whatever their lines, have a row of their own, in which `line` is null.
-    """
+    """`doc_id, label, score`: the templates found in each document and the greatest share of their words that a stretch holds."""
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
     vocabulary = sorted({w for words in sets.values() for w in words})
-    texts = docs.select("doc_id", whole_text().alias("text")).where(_may_hold(whole_text(), sets, containment))
-    lines = texts.select("doc_id", F.explode(F.split("text", "\n", -1)).alias("text"))
-    known = F.array(*map(F.lit, vocabulary))
-    lines = lines.select("doc_id", hash128(F.col("text")).alias("line"),
-                         F.array_intersect(_words(F.col("text")), known).alias("words"))
-    least = min(math.ceil(containment * len(s)) for s in sets.values())
-    lines = lines.where(F.size("words") >= least)  # length filter over all templates
-    # bounded by the templates' vocabulary, never by the corpus
-    counts = {r["w"]: r["n"] for r in lines.select(F.explode("words").alias("w")).groupBy("w").agg(F.count("*").alias("n")).collect()}
-    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-    ordered = F.array(*map(F.lit, order))
+    # the few texts that hold enough words of a template at all are taken apart once
+    texts = docs.where(_may_hold(whole_text(), sets, containment)).select("doc_id", _words(whole_text()).alias("words")).checkpoint()
+    held = texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("w"))
+    counts = {r["w"]: r["n"] for r in held.groupBy("w").agg(F.count("*").alias("n")).collect()}  # bounded by the templates' vocabulary
     prefixes = []
     for label, words in sets.items():
-        words = sorted(words, key=rank.get)
+        ordered = sorted(words, key=lambda w: (counts.get(w, 0), w))
         need = math.ceil(containment * len(words))
-        prefixes += [(w, i, label, words, need) for i, w in enumerate(words[: len(words) - need + 1])]
-    index = docs.sparkSession.createDataFrame(prefixes, "token string, at int, label string, template array<string>, need int")
-    candidates = (
-        lines.withColumn("words", F.array_intersect(ordered, "words"))  # rarest first
-        .select("doc_id", "line", "words", F.posexplode("words").alias("pos", "token"))
-        .join(F.broadcast(index), "token")  # as large as the templates
-        .where("size(words) >= need")
-        .where(F.least(F.size("words") - F.col("pos"), F.size("template") - F.col("at")) + F.least("pos", "at") >= F.col("need")))
-    shared = F.size(F.array_intersect("words", "template"))
-    in_lines = (candidates.where(shared >= F.col("need"))
-                .select("doc_id", "line", "label", (shared / F.size("template")).alias("score")).distinct())
-    return in_lines.unionAll(_wrapped_matches(texts, templates, containment))
+        width = 2 * len(templates[label].split())
+        prefixes += [(w, label, ordered, ordered[at:], need, width) for at, w in enumerate(ordered[: len(ordered) - need + 1])]
+    index = docs.sparkSession.createDataFrame(prefixes, "token string, label string, template array<string>, after array<string>, need int, width int")
+    tokens, most = sorted({p[0] for p in prefixes}), max(p[5] for p in prefixes)
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(tokens), i)), lambda i: i.isNotNull())
+    first = F.greatest(F.col("at") - most + 1, F.lit(0))
+    near = texts.select("doc_id", "words", F.explode(places).alias("at")).select(
+        "doc_id", F.get("words", F.col("at")).alias("token"), (F.col("at") - first).alias("own"), F.slice("words", first + 1, F.col("at") - first + most).alias("near"))
+    candidates = near.join(F.broadcast(index), "token").where(F.size(F.array_intersect("near", "after")) >= F.col("need"))  # as large as the templates
+    shared = F.array_max(F.transform(F.sequence(F.greatest(F.col("own") - F.col("width") + 1, F.lit(0)), "own"), lambda start: F.size(
+        F.array_intersect(F.slice("near", start + 1, F.col("width")), F.col("template")))))
+    found = candidates.select("doc_id", "label", "need", "template", shared.alias("shared")).where("shared >= need")
+    return found.groupBy("doc_id", "label").agg(F.max(F.col("shared") / F.size("template")).alias("score"))
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -62,14 +62,26 @@ def test_notices_that_wrap_are_found(make_docs):
     assert got == {**{i: (label, True) for i, label in enumerate(notices)}, len(notices): ("", False)}
 
 
-def test_notice_join_equals_comparing_every_line(make_docs):
+def test_notice_join_equals_comparing_every_stretch(make_docs):
     pick, words = random.Random(4), " ".join(license_scan.TEMPLATES.values()).split()
-    lines = [" ".join(pick.sample(list(t.split()), pick.randint(len(t.split()) - 3, len(t.split()))) + pick.choices(words, k=pick.randint(0, 4)))
-             for t in license_scan.TEMPLATES.values() for _ in range(12)]
-    got = {(r["doc_id"], r["label"]) for r in license_scan.notice_matches(make_docs(*lines), containment=0.8).collect()}
-    want = {(i, label) for i, line in enumerate(lines) for label, t in license_scan.TEMPLATES.items()
-            if len(set(t.split()) & set(line.split())) >= 0.8 * len(set(t.split()))}
-    assert got == want and want
+    texts = []
+    for notice in license_scan.TEMPLATES.values():
+        for _ in range(12):
+            own = notice.split()
+            for _ in range(pick.randint(0, len(own))):
+                own.insert(pick.randint(0, len(own)), pick.choice(("rem", "x9", *words)))
+            for _ in range(pick.randint(0, 3)):
+                own.pop(pick.randint(0, len(own) - 1))
+            texts.append("\n".join([_prose(len(texts), pick.randint(0, 9)), " ".join(own), _prose(len(texts) + 1, pick.randint(0, 9))]))
+    want = {}
+    for i, text in enumerate(texts):
+        for label, notice in license_scan.TEMPLATES.items():
+            template, width, own = set(notice.split()), 2 * len(notice.split()), text.split()
+            shared = max(len(template & set(own[k : k + width])) for k in range(len(own)))
+            if shared >= 0.8 * len(template):
+                want[i, label] = shared / len(template)
+    got = {(r["doc_id"], r["label"]): r["score"] for r in license_scan.notice_matches(make_docs(*texts), containment=0.8).collect()}
+    assert got == want and 40 < len(want) < len(texts) * 2
 
 
 def test_fingerprints_tell_texts_apart_and_find_edits(make_docs):
