@@ -45,8 +45,8 @@ _FEED_STORED: dict[str, int] = {}
 
 def _key(spark: SparkSession, tables_dir: str) -> tuple:
     """The application, the input folder, and what its bundle files are now: names, sizes and times."""
-    files = tables.bundle_files(spark, tables_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    state = files.distinct().agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    files = tables.table_files(spark, tables_dir, "bundle_files")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     return spark.sparkContext.applicationId, tables_dir.rstrip("/"), *state
 
 

@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """`path, length, modificationTime` of the table's files, from a listing alone."""
+    listed = spark.read.format("binaryFile").load(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return listed.select("path", "length", "modificationTime")
+
+
 def bundle_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bundle_files")
 
