@@ -32,6 +32,8 @@ _PLACE_BITS = 21
 _SEGMENT = 1 << 20
 _SPAN_BITS = 12
 _BLOCK_ROWS = 4000
+#: What a task hashes and sorts at once; its memory is some hundred times the bytes.
+_SLICE_BYTES, _SORTED_ROWS = 1 << 18, 4000
 
 
 def _row():
@@ -79,7 +81,7 @@ def anchor_table(docs: DataFrame, length: int) -> DataFrame:
     def anchored(batches):
         for batch in batches:
             row = batch.column("row").to_numpy()
-            for start, _, data, offsets in arrays.text_slices(batch.column("text")):
+            for start, _, data, offsets in arrays.text_slices(batch.column("text"), _SLICE_BYTES):
                 for begin, part, ends in _segments(data, offsets, length):
                     core, whole, anchor, first, last = anchors(part, ends, length)
                     text = np.searchsorted(ends, first, "right") - 1
@@ -170,8 +172,8 @@ def _recurring_parts(pieces: DataFrame, length: int) -> DataFrame:
             place, whole, core = (table.column(c).to_numpy() for c in ("place", "whole", "core"))
             mask = (1 << _SPAN_BITS) - 1
             group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-            bounds = np.unique(cuts[np.searchsorted(cuts, np.arange(0, len(table), 20_000))].tolist() + [len(table)])
-            for some in map(slice, bounds[:-1], bounds[1:]):  # whole groups, some ten million starts at most
+            bounds = np.unique(cuts[np.searchsorted(cuts, np.arange(0, len(table), _SORTED_ROWS))].tolist() + [len(table)])
+            for some in map(slice, bounds[:-1], bounds[1:]):  # whole groups
                 first, count = offsets[some.start : some.stop + 1], (place & mask)[some]
                 own = data[first[0] : first[-1]]
                 found = recurring_starts(own, first[:-1] - first[0], (place >> _SPAN_BITS & mask)[some], count, group[some], length)
