@@ -62,11 +62,15 @@ def current_versions(readings: DataFrame, columns: Sequence[str] | None = None)
     return latest.select(*["resource_id" if c == "resource_id" else F.col("row").getField(c).alias(c) for c in columns])
 
 
+def without_errors(versions: DataFrame) -> DataFrame:
+    """Versions that were not entered in error."""
+    return versions.filter(F.coalesce(F.col("status") != F.lit(ENTERED_IN_ERROR), F.lit(True)))
+
+
 def current_readings(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current versions without those entered in error; only `columns` when given."""
     columns = columns or S.column_names(S.FEED_READINGS)
-    status_ok = F.coalesce(F.col("status") != F.lit(ENTERED_IN_ERROR), F.lit(True))
-    return current_versions(readings, [*dict.fromkeys([*columns, "status"])]).filter(status_ok).select(*columns)
+    return without_errors(current_versions(readings, [*dict.fromkeys([*columns, "status"])])).select(*columns)
 
 
 def with_metric(readings: DataFrame, codes: Mapping[str, str] = V.METRIC_CODES) -> DataFrame:

@@ -8,7 +8,7 @@ point without losing or repeating a message.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas as S
 from cohortflow import vocabulary as V
 from cohortflow.operators import feed, pressure
+from cohortflow.operators.keys import split_by_keys
 from cohortflow.streaming.batches import last_batches, read_batches, write_batch
 
 
@@ -67,6 +68,7 @@ def read_feed_readings(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- latest metric upsert
 
 _LATEST = T.StructType([*S.FEED_LATEST.fields, T.StructField("present", T.BooleanType())])
+_REVISED = T.StructType([T.StructField("resource", T.LongType())])
 
 
 def store_versions(spark: SparkSession, readings: DataFrame, batch_id: int, root: str) -> None:
@@ -79,30 +81,52 @@ def read_feed_current(spark: SparkSession, root: str) -> DataFrame:
     return feed.current_versions(read_batches(spark, f"{root}/versions", S.FEED_READINGS))
 
 
-def _touched(stored: DataFrame, filed: DataFrame, batch_id: int, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The keys under which a batch's readings are or ever were filed, and all versions of the readings ever filed there.
+def _stored(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Versions up to a batch, with a hash of their resource id."""
+    return read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id).withColumn("resource", F.xxhash64("resource_id"))
 
-    `stored` are the versions up to this batch, `filed` their `resource_id` and keys.
+
+def _revised(spark: SparkSession, stored: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The resources, as hashes, that a batch brought again after an earlier one, noted with those of all batches before.
+
+    Every other stored version is the only one of its resource and so the current one. Only hashes are shuffled to tell
+    them apart; two resources with one hash are looked at again without need.
     """
-    arrived = stored.where(F.col("batch_id") == batch_id).select("resource_id")
-    touched = filed.join(arrived, "resource_id", "left_semi").select(*keys).distinct()
-    rivals = filed.join(touched, keys, "left_semi").select("resource_id").distinct()
-    return touched, stored.join(rivals, "resource_id", "left_semi")
+    arrived, earlier = (stored.where(some).select("resource") for some in (F.col("batch_id") == batch_id, F.col("batch_id") < batch_id))
+    write_batch(arrived.join(earlier, "resource", "left_semi"), f"{root}/revised", batch_id)
+    return read_batches(spark, f"{root}/revised", _REVISED, batch_id)
+
+
+def _current(stored: DataFrame, revised: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`columns` of the current readings among the stored versions; only resources that came again are grouped."""
+    again, once = split_by_keys(stored, F.col("resource"), revised.select("resource"))
+    return feed.current_readings(again, columns).unionAll(feed.without_errors(once).select(*columns))
 
 
 def _upsert_latest(spark: SparkSession, messages: DataFrame, batch_id: int, root: str, codes: Mapping[str, str]) -> None:
     """Store a batch's versions, then the latest reading of every patient and metric that they touch.
 
-    A corrected reading touches what it was filed under before as well. Touched values are found anew among all
-    readings ever filed there, so a withdrawn best reading gives way to the next best one.
+    New readings only compete with the latest one so far. Where a revised reading is or ever was filed, the latest is
+    found anew among all current readings, so a withdrawn best reading gives way to the next best one.
     """
     store_versions(spark, feed.feed_readings(messages), batch_id, root)
-    stored = read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id)
+    stored = _stored(spark, root, batch_id)
+    revised = _revised(spark, stored, batch_id, root)
     keys = ["patient_id", "metric"]
-    touched, versions = _touched(stored, feed.with_metric(stored, codes).select("resource_id", *keys), batch_id, keys)
-    current = feed.current_readings(versions, feed.RANKED_COLUMNS)
-    latest = touched.join(feed.feed_latest(current, codes).withColumn("present", F.lit(True)), keys, "left")
-    write_batch(latest.select(*_LATEST.fieldNames()), f"{root}/latest", batch_id)
+    key = F.xxhash64(*keys)
+    now = revised.where(F.col("batch_id") == batch_id).select("resource")
+    filed, _ = split_by_keys(feed.with_metric(stored, codes).select("resource", *keys), F.col("resource"), now)
+    reopened = filed.join(now, "resource", "left_semi").select(*keys).distinct()
+    rivals, _ = split_by_keys(feed.with_metric(_current(stored, revised, feed.RANKED_COLUMNS), codes), key, reopened.select(key.alias("key")))
+    found = reopened.join(feed.feed_latest(rivals, codes).withColumn("present", F.lit(True)), keys, "left")
+
+    ranked = F.when(F.col("value").isNotNull(), F.struct(
+        F.col("effective_date").isNull().alias("undated"), "effective_date", "message_id", "value"))
+    before = read_latest_metrics(spark, root, batch_id - 1).select(*keys, ranked.alias("before"))
+    new = feed.feed_latest(feed.without_errors(stored.where(F.col("batch_id") == batch_id)), codes).select(*keys, ranked.alias("new"))
+    best = new.join(before, keys, "left").join(reopened, keys, "left_anti").select(*keys, F.greatest("new", "before").alias("best"))
+    risen = best.select(*keys, "best.value", "best.effective_date", "best.message_id", F.lit(True).alias("present"))
+    write_batch(found.select(*_LATEST.fieldNames()).unionByName(risen), f"{root}/latest", batch_id)
 
 
 def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir: str,
@@ -118,9 +142,9 @@ def start_latest_metrics_upsert(messages: DataFrame, root: str, checkpoint_dir:
     return writer.start()
 
 
-def read_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The latest reading per (patient_id, metric): what the last batch that touched it found, if there is one left."""
-    found = read_batches(spark, f"{root}/latest", _LATEST).groupBy("patient_id", "metric").agg(
+def read_latest_metrics(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The latest reading per (patient_id, metric): what the last batch (up to `until`) that touched it found, if there is one left."""
+    found = read_batches(spark, f"{root}/latest", _LATEST, until).groupBy("patient_id", "metric").agg(
         F.max_by(F.struct(*_LATEST.fieldNames()), "batch_id").alias("row"))
     return found.where("row.present").select(*[F.col("row").getField(c).alias(c) for c in S.column_names(S.FEED_LATEST)])
 
@@ -128,12 +152,17 @@ def read_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- blood pressure alerts
 
 def _update_alerts(spark: SparkSession, messages: DataFrame, batch_id: int, root: str) -> None:
-    """Store a batch's versions, then the episodes of every patient whose pressure readings they touch."""
+    """Store a batch's versions, then the episodes of every patient whose high readings they add to or revise."""
     store_versions(spark, feed.feed_readings(messages), batch_id, root)
-    stored = read_batches(spark, f"{root}/versions", S.FEED_READINGS, batch_id)
-    touched, versions = _touched(stored, pressure.systolic(stored).select("resource_id", "patient_id"), batch_id, ["patient_id"])
-    current = feed.current_readings(versions, ("patient_id", "obs_code", "value", "effective_date"))
-    write_batch(touched.join(pressure.high_episodes(current), "patient_id", "left"), f"{root}/alerts", batch_id)
+    stored = _stored(spark, root, batch_id)
+    revised = _revised(spark, stored, batch_id, root)
+    now = revised.where(F.col("batch_id") == batch_id).select("resource")
+    high = pressure.high_readings(stored)
+    touched = high.where(F.col("batch_id") == batch_id).select("patient_id").unionAll(
+        high.select("resource", "patient_id").join(now, "resource", "left_semi").select("patient_id")).distinct()
+    current = pressure.high_readings(_current(stored, revised, ("patient_id", "obs_code", "value", "effective_date")))
+    episodes = pressure.high_episodes(current.join(touched, "patient_id", "left_semi"))
+    write_batch(touched.join(episodes, "patient_id", "left"), f"{root}/alerts", batch_id)
 
 
 def start_pressure_alerts(messages: DataFrame, root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

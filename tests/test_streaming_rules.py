@@ -56,6 +56,29 @@ def test_latest_metrics_stream_handles_corrections_and_restarts(spark, tmp_path)
     assert_same_rows(current, feed.current_versions(feed.feed_readings(every)).collect(), S.column_names(S.FEED_READINGS))
 
 
+def test_a_batch_groups_only_the_readings_that_came_again(spark, tmp_path, monkeypatch):
+    # made-up readings of five patients in three batches; the last batch corrects one of the first
+    batches = [[msg(100 * b + k, f"r{b}-{k}", f"p{k % 5}", "8480-6", 165.0 + k, f"2024-0{b + 1}-{k + 1:02d}") for k in range(20)] for b in range(3)]
+    batches[2].append(msg(290, "r0-3", "p3", "8480-6", 120.0, "2025-01-01", "amended", "2"))
+    original, grouped = feed.current_readings, []
+
+    def current_readings(readings, columns=None):
+        grouped.append(readings.count())
+        return original(readings, columns)
+
+    want = feed.feed_latest(original(feed.feed_readings(spark.createDataFrame(sum(batches, []), S.OBSERVATION_MESSAGES)))).collect()
+    monkeypatch.setattr(feed, "current_readings", current_readings)
+    starts = {"latest": feed_stream.start_latest_metrics_upsert, "alerts": feed_stream.start_pressure_alerts}
+    for name, start in starts.items():
+        grouped.clear()
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, S.OBSERVATION_MESSAGES).write.parquet(f"{tmp_path}/{name}/landing/b{i}")
+            query = start(feed_stream.message_stream(spark, f"{tmp_path}/{name}/landing/*"), f"{tmp_path}/{name}/out", f"{tmp_path}/{name}/cp")
+            query.awaitTermination()
+        assert grouped == [0, 0, 2], name
+    assert_same_rows(feed_stream.read_latest_metrics(spark, f"{tmp_path}/latest/out").collect(), want, S.column_names(S.FEED_LATEST))
+
+
 def test_feed_ingest_drops_replays_across_restarts(spark, tmp_path):
     landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
     for i, rows in enumerate(BATCHES):
